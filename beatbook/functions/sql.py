@@ -1,0 +1,75 @@
+"""Shared pieces of the DuckDB statements that say, independently of the Spark code, what a query returns.
+
+Each package keeps its statements in ``sql.py``, under the query's name in capitals. They read the stored
+tables as views and favour plainness over speed. The tests compare every query with its statement.
+"""
+
+from string import Template
+
+_WALL_CLOCK = Template(r"""
+    CASE WHEN regexp_full_match($text, '\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]')
+              AND substr($text, 7, 4) <> '0000'
+         THEN try_strptime(upper($text), '%m/%d/%Y %I:%M:%S %p') END""")
+
+
+def wall_clock(text: str = "date_text") -> str:
+    """SQL for the time in a date text, null unless the text is valid."""
+    return _WALL_CLOCK.substitute(text=text)
+
+
+def whole_number(cell: str, data_type: str) -> str:
+    """SQL for the integer in a CSV cell, null if there is none that fits ``data_type``."""
+    return f"CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN try_cast({cell} AS {data_type}) END"
+
+
+def flag(cell: str) -> str:
+    """SQL for the boolean in a CSV cell, or null."""
+    return f"CASE lower({cell}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+DATED = f"dated AS (SELECT *, {wall_clock()} AS occurred_at FROM incidents)"
+
+COMPLETE = f"""{DATED},
+complete AS (
+    SELECT * EXCLUDE (occurred_at), hour(occurred_at)::INT AS hour
+    FROM dated
+    WHERE occurred_at IS NOT NULL AND primary_type IS NOT NULL AND district IS NOT NULL
+      AND domestic IS NOT NULL AND arrest IS NOT NULL
+)"""
+
+LAST_VERSIONS = """last_versions AS (
+    SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY updated_at DESC) = 1
+)"""
+
+NEW_REPORTS = f"""new_reports AS (
+    SELECT DISTINCT *, {wall_clock()} AS occurred_at FROM incident_feed WHERE change_kind = 'new'
+)"""
+
+CONFUSION_COUNTS = """
+    count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp"""
+
+RECORD_LINES = """split_lines AS (
+    SELECT *,
+           regexp_full_match(line_text, '([^",]*|"([^"]|"")*")(,([^",]*|"([^"]|"")*"))*') AS well_quoted,
+           [
+               nullif(CASE WHEN starts_with(cell, '"')
+                           THEN replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE cell END, '')
+               FOR cell IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1)
+           ] AS cells
+    FROM incident_csv
+),
+record_lines AS (
+    SELECT * FROM split_lines WHERE NOT regexp_full_match(line_text, ' *') AND cells[1] IS DISTINCT FROM 'ID'
+)"""
+
+RECORDS = f"""{RECORD_LINES},
+records AS (
+    SELECT file_name, {whole_number("cells[1]", "BIGINT")} AS incident_id, cells[2] AS case_number,
+           cells[3] AS date_text, cells[4] AS block, cells[5] AS primary_type, cells[6] AS description,
+           cells[7] AS location_description, {flag("cells[8]")} AS arrest, {flag("cells[9]")} AS domestic,
+           {whole_number("cells[10]", "INT")} AS district, {whole_number("cells[11]", "INT")} AS x_coord,
+           {whole_number("cells[12]", "INT")} AS y_coord, {whole_number("cells[13]", "INT")} AS incident_year,
+           {wall_clock("cells[14]")} AS updated_at, {wall_clock("cells[3]")} AS occurred_at
+    FROM record_lines
+)"""
