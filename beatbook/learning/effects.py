@@ -21,7 +21,7 @@ def slot_coefficients(training_set: TrainingSet) -> DataFrame:
         return small_frame(spark, [], schema)
     fitted = training_set.fit("logistic", **_TO_CONVERGENCE).pipeline.stages[-1]
 
-    points, n_rows = training_set.encoder.transform(training_set.cells), training_set.n_rows
+    points, n_rows = training_set.points, training_set.n_rows
     weight = F.col("weight").cast("double")
     means = points.agg(*[(F.sum(weight * F.col(slot)) / n_rows).alias(slot) for slot in SLOTS]).first()
     squares = [F.sum(weight * (F.col(slot) - means[slot]) ** 2) for slot in SLOTS]

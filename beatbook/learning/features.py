@@ -46,19 +46,19 @@ def with_codes(rows: DataFrame, index: DataFrame) -> DataFrame:
     sizes = index.agg(*[F.count_if(F.col("feature") == column).alias(column) for column in CODES]).first()
     for column, code in CODES.items():
         categorical = {"ml_attr": {"type": "nominal", "name": code, "num_vals": sizes[column]}}
-        codes = index.where(F.col("feature") == column)
-        codes = codes.select(F.col("category").alias(column), F.col("code").alias(code, metadata=categorical))
+        entry = F.col("category").alias(column), F.col("code").cast("double").alias(code, metadata=categorical)
+        codes = index.where(F.col("feature") == column).select(*entry)
         rows = rows.join(codes, column, "left")
     return rows
 
 
 def fit_indexers(index: DataFrame, codes: Mapping[str, str] = CODES) -> list[StringIndexerModel]:
-    """``index`` as one pipeline stage per column. A value outside it gets the code after the last."""
+    """``index`` as one pipeline stage per column. The stages skip rows with a value outside it."""
     entries = index.orderBy("code").take(MAX_MODEL_CATEGORIES + 1)
     if len(entries) > MAX_MODEL_CATEGORIES:
         raise ValueError(f"{list(codes)} hold more than {MAX_MODEL_CATEGORIES} categories.")
     labels = {column: [entry.category for entry in entries if entry.feature == column] for column in codes}
-    return [StringIndexerModel.from_labels(labels[column], column, code, "keep") for column, code in codes.items()]
+    return [StringIndexerModel.from_labels(labels[column], column, code, "skip") for column, code in codes.items()]
 
 
 def assembler() -> VectorAssembler:
@@ -89,5 +89,5 @@ def encode_reports(feed: DataFrame, incidents: DataFrame) -> DataFrame:
     reports = with_features(new_reports(feed, "incident_id", *SOURCE_COLUMNS))
     coded = with_codes(reports, index_categories(complete_rows(incidents)))
     coded = coded.withColumn("status", encoding_status([all_present(*CODES.values())]))
-    slots = [F.when(F.col("status") == "ok", F.col(slot)).alias(slot) for slot in SLOTS]
+    slots = [F.when(F.col("status") == "ok", F.col(slot).cast("int")).alias(slot) for slot in SLOTS]
     return coded.select("message_id", "incident_id", "status", *slots)

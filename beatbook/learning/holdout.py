@@ -1,31 +1,26 @@
 """A random split of single incidents, for jobs that come back to the rows after training."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from beatbook.functions.draws import SEED
+from beatbook.learning.model import ArrestModel
 from beatbook.learning.prepare import FEATURE_COLUMNS, complete_rows, feature_cells, in_split
 from beatbook.learning.training import TrainingSet
 from beatbook.operators.sampling import random_split
-from beatbook.workspace import staged
+from beatbook.workspace import as_lookup, checkpointed, staged
 
 
-@dataclass(frozen=True)
 class Holdout:
-    """The complete incidents, each with its ``split_name``, and the training set that the split gives."""
-
-    rows: DataFrame
-    training_set: TrainingSet
-
-    @property
-    def test_rows(self) -> DataFrame:
-        """The rows that no model of the training set has seen."""
-        return self.rows.where(in_split("test"))
-
-
-def hold_out(incidents: DataFrame, seed: int = SEED) -> Holdout:
-    """Split 80/20 and store the outcome, so that every later pass sees each row on the same side."""
-    narrow = complete_rows(incidents).select("incident_id", *FEATURE_COLUMNS, "label")
-    rows = staged(random_split(narrow, seed=seed))
-    return Holdout(rows, TrainingSet(feature_cells(rows.where(in_split("train")))))
+    """The complete incidents, split 80/20. The split is stored, so every pass sees a row on the same side."""
+
+    def __init__(self, incidents: DataFrame, seed: int = SEED) -> None:
+        narrow = complete_rows(incidents).select("incident_id", *FEATURE_COLUMNS, "label")
+        self.rows = staged(random_split(narrow, seed=seed))
+        self.test_rows = self.rows.where(in_split("test"))
+        self._cells = checkpointed(feature_cells(self.rows, "split_name"))
+        self.training_set = TrainingSet(self._cells.where(in_split("train")))
+
+    def scored_by(self, model: ArrestModel) -> DataFrame:
+        """All rows with their scores. The model runs once per combination of features, not once per row."""
+        combinations = self._cells.select(*FEATURE_COLUMNS).distinct()
+        return self.rows.join(as_lookup(model.score(combinations)), list(FEATURE_COLUMNS))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.learning.features import CODES, encoding_status
+from beatbook.learning.features import encoding_status
 from beatbook.learning.prepare import with_features
 from beatbook.sources import filesystem
 
@@ -27,12 +27,15 @@ class ArrestModel:
         scored = with_features(rows)
         has_code, chance = [F.lit(False)], F.lit(None).cast("double")
         if self.pipeline is not None:
-            scored = self.pipeline.transform(scored)
-            indexers = self.pipeline.stages[: len(CODES)]
+            *indexers, assembler, classifier = self.pipeline.stages
+            for indexer in indexers:
+                # Instead of being skipped, an unseen value gets the code after the last.
+                scored = indexer.transform(scored, {indexer.handleInvalid: "keep"})
+            scored = classifier.transform(assembler.transform(scored))
             has_code = [F.col(indexer.getOutputCol()) < len(indexer.labels) for indexer in indexers]
             chance = vector_to_array("probability")[1]
-        status = encoding_status(has_code)
-        scored = scored.select(*rows.columns, status.alias("status"), F.when(status == "ok", chance).alias("probability"))
+        status = encoding_status(has_code).alias("status")
+        scored = scored.select(*rows.columns, status, F.when(status == "ok", chance).alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def save(self, spark: SparkSession, folder: str) -> None:

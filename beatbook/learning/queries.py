@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.learning import diagnostics, effects, features, importance, prepare, validation
-from beatbook.learning.holdout import hold_out
+from beatbook.learning.holdout import Holdout
 from beatbook.learning.training import TrainingSet
 from beatbook.operators import sampling
 from beatbook.sources.schemas import INCIDENT_COLUMNS
@@ -75,7 +75,7 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test ROC area that the boosted model loses when one feature at a time is shuffled."""
-    holdout = hold_out(read_table(spark, data_dir, "incidents"))
+    holdout = Holdout(read_table(spark, data_dir, "incidents"))
     return importance.permutation_importances(holdout.training_set.fit("boosted"), holdout.test_rows)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from beatbook.evaluation.leaderboard import MODEL_NAMES
 from beatbook.functions.draws import SEED
 from beatbook.functions.rates import count_where, total
-from beatbook.learning.features import assembler, fit_indexers, index_categories
+from beatbook.learning.features import SLOTS, assembler, fit_indexers, index_categories
 from beatbook.learning.model import ArrestModel
 from beatbook.learning.prepare import FEATURE_COLUMNS, complete_rows, feature_cells
 from beatbook.session import in_parallel
@@ -28,25 +28,25 @@ SETTINGS = {
     "boosted": {"maxIter": 50, "maxDepth": 5, "maxBins": 64, "seed": SEED},
 }
 
+_LEARNERS = {"logistic": LogisticRegression, "forest": RandomForestClassifier, "boosted": GBTClassifier}
 _CELLS_PER_TASK = 6_000
 _BOOTSTRAP_UNITS = 20_000
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class TrainingSet:
-    """Cells to learn from, with the category codes that they give. Several models can share one."""
+    """Cells to learn from, the ``encoder`` that they give, and the encoded ``points``. Models can share one."""
 
     def __init__(self, cells: DataFrame) -> None:
         weight, identity = F.col("weight"), [*FEATURE_COLUMNS, "label"]
-        cells = checkpointed(cells.select(*identity, weight))
-        n_cells, self.n_rows, self.n_arrests, self._squared_weights = cells.agg(
+        self.cells = checkpointed(cells.select(*identity, weight))
+        n_cells, self.n_rows, self.n_arrests, self._squared_weights = self.cells.agg(
             F.count("*"), total(weight), count_where(F.col("label") == 1, "weight"), total(weight**2)
         ).first()
-        # A fixed layout makes seeded models the same on every cluster.
-        cells = cells.repartition(n_cells // _CELLS_PER_TASK + 1, *identity).sortWithinPartitions(*identity)
-        self.cells = checkpointed(cells.withMetadata("label", _TWO_CLASSES))
         self._indexers = fit_indexers(index_categories(self.cells, weight="weight"))
         self.encoder = PipelineModel([*self._indexers, assembler()])
+        # A fixed layout makes seeded models the same on every cluster.
+        spread = self.cells.repartition(n_cells // _CELLS_PER_TASK + 1, *identity).sortWithinPartitions(*identity)
+        self.points = checkpointed(self.encoder.transform(spread).select(*SLOTS, "features", "label", weight))
 
     @classmethod
     def of_incidents(cls, incidents: DataFrame) -> "TrainingSet":
@@ -74,15 +74,11 @@ class TrainingSet:
         if not self.n_rows:
             return ArrestModel(None)
         started = time.perf_counter()
-        points = self.encoder.transform(self.cells).select("features", "label", "weight")
         if name == "logistic":
-            learner = LogisticRegression(**{**settings, "regParam": self.penalty(settings["regParam"])})
+            settings["regParam"] = self.penalty(settings["regParam"])
         else:
-            # A tree needs a bin for each category, and one for the code of unseen values.
-            n_bins = max(settings["maxBins"], *[len(indexer.labels) + 1 for indexer in self._indexers])
-            trees = RandomForestClassifier if name == "forest" else GBTClassifier
-            learner = trees(**{**settings, "maxBins": n_bins})
-        classifier = learner.fit(self._bootstrap_units(points) if name == "forest" else points)
+            settings["maxBins"] = max(settings["maxBins"], *[len(indexer.labels) for indexer in self._indexers])
+        classifier = _LEARNERS[name](**settings).fit(self._bootstrap_units() if name == "forest" else self.points)
         seconds = time.perf_counter() - started
         log.info("Trained the %s model on %d rows in %.1f s", name, self.n_rows, seconds)
         return ArrestModel(PipelineModel([*self.encoder.stages, classifier]), seconds)
@@ -91,10 +87,12 @@ class TrainingSet:
         """Train several classifiers side by side; one alone would leave most cores idle."""
         return dict(zip(names, in_parallel(self.cells.sparkSession, self.fit, names), strict=True))
 
-    def _bootstrap_units(self, points: DataFrame) -> DataFrame:
+    def _bootstrap_units(self) -> DataFrame:
         """Cut heavy cells into equal pieces, because a forest draws or omits each point as a whole.
 
         A small table is thereby drawn row by row, and no piece of a large one is big enough to sway a tree.
         """
         pieces = F.ceil(F.col("weight") / math.ceil(self.n_rows / _BOOTSTRAP_UNITS)).cast("int")
-        return points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
+        units = self.points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
+        # Told of both classes, the forest gives a chance of arrest even if it sees none.
+        return units.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})

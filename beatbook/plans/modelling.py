@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.draws import SEED
-from beatbook.learning.holdout import hold_out
+from beatbook.learning.holdout import Holdout
 from beatbook.learning.importance import impurity_importances
 from beatbook.learning.model import ArrestModel
 from beatbook.learning.prepare import SOURCE_COLUMNS, complete_rows, feature_cells
@@ -58,12 +58,12 @@ def train_and_score(incidents: DataFrame, model_name: str, output: OutputFolder)
 
     The table ``training`` reports the number of training rows and the training time.
     """
-    holdout = hold_out(incidents)
+    holdout = Holdout(incidents)
     model = holdout.training_set.fit(model_name)
     training = [(model_name, holdout.training_set.n_rows, model.train_seconds)]
     output.write("training", small_frame(output.spark, training, "model_name string, n_train bigint, train_seconds double"))
     features = ("primary_type", "hour", F.col("domestic_str").cast("boolean").alias("domestic"), "district")
-    return model.score(holdout.rows).select("incident_id", *features, "label", "split_name", "probability", "prediction")
+    return holdout.scored_by(model).select("incident_id", *features, "label", "split_name", "probability", "prediction")
 
 
 def train_and_save(incidents: DataFrame, model_dir: str, model_name: str = "forest") -> None:

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.draws import SEED
-from beatbook.learning.features import assembler, beside_raw_values, index_categories, with_codes
+from beatbook.learning.features import beside_raw_values
 from beatbook.learning.prepare import feature_cells, in_split
 from beatbook.learning.sweep import run_sweep
-from beatbook.learning.training import TrainingSet
 from beatbook.operators.sampling import SAMPLE_FRACTION
 from beatbook.plans.ingest import ingest
 from beatbook.plans.modelling import sample_and_split, with_draw, write_sweep
@@ -19,12 +18,6 @@ RECORD_PREVIEW_ROWS = 3
 FEATURE_PREVIEW_ROWS = 5
 
 
-def _feature_preview(split_rows: DataFrame, training_set: TrainingSet) -> DataFrame:
-    shown = split_rows.where(in_split("train")).limit(FEATURE_PREVIEW_ROWS)
-    coded = with_codes(shown, index_categories(training_set.cells, weight="weight"))
-    return beside_raw_values(assembler().transform(coded))
-
-
 def _findings(reports: DataFrame, model_tables: dict[str, DataFrame]) -> DataFrame:
     """The headline figures, taken from the written tables so that they can't disagree with them."""
     section, year = F.col("section"), F.col("item").try_cast("int")
@@ -64,12 +57,13 @@ def run_study(
 
     split_rows = sample_and_split(stored, fraction)
     sweep = run_sweep(feature_cells(split_rows, "split_name"))
+    encoded = sweep.training_set.encoder.transform(split_rows.where(in_split("train")))
     output.write_all(
         {
             "schema": describe_schema(incidents).coalesce(1),
             "record_count": incidents.agg(F.count("*").alias("records")),
             "record_preview": incidents.limit(RECORD_PREVIEW_ROWS),
-            "feature_preview": _feature_preview(split_rows, sweep.training_set),
+            "feature_preview": beside_raw_values(encoded).limit(FEATURE_PREVIEW_ROWS),
         }
     )
     return output.write("findings", _findings(reports, write_sweep(sweep, output)))

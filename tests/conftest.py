@@ -3,6 +3,7 @@ import os
 import pytest
 
 from beatbook.session import build_session
+from beatbook.sources import filesystem
 from tests import awkward_tables
 from tests.helpers import write_tables
 
@@ -48,3 +49,33 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make the job stop once, after writing the named folder but before committing it."""
+    commit, pending = filesystem.commit, set()
+
+    def interrupted_commit(spark, folder):
+        if any(folder.endswith(suffix) for suffix in pending):
+            pending.clear()
+            raise InterruptedError(folder)
+        commit(spark, folder)
+
+    monkeypatch.setattr(filesystem, "commit", interrupted_commit)
+    return pending.add

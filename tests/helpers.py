@@ -1,7 +1,9 @@
 """Building small tables, and comparing results with DuckDB or with brute force."""
 
 import importlib
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from beatbook.catalog import QUERIES
-from beatbook.sources.schemas import TABLE_TYPES
+from beatbook.session import small_frame
+from beatbook.sources.schemas import TABLE_TYPES, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -52,6 +55,10 @@ def arrow_table(name, rows):
     return pa.Table.from_pylist(rows, schema)
 
 
+def table_frame(spark, name, rows):
+    return small_frame(spark, [[row.get(column) for column in TABLE_TYPES[name]] for row in rows], ddl(TABLE_TYPES[name]))
+
+
 def write_tables(folder, **tables):
     """A data folder with the given rows. Tables that aren't named are empty, missing values are null."""
     Path(folder).mkdir(exist_ok=True)
@@ -108,3 +115,14 @@ def pairwise_auc(labels, scores):
     positives, negatives = scores[labels == 1], scores[labels == 0]
     wins = sum((score > negatives).sum() + (score == negatives).sum() / 2 for score in positives)
     return wins / (len(positives) * len(negatives))
+
+
+def type_rate_auc(train, test):
+    """The ROC area of ranking the test rows by their type's arrest rate in training: the bar for a model."""
+    return pairwise_auc(test["label"], test["primary_type"].map(train.groupby("primary_type")["label"].mean()))
+
+
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
