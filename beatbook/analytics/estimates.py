@@ -57,12 +57,11 @@ def heavy_blocks(incidents: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     n_counters, n_candidates = math.ceil(20 / min_share), math.ceil(2 / min_share)
     sketch = F.call_function("approx_top_k_accumulate", F.col("block"), F.lit(n_counters))
-    # Spark can't combine zero sketches. A null block counts for nothing, but ensures that there is one.
-    blocks = require(incidents, "block").select("block").union(incidents.sparkSession.sql("SELECT NULL"))
-    groups = blocks.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
-    sketches = groups.agg(sketch.alias("sketch"), F.count("block").alias("n_total"))
+    groups = require(incidents, "block").withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    sketches = groups.agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_counters))
-    whole = sketches.agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
+    # Spark can't combine zero sketches. Grouped by a constant, an empty table gives no row instead.
+    whole = sketches.groupBy(F.lit("city")).agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_candidates))
     return (
         whole.select("n_total", F.inline(candidates))
