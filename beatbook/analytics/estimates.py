@@ -17,6 +17,10 @@ _HLL_REGISTER_BITS = 15
 _MERGE_GROUPS = 256
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def rates_from_sample(incidents: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
     """Each type's count and arrest rate as a sample shows them, with a 95% interval for the rate."""
     counts = tally(random_sample(incidents, fraction, seed), "primary_type").select("*", arrest_rate())
@@ -40,8 +44,9 @@ def distinct_cases(incidents: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _HLL_REGISTER_BITS).alias(name)
         for name, text in counted.items()
     ]
-    districts = incidents.groupBy("district").agg(F.count("*").alias("reports"), *sketches)
-    estimates = districts.rollup("district").agg(
+    parts = _with_merge_group(incidents).groupBy("district", "merge_group")
+    parts = parts.agg(F.count("*").alias("reports"), *sketches)
+    estimates = parts.rollup("district").agg(
         (F.grouping("district") == 1).alias("citywide"),
         F.sum("reports").alias("reports"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
@@ -57,7 +62,7 @@ def heavy_blocks(incidents: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     n_counters, n_candidates = math.ceil(20 / min_share), math.ceil(2 / min_share)
     sketch = F.call_function("approx_top_k_accumulate", F.col("block"), F.lit(n_counters))
-    groups = require(incidents, "block").withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group")
+    groups = _with_merge_group(require(incidents, "block")).groupBy("merge_group")
     sketches = groups.agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_counters))
     # Spark can't combine zero sketches. Grouped by a constant, an empty table gives no row instead.

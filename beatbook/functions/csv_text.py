@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import time_of
 
 # Possessive quantifiers keep the matcher's stack flat on cells of any length.
-_WELL_QUOTED_CELL = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+WELL_QUOTED_CELL = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -22,7 +22,7 @@ def holds_record(line: Column, first_title: str) -> Column:
 def is_well_quoted(line: Column, n_cells: int | None = None) -> Column:
     """Whether each cell is free of quotes or wholly quoted, and, if given, there are ``n_cells`` of them."""
     repeats = "*+" if n_cells is None else f"{{{n_cells - 1}}}"
-    return line.rlike(rf"\A{_WELL_QUOTED_CELL}(?:,{_WELL_QUOTED_CELL}){repeats}\z")
+    return line.rlike(rf"\A{WELL_QUOTED_CELL}(?:,{WELL_QUOTED_CELL}){repeats}\z")
 
 
 def split_cells(line: Column, schema: str) -> Column:

@@ -16,7 +16,7 @@ _DAY_OF_EVERY_YEAR = (
 _MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_DAY = rf"02/29/(?:[0-9][0-9]{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _CLOCK = r"(?:0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]"
-_DATE_TEXT = rf"\A(?:(?:{_DAY_OF_EVERY_YEAR})/(?!0000)[0-9]{{4}}|{_LEAP_DAY}) {_CLOCK}\z"
+DATE_PATTERN = rf"(?:(?:{_DAY_OF_EVERY_YEAR})/(?!0000)[0-9]{{4}}|{_LEAP_DAY}) {_CLOCK}"
 
 
 def _number(text: Column, start: int, digits: int = 2) -> Column:
@@ -33,7 +33,7 @@ def _hour(text: Column) -> Column:
 
 def is_date_text(text: Column) -> Column:
     """Whether the text is valid; null for null."""
-    return text.rlike(_DATE_TEXT)
+    return text.rlike(rf"\A{DATE_PATTERN}\z")
 
 
 def hour_of(text: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.rates import count_where, entropy_bits
-from beatbook.learning.prepare import FEATURES, SOURCE_COLUMNS, complete_rows, with_features
+from beatbook.learning.prepare import FEATURES, SOURCE_COLUMNS, complete_rows, feature_cells, with_features
 from beatbook.operators.margins import margins
 from beatbook.session import small_frame
 from beatbook.upkeep.versions import new_reports
@@ -16,9 +16,9 @@ _MIN_GAIN = 1e-9
 def information_gain(incidents: DataFrame) -> DataFrame:
     """For each feature, the entropy of the label before and after learning its value, in bits."""
     n_rows, n_arrests = F.col("n_rows"), F.col("n_arrests")
-    counts = [F.count("*").alias("n_rows"), F.sum("label").alias("n_arrests")]
-    features = margins(complete_rows(incidents), FEATURES, counts).groupBy(F.col("dimension").alias("feature"))
-    entropies = features.agg(
+    counts = [F.sum("weight").alias("n_rows"), count_where(F.col("label") == 1, "weight").alias("n_arrests")]
+    values = margins(feature_cells(complete_rows(incidents)), FEATURES, counts)
+    entropies = values.groupBy(F.col("dimension").alias("feature")).agg(
         F.count("*").alias("n_values"),
         entropy_bits(F.sum(n_arrests), F.sum(n_rows)).alias("label_entropy"),
         (F.sum(n_rows * entropy_bits(n_arrests, n_rows)) / F.sum(n_rows)).alias("remaining_entropy"),
@@ -35,7 +35,9 @@ def drift(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     old = incidents.select(*SOURCE_COLUMNS, F.lit(False).alias("is_new"))
     new = new_reports(feed, *SOURCE_COLUMNS).select(*SOURCE_COLUMNS, F.lit(True))
     counts = [F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new")]
-    values = margins(with_features(old.union(new)), FEATURES, counts).withColumnRenamed("dimension", "feature")
+    cells = with_features(old.union(new)).groupBy(*FEATURES.values()).agg(*counts)
+    sums = [F.sum(side).alias(side) for side in ("n_old", "n_new")]
+    values = margins(cells, FEATURES, sums).withColumnRenamed("dimension", "feature")
 
     feature, is_unseen = Window.partitionBy("feature"), F.col("n_old") == 0
     old_share, new_share = (F.try_divide(side, F.sum(side).over(feature)) for side in ("n_old", "n_new"))

@@ -21,8 +21,7 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], k: int | None, by: Seq
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest values in the ``order`` columns; null is the smallest.
 
-    This is an aggregate, so the versions of a hot key are reduced before they are shuffled.
+    Every task keeps only its own newest version of a key, so a hot key is reduced before it is shuffled.
     """
-    values = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") == 1).drop("_place")

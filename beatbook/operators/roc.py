@@ -9,14 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.functions.draws import SEED
 from beatbook.functions.rates import count_where
 from beatbook.workspace import as_lookup, checkpointed
 
-_SLICE_BITS = 21
-_SLICES_PER_LOG_UNIT = 2.0 ** (53 - _SLICE_BITS)
+# Scores are placed on a logarithmic scale with ticks so fine that one has room for only 2^21 doubles.
+_TICK_BITS = 21
+_TICKS_PER_LOG_UNIT = 2.0 ** (53 - _TICK_BITS)
 # The natural logarithm of every positive double is above minus this.
 _LOG_FLOOR = 746
 
+# The widths, in ticks, that a slice may have, and the number of different scores that it should hold.
+_SLICE_WIDTHS = (2**7, 2**14, 2**21, 2**28)
+_SCORES_PER_SLICE = 500_000
+_PROBE_SHARE = 0.001
+
 
 def _pairs(positives: Column, negatives: Column) -> Column:
     return positives.cast("decimal(18,0)") * negatives.cast("decimal(18,0)")
@@ -45,19 +52,37 @@ def _merge(ranges: DataFrame, by: Sequence[str], parent: Column, *more: Column)
     return counted.groupBy(*by, "parent").agg(*sums, *more).withColumnRenamed("parent", "position")
 
 
-def exact_auc(scores: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+def _slice_start(score: Column, width: Column) -> Column:
+    """The first tick of the slice in which a score lies. It never falls as the score rises."""
+    log_scale = F.coalesce(F.signum(score) * (F.log(F.abs(score)) + _LOG_FLOOR), F.lit(0.0))
+    return F.floor(log_scale * _TICKS_PER_LOG_UNIT / width) * width
+
+
+def _slice_width(scores: DataFrame, by: Sequence[str], scores_per_slice: int) -> Column:
+    """The greatest width at which a probe finds no slice crowded, or else a single tick.
+
+    Like the bounds of a range partitioning, it decides how the work is divided and never the result.
+    """
+    probe = scores.sample(_PROBE_SHARE, SEED).select(*by, "score", F.explode(F.lit(list(_SLICE_WIDTHS))).alias("width"))
+    slices = probe.groupBy(*by, "width", _slice_start(F.col("score"), F.col("width")))
+    sizes = slices.agg((F.count_distinct("score") / _PROBE_SHARE).alias("size"))
+    next_narrower = F.min(F.when(F.col("size") > scores_per_slice, F.floor(F.col("width") / _SLICE_WIDTHS[0])))
+    return sizes.agg(F.coalesce(next_narrower, F.lit(_SLICE_WIDTHS[-1]))).scalar()
+
+
+def exact_auc(
+    scores: DataFrame, by: Sequence[str], weight: str | None = None, scores_per_slice: int = _SCORES_PER_SLICE
+) -> DataFrame:
     """``n_positive``, ``n_negative`` and ``auc`` for each group; ``auc`` is null unless both labels occur.
 
     ``scores`` has a 0/1 ``label`` and a finite ``score``. Equal scores are counted together first. They
-    are then merged in three steps over a logarithmic scale, whose narrowest slice has room for about
-    two million doubles. So no window holds more than a few million rows, however large a group is and
-    however tightly its scores cluster.
+    are then ranked within slices of the scale, and the slices are merged in two more steps. So no window
+    holds more than a few million rows, however large a group is and however tightly its scores cluster.
     """
     ties = scores.groupBy(*by, F.col("score").alias("position")).agg(*_label_counts(weight))
     ranges = ties.withColumn("doubled_wins", _own_pairs())
-    position = F.col("position")
-    log_scale = F.coalesce(F.signum(position) * (F.log(F.abs(position)) + _LOG_FLOOR), F.lit(0.0))
-    for parent in (F.floor(log_scale * _SLICES_PER_LOG_UNIT), F.shiftright(position, _SLICE_BITS), F.lit(0)):
+    own_slice = _slice_start(F.col("position"), _slice_width(scores, by, scores_per_slice))
+    for parent in (own_slice, F.shiftright("position", _TICK_BITS), F.lit(0)):
         ranges = _merge(ranges, by, parent)
     return ranges.select(*by, "n_positive", "n_negative", _share_of_pairs("doubled_wins").alias("auc"))
 

@@ -24,19 +24,26 @@ def quarantine(lines: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def control_totals(incidents: DataFrame) -> DataFrame:
-    """Figures per year that change if a copy loses rows, cuts text, or mixes up null and empty text."""
-    location = F.col("location_description")
+    """Figures per year that change if a copy loses rows, cuts text, or mixes up null and empty text.
+
+    A row is identified by its id and time of entry. A hash of all columns stands in for the texts, which
+    thus stay out of the shuffle, and shows if the copies of one row have come to differ.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    fingerprint = F.xxhash64(*incidents.columns, *map(F.isnull, incidents.columns))
+    is_empty = (F.col("location_description") == "").alias("is_empty")
+    n_chars = F.length("description").alias("n_chars")
     return (
-        incidents.groupBy(*incidents.columns)
+        incidents.groupBy("incident_id", "updated_at", fingerprint, "incident_year", "arrest", is_empty, n_chars)
         .agg(F.count("*").alias("copies"))
         .groupBy("incident_year")
         .agg(
             F.sum("copies").alias("n_rows"),
             F.count("*").alias("distinct_rows"),
             count_where(F.col("arrest"), "copies").alias("arrests"),
-            count_where(location.isNull(), "copies").alias("null_locations"),
-            count_where(location == "", "copies").alias("empty_locations"),
-            total(F.col("copies") * F.length("description")).alias("description_chars"),
+            count_where(F.isnull("is_empty"), "copies").alias("null_locations"),
+            count_where(F.col("is_empty"), "copies").alias("empty_locations"),
+            total(F.col("copies") * F.col("n_chars")).alias("description_chars"),
         )
     )
 

@@ -6,7 +6,7 @@ Each writes below ``output_dir``, or without one into a scratch folder that last
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.plans import ingest, modelling, report, study
-from beatbook.sources.csv_export import read_export, restore_files
+from beatbook.sources.csv_export import read_export, restore_files, unpack_lines
 from beatbook.sources.output import OutputFolder
 from beatbook.sources.tables import read_table
 from beatbook.upkeep.running_tally import before_and_after, type_year_summary
@@ -20,12 +20,13 @@ def _output(spark: SparkSession, output_dir: str | None) -> OutputFolder:
 
 def _exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "incident_csv")
-    return read_export(spark, restore_files(lines, scratch_dir(spark, "export")))
+    return read_export(spark, unpack_lines(lines, scratch_dir(spark, "export")))
 
 
 def ingest_incident_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the archived CSV export into a typed table with the model columns."""
-    return ingest.ingest(_exported_records(spark, data_dir), _output(spark, output_dir))
+    """Restore the archived export's CSV files and load them into a typed table with the model columns."""
+    folder = restore_files(read_table(spark, data_dir, "incident_csv"), scratch_dir(spark, "export"))
+    return ingest.ingest(read_export(spark, folder), _output(spark, output_dir))
 
 
 def validate_csv_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

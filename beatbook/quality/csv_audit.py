@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.csv_text import cell_as, holds_record, is_decimal, is_well_quoted, split_cells
-from beatbook.functions.dates import is_date_text
+from beatbook.functions.csv_text import WELL_QUOTED_CELL, cell_as, holds_record, is_decimal, is_well_quoted, split_cells
+from beatbook.functions.dates import DATE_PATTERN, is_date_text
+from beatbook.functions.rates import count_where
 from beatbook.session import small_frame
 from beatbook.sources.schemas import EXPORT_HEADER, INCIDENT_TYPES, ddl
 
@@ -15,6 +16,16 @@ _VALUE_CELLS = {
     if data_type in ("bigint", "int", "boolean")
 }
 _DATE_CELLS = ("Date", "Updated On")
+# The usual ways to write a value, with too few digits to overflow.
+_USUAL_VALUES = {"bigint": "-?[0-9]{1,18}", "int": "-?[0-9]{1,9}", "boolean": "true|false"}
+
+
+def _is_plainly_sound(line: Column) -> Column:
+    """One pattern that clears most lines, so that only the rest are split and judged cell by cell."""
+    cells = dict.fromkeys(EXPORT_HEADER, WELL_QUOTED_CELL)
+    cells |= {title: f"(?:{_USUAL_VALUES[data_type]})?" for title, data_type in _VALUE_CELLS.items()}
+    cells |= dict.fromkeys(_DATE_CELLS, f"(?:{DATE_PATTERN})?")
+    return line.rlike(rf"\A{','.join(cells.values())}\z")
 
 
 def _fault(applies: Column, reason: str, title: str | None = None) -> Column:
@@ -36,35 +47,38 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     bad_dates = [_fault((cells[title] != "") & ~is_date_text(cells[title]), "bad_date", title) for title in _DATE_CELLS]
     fault = F.when(cells.isNull(), misshapen).otherwise(F.coalesce(*bad_values, *bad_dates))
     return (
-        lines.where(holds_record(line, EXPORT_HEADER[0]))
+        lines.where(~_is_plainly_sound(line) & holds_record(line, EXPORT_HEADER[0]))
         .withColumn("_cells", F.when(is_well_quoted(line, len(EXPORT_HEADER)), split_cells(line, _CELL_TEXTS)))
         .select(*lines.columns, F.inline(F.array(fault)))
         .where(F.col("reason").isNotNull())
     )
 
 
+def _kind_of(cell: Column) -> Column:
+    """The narrowest type that holds a cell, or ``empty``."""
+    # A range check is far cheaper than a cast that fails.
+    fits_int = cell_as(cell, "bigint").between(-(2**31), 2**31 - 1)
+    return (
+        F.when(cell_as(cell, "string").isNull(), "empty")
+        .when(is_decimal(cell), F.when(fits_int, "int").when(~fits_int, "bigint").otherwise("double"))
+        .when(cell_as(cell, "boolean").isNotNull(), "boolean")
+        .otherwise("string")
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Each export column's narrowest type, with the number of cells of each class behind the choice.
 
     All cells of all well-formed records are counted, so a single stray value shows.
     """
-    line, cell, kind = F.col("line_text"), F.col("cell"), F.col("kind")
+    line = F.col("line_text")
     records = lines.where(is_well_quoted(line, len(EXPORT_HEADER)) & holds_record(line, EXPORT_HEADER[0]))
     texts = records.select(F.inline(F.array(split_cells(line, _CELL_TEXTS))))
     cells = texts.select(F.posexplode(F.array(*EXPORT_HEADER)).alias("place", "cell"))
-
-    def fits(data_type: str) -> Column:
-        return cell_as(cell, data_type).isNotNull()
-
-    classified = cells.withColumn(
-        "kind",
-        F.when(~fits("string"), "empty")
-        .when(is_decimal(cell), F.when(fits("int"), "int").when(fits("bigint"), "bigint").otherwise("double"))
-        .when(fits("boolean"), "boolean")
-        .otherwise("string"),
-    )
     kinds = ("empty", "boolean", "int", "bigint", "double", "string")
-    counts = classified.groupBy("place").agg(*[F.count_if(kind == name).alias(name) for name in kinds])
+    by_kind = cells.groupBy("place", _kind_of(F.col("cell")).alias("kind")).count()
+    counts = by_kind.groupBy("place").agg(*[count_where(F.col("kind") == name, "count").alias(name) for name in kinds])
+
     header = small_frame(lines.sparkSession, list(enumerate(EXPORT_HEADER)), "place int, column_name string")
     n_empty, n_boolean, n_int, n_bigint, n_double, n_text = map(F.col, kinds)
     inferred_type = (

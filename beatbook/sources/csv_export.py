@@ -11,7 +11,7 @@ from beatbook.sources.schemas import EXPORT_HEADER, INCIDENT_TYPES, ddl
 from beatbook.sources.tables import MAX_BATCH_BYTES
 from beatbook.workspace import as_lookup
 
-MAX_LINES_PER_FILE = 5_000_000
+MAX_LINES_PER_FILE = 1_000_000
 
 
 def parse_lines(lines: DataFrame, header: Sequence[str] = EXPORT_HEADER) -> DataFrame:
@@ -38,6 +38,14 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, escape='"', recursiveFileLookup=True).columns
 
 
+def read_as_titled(spark: SparkSession, path: str) -> DataFrame:
+    """All columns of any export under the names in its header, for SQL that was written against those.
+
+    Spark infers the types, which takes an extra pass over the files.
+    """
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"', recursiveFileLookup=True)
+
+
 def read_export(spark: SparkSession, path: str, header: Sequence[str] = EXPORT_HEADER) -> DataFrame:
     """The records of a CSV file, or of all files below a folder. Large files are read in parallel."""
     return parse_lines(spark.read.text(path, recursiveFileLookup=True).toDF("line_text"), header)
@@ -80,3 +88,13 @@ def restore_files(lines: DataFrame, work_dir: str, max_lines: int = MAX_LINES_PE
     ordered.write.mode("overwrite").partitionBy("file_name").text(folder)
     filesystem.commit(spark, folder)
     return folder
+
+
+def unpack_lines(lines: DataFrame, work_dir: str) -> str:
+    """Write archived lines as CSV files just as they lie, without a shuffle, and return their folder.
+
+    Every line is a record of its own, so this serves all jobs that don't ask which file it came from.
+    """
+    folder = f"{work_dir}/export_lines"
+    lines.select("line_text").write.text(folder)
+    return folder

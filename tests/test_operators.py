@@ -77,6 +77,14 @@ def test_auc_of_tightly_clustered_scores(spark):
     assert estimates == pytest.approx(expected, abs=0.002)
 
 
+@pytest.mark.parametrize("scores_per_slice", [0, 1500, 10**9])
+def test_exact_auc_does_not_depend_on_the_width_of_the_slices(spark, scores_per_slice):
+    rows = _clustered_scores()
+    scores = small_frame(spark, rows * 3, SCORES)
+    expected = pairwise_auc(*zip(*[row[1:] for row in rows]))
+    assert exact_auc(scores, [], scores_per_slice=scores_per_slice).first().auc == expected
+
+
 def test_exact_auc_agrees_with_the_unbinned_spark_evaluator(spark):
     scores = small_frame(spark, _clustered_scores(), SCORES).withColumn("score", F.bround("score", 2))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)

@@ -8,6 +8,7 @@ from beatbook.catalog import QUERIES
 from beatbook.learning.prepare import complete_rows
 from beatbook.sources.csv_export import parse_lines
 from beatbook.sources.tables import read_table
+from beatbook.upkeep.versions import current_versions
 from tests.helpers import assert_same_rows, duck, plan_of, statement_of
 
 # These compute an intermediate result while their DataFrame is being built.
@@ -64,6 +65,11 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 11, Partial", plan_of(QUERIES["top_blocks_per_district"](spark, small_dir)))
 
 
+def test_the_versions_of_an_incident_are_reduced_before_the_shuffle(spark, small_dir):
+    plan = plan_of(current_versions(read_table(spark, small_dir, "incidents"), "block"))
+    assert re.search(r"row_number\(\), 1, Partial", plan)
+
+
 @pytest.mark.parametrize("name", ["ingest_incident_csv", "overall_arrest_rate", "auc_exact", "threshold_curve"])
 def test_results_do_not_depend_on_session_settings(spark, awkward_dir, configure, name):
     configure(
