@@ -29,6 +29,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in storage.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below ``folder``."""
+    storage, location = _locate(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as completely written."""
     storage, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")

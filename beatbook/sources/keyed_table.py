@@ -1,9 +1,9 @@
 """A Parquet table with one row per key that takes upserts.
 
-Every write has a version number and a folder of its own: ``snapshot-N`` holds all rows, ``changes-N``
-only rows that replace or add to earlier ones. An upsert therefore costs the size of the change, not of
-the table. A folder counts once it is committed, so a write that stops midway is invisible and can be
-repeated. A table has one writer at a time.
+Every write has a version number and a folder of its own. ``snapshot-N`` holds all rows, ``changes-N`` the
+rows of one upsert, and ``merged-N`` those of all upserts since the snapshot. An upsert therefore costs the
+size of the change, not of the table. A folder counts once it is committed, so a write that stops midway
+is invisible and can be repeated. A table has one writer at a time.
 
 Nothing is ever deleted here, because a reader may still be at work on an older version.
 ``obsolete_folders`` lists what a retention job may remove.
@@ -14,6 +14,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,94 +23,117 @@ from beatbook.operators.ranking import newest
 from beatbook.session import small_frame
 from beatbook.sources import filesystem
 
-_FOLDER_NAME = re.compile(r"(snapshot|changes)-(\d+)")
+_FOLDER_NAME = re.compile(r"(changes|merged|snapshot)-(\d+)")
+
+
+class _Write(NamedTuple):
+    """One folder. Of two with the same version, the kind that sorts later was written later."""
+
+    version: int
+    kind: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. Null is a key value like any other."""
+    """The table at ``path``. Null is a key value like any other.
+
+    Once ``compact_after`` folders of changes have piled up, they are merged into one. The snapshot itself
+    is only rewritten when they have grown to ``rewrite_share`` of its size.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
     compact_after: int = 16
+    rewrite_share: float = 0.25
 
     @property
     def version(self) -> int:
         """The number of the last committed write, -1 before the first."""
-        return max(self._live_folders(), default=-1)
+        return next((write.version for write in self._newest_first() if self._is_committed(write)), -1)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't affect the returned DataFrame."""
-        parts = {version: self._scan(folder) for version, folder in self._live_folders().items()}
-        if not parts:
+        live = self._live_writes()
+        if not live:
             return small_frame(self.spark, [], self.schema)
-        snapshot = parts.pop(min(parts))
-        if not parts:
+        snapshot = self._scan(live[0])
+        if len(live) == 1:
             return snapshot
-        changes = reduce(
-            DataFrame.union, (rows.withColumn("_version", F.lit(version)) for version, rows in parts.items())
-        )
+        changes = self._latest_rows(live[1:])
         same_key = reduce(operator.and_, (snapshot[key].eqNullSafe(changes[key]) for key in self.keys))
-        latest = changes if len(parts) == 1 else newest(changes, self.keys, ["_version"])
-        return snapshot.join(changes, same_key, "left_anti").unionByName(latest.drop("_version"))
+        return snapshot.join(changes, same_key, "left_anti").unionByName(changes)
 
     def written(self, version: int) -> DataFrame:
         """The rows that were given to the write numbered ``version``."""
-        changes = self._folder("changes", version)
-        is_upsert = filesystem.is_committed(self.spark, changes)
-        return self._scan(changes if is_upsert else self._folder("snapshot", version))
+        upsert = _Write(version, "changes")
+        return self._scan(upsert if self._is_committed(upsert) else _Write(version, "snapshot"))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         self._check_is_next(version)
-        self._write(rows, "snapshot", version)
+        self._save(rows, _Write(version, "snapshot"))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self._check_is_next(version)
-        n_live = len(self._live_folders())
-        self._write(rows, "changes" if n_live else "snapshot", version)
-        if n_live >= self.compact_after:
+        self._save(rows, _Write(version, "changes" if self.version >= 0 else "snapshot"))
+        snapshot, *changes = self._live_writes()
+        if len(changes) < self.compact_after:
+            return
+        if sum(map(self._bytes, changes)) >= self.rewrite_share * self._bytes(snapshot):
             self.compact()
+        else:
+            self._save(self._latest_rows(changes), _Write(version, "merged"))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, a plain Parquet folder that any tool can read."""
-        live = self._live_folders()
-        if len(live) > 1:
-            self._write(self.read(), "snapshot", max(live))
+        if len(self._live_writes()) > 1:
+            self._save(self.read(), _Write(self.version, "snapshot"))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that a newer snapshot has taken the place of."""
-        snapshot = min(self._live_folders(), default=0)
-        return [self._folder(kind, version) for version, kind in self._writes() if version < snapshot]
+        """The folders of earlier versions that a newer one has taken the place of."""
+        version, live = self.version, self._live_writes()
+        return [self._folder(write) for write in self._newest_first() if write.version < version and write not in live]
 
     def _check_is_next(self, version: int) -> None:
         if version <= self.version:
             raise ValueError(f"{self.path} is already at version {self.version}; can't write {version}.")
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}-{version:08d}"
-
-    def _writes(self) -> list[tuple[int, str]]:
-        """The version and kind of every folder, newest first; a snapshot is newer than its last changes."""
+    def _newest_first(self) -> list[_Write]:
         names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        return sorted(((int(name[2]), name[1]) for name in names if name), reverse=True)
-
-    def _live_folders(self) -> dict[int, str]:
-        """The newest committed snapshot and the committed changes after it, by version."""
-        live = {}
-        for version, kind in self._writes():
-            if filesystem.is_committed(self.spark, self._folder(kind, version)):
-                live[version] = self._folder(kind, version)
-                if kind == "snapshot":
+        return sorted((_Write(int(name[2]), name[1]) for name in names if name), reverse=True)
+
+    def _live_writes(self) -> list[_Write]:
+        """The newest committed snapshot, followed by the folders that hold the changes to it."""
+        live: list[_Write] = []
+        for write in self._newest_first():
+            is_merged_away = write.kind != "snapshot" and any(newer.kind == "merged" for newer in live)
+            if not is_merged_away and self._is_committed(write):
+                live.insert(0, write)
+                if write.kind == "snapshot":
                     break
         return live
 
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
+    def _latest_rows(self, writes: Sequence[_Write]) -> DataFrame:
+        if len(writes) == 1:
+            return self._scan(writes[0])
+        numbered = [self._scan(write).withColumn("_version", F.lit(write.version)) for write in writes]
+        return newest(reduce(DataFrame.union, numbered), self.keys, ["_version"]).drop("_version")
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/{write.kind}-{write.version:08d}"
+
+    def _is_committed(self, write: _Write) -> bool:
+        return filesystem.is_committed(self.spark, self._folder(write))
+
+    def _bytes(self, write: _Write) -> int:
+        return filesystem.size_in_bytes(self.spark, self._folder(write))
+
+    def _scan(self, write: _Write) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._folder(write))
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
-        filesystem.commit(self.spark, self._folder(kind, version))
+    def _save(self, rows: DataFrame, write: _Write) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(write))
+        filesystem.commit(self.spark, self._folder(write))

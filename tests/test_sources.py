@@ -91,6 +91,23 @@ def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_pa
     assert {Path(folder).name for folder in kept} == {"changes-00000007", "snapshot-00000007"}
 
 
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path, stop_before_commit):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2, rewrite_share=1000)
+    table.upsert(small_frame(spark, [("a", 0), ("b", 0), ("c", 0), (None, 0)], PAIRS), 0)
+    for version, key in enumerate(["a", None], 1):
+        table.upsert(small_frame(spark, [(key, version)], PAIRS), version)
+    stop_before_commit("merged-00000003")
+    with pytest.raises(InterruptedError):
+        table.upsert(small_frame(spark, [("a", 3)], PAIRS), 3)
+    assert (table.version, as_tuples(table.read())) == (3, [(None, 2), ("a", 3), ("b", 0), ("c", 0)])
+
+    table.upsert(small_frame(spark, [("b", 4)], PAIRS), 4)
+    assert as_tuples(table.read()) == [(None, 2), ("a", 3), ("b", 4), ("c", 0)]
+    assert as_tuples(table.written(4)) == [("b", 4)]
+    kept = {str(folder) for folder in tmp_path.iterdir()} - set(table.obsolete_folders())
+    assert {Path(folder).name for folder in kept} == {"snapshot-00000000", "changes-00000004", "merged-00000004"}
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(small_frame(spark, [("a", 1)], PAIRS), 0)
