@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.analytics.overview import MIN_REPORTS, arrest_rate, tally
+from beatbook.analytics.overview import MIN_REPORTS, arrest_rate, summed_counts, tally
 from beatbook.analytics.timing import in_year_before
-from beatbook.functions.rates import share_true
+from beatbook.functions.rates import share_true, total
 from beatbook.operators.columns import require
 
 
@@ -36,3 +36,52 @@ def domestic_gap(incidents: DataFrame, min_reports: int = MIN_REPORTS) -> DataFr
     )
     frequent = rates.where(F.col("n_domestic") + F.col("n_other") >= min_reports)
     return frequent.withColumn("rate_ratio", F.try_divide("domestic_rate", "other_rate"))
+
+
+def rate_regimes(incidents: DataFrame, min_reports: int = MIN_REPORTS) -> DataFrame:
+    """Divide the frequent types into a ``regime`` of low and one of high arrest rates.
+
+    Offences that officers come upon themselves nearly always end in an arrest; those reported afterwards
+    seldom do. The cut is the one that explains most of the variance of the outcomes, as a decision tree's
+    first split on the type would. If all rates are equal there is no cut, and the regime is null.
+    """
+    frequent = tally(incidents, "primary_type").where((F.col("reports") >= min_reports) & (F.col("outcomes") > 0))
+    # The windows see one row per frequent type.
+    all_types, up_to_here = Window.partitionBy(), Window.orderBy("arrest_rate")
+    n_low, arrests_low = (F.sum(name).over(up_to_here) for name in ("outcomes", "arrests"))
+    n_high, arrests_high = F.sum("outcomes").over(all_types) - n_low, F.sum("arrests").over(all_types) - arrests_low
+    gap = F.try_divide(arrests_high, n_high) - arrests_low / n_low
+    cuts = frequent.select("*", arrest_rate()).withColumn("explained", gap * gap * n_low * n_high)
+
+    best_cut = F.max(F.when(F.col("explained").isNotNull(), F.struct("explained", "arrest_rate"))).over(all_types)
+    is_high = F.col("arrest_rate") > best_cut["arrest_rate"]
+    regime = Window.partitionBy("regime")
+    regime_rate = F.sum("arrests").over(regime) / F.sum("outcomes").over(regime)
+    return cuts.withColumn("regime", F.when(is_high, "high").when(~is_high, "low")).select(
+        "primary_type", "reports", "arrest_rate", "regime", regime_rate.alias("regime_rate")
+    )
+
+
+def yearly_rate_shift(incidents: DataFrame) -> DataFrame:
+    """Explain each year's ``change`` of the arrest rate, over the incidents with a known year and outcome.
+
+    ``rate_effect`` is due to types that end in an arrest more or less often than the year before, and
+    ``mix_effect`` to a different mix of types (Kitagawa's decomposition). The two add up to the change.
+    All three are null if the calendar year before is missing.
+    """
+    counts = tally(require(incidents, "incident_year", "arrest"), "incident_year", "primary_type")
+    share = F.col("reports") / F.sum("reports").over(Window.partitionBy("incident_year"))
+    rate_before, share_before = (in_year_before(name, "primary_type") for name in ("arrest_rate", "share"))
+    years = (
+        counts.select("*", arrest_rate(), share.alias("share"))
+        .withColumn("effect", (F.col("arrest_rate") - rate_before) * (F.col("share") + share_before) / 2)
+        .groupBy("incident_year")
+        .agg(*summed_counts(), total("effect").alias("effect"))
+        .select("incident_year", "reports", arrest_rate(), "effect")
+    )
+    return (
+        years.withColumn("change", F.col("arrest_rate") - in_year_before("arrest_rate"))
+        .withColumn("rate_effect", F.when(F.col("change").isNotNull(), F.col("effect")))
+        .withColumn("mix_effect", F.col("change") - F.col("rate_effect"))
+        .drop("effect")
+    )

@@ -54,6 +54,16 @@ def domestic_arrest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.domestic_gap(read_table(spark, data_dir, "incidents"))
 
 
+def arrest_rate_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent types, divided into those that usually and those that seldom end in an arrest."""
+    return categories.rate_regimes(read_table(spark, data_dir, "incidents"))
+
+
+def arrest_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in the arrest rate is only a change in the mix of types."""
+    return categories.yearly_rate_shift(read_table(spark, data_dir, "incidents"))
+
+
 def district_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's yearly counts with growth and running total, ready to plot."""
     return districts.yearly_series(read_table(spark, data_dir, "incidents"))

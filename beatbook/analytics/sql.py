@@ -73,6 +73,47 @@ SELECT primary_type, count(*) FILTER (domestic) AS n_domestic, count(*) FILTER (
 FROM incidents WHERE domestic IS NOT NULL AND arrest IS NOT NULL GROUP BY primary_type HAVING count(*) >= 100
 """
 
+ARREST_RATE_REGIMES = """
+WITH types AS (
+    SELECT primary_type, count(*) AS reports, count(arrest) AS outcomes, count(*) FILTER (arrest) AS arrests,
+           arrests / outcomes AS arrest_rate
+    FROM incidents GROUP BY primary_type HAVING reports >= 100 AND outcomes > 0
+),
+sides AS (
+    SELECT cut, arrest_rate > cut AS is_high, sum(outcomes) AS n, sum(arrests) / sum(outcomes) AS rate
+    FROM (SELECT *, unnest((SELECT list(DISTINCT arrest_rate) FROM types)) AS cut FROM types) GROUP BY 1, 2
+),
+best AS (
+    SELECT cut FROM (FROM sides WHERE NOT is_high) low JOIN (FROM sides WHERE is_high) high USING (cut)
+    ORDER BY (high.rate - low.rate) ** 2 * low.n * high.n DESC, cut DESC LIMIT 1
+),
+regimes AS (SELECT *, CASE arrest_rate > (FROM best) WHEN true THEN 'high' WHEN false THEN 'low' END AS regime FROM types)
+SELECT primary_type, reports, arrest_rate, regime, sum(arrests) OVER same / sum(outcomes) OVER same AS regime_rate
+FROM regimes WINDOW same AS (PARTITION BY regime)
+"""
+
+ARREST_RATE_SHIFT = """
+WITH known AS (FROM incidents WHERE incident_year IS NOT NULL AND arrest IS NOT NULL),
+years AS (SELECT incident_year, count(*) AS reports, avg(arrest::DOUBLE) AS arrest_rate FROM known GROUP BY 1),
+types AS (
+    SELECT incident_year::BIGINT AS year, primary_type, avg(arrest::DOUBLE) AS rate,
+           count(*) / sum(count(*)) OVER (PARTITION BY incident_year) AS share
+    FROM known GROUP BY incident_year, primary_type
+),
+steps AS (
+    SELECT coalesce(this.year, prior.year + 1) AS year, coalesce(this.share, 0) AS s1, coalesce(prior.share, 0) AS s0,
+           coalesce(this.rate, prior.rate) AS r1, coalesce(prior.rate, this.rate) AS r0
+    FROM types this
+    FULL JOIN types prior ON prior.primary_type IS NOT DISTINCT FROM this.primary_type AND prior.year = this.year - 1
+),
+effects AS (
+    SELECT year, sum(s1 * r1 - s0 * r0) AS change, sum((r1 - r0) * (s1 + s0) / 2) AS rate_effect,
+           sum((s1 - s0) * (r1 + r0) / 2) AS mix_effect
+    FROM steps GROUP BY year HAVING sum(s0) > 0
+)
+SELECT years.*, change, rate_effect, mix_effect FROM years LEFT JOIN effects ON year = incident_year
+"""
+
 DISTRICT_YEARLY_SERIES = """
 WITH counts AS (
     SELECT district, incident_year, count(*) AS incidents

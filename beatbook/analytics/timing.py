@@ -8,9 +8,9 @@ from beatbook.functions.dates import day_of, time_of
 from beatbook.operators.columns import require, with_required
 
 
-def in_year_before(value: str, series: str) -> Column:
-    """In a yearly tally, ``value`` for the previous calendar year; null if that year is missing."""
-    years = Window.partitionBy(series).orderBy("incident_year")
+def in_year_before(value: str, *series: str) -> Column:
+    """In a yearly tally, the same series' ``value`` for the previous calendar year; null if that is missing."""
+    years = Window.partitionBy(*series).orderBy("incident_year")
     is_adjacent = F.lag("incident_year").over(years) + 1 == F.col("incident_year")
     return F.when(is_adjacent, F.lag(value).over(years))
 

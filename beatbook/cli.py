@@ -16,7 +16,7 @@ from beatbook.plans.modelling import compare_models
 from beatbook.plans.report import write_reports
 from beatbook.plans.study import run_study
 from beatbook.session import build_session
-from beatbook.sources.csv_export import read_export, read_header, stream_export
+from beatbook.sources.csv_export import read_as_titled, read_export, read_header, stream_export
 from beatbook.sources.output import FORMATS, OutputFolder
 from beatbook.sources.schemas import EXPORT_HEADER
 from beatbook.sources.synthetic import synthetic_incidents
@@ -61,7 +61,10 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    register_views(spark, args.data)
+    if args.data:
+        register_views(spark, args.data)
+    if args.input:
+        read_as_titled(spark, args.input).createOrReplaceTempView(args.view)
     return spark.sql(args.text)
 
 
@@ -110,9 +113,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     command.add_argument("--output", help="folder for the result and any tables that the query writes")
     command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the result")
 
-    command = add_command("sql", "run SQL text over the tables of a data folder", _run_sql)
+    command = add_command("sql", "run SQL text over stored tables or a CSV export", _run_sql)
     command.add_argument("text")
-    command.add_argument("--data", required=True, help="folder with the stored tables")
+    command.add_argument("--data", help="folder with the stored tables, which become views of the same names")
+    command.add_argument("--input", help="CSV file or folder, read with its own column names and inferred types")
+    command.add_argument("--view", default="export", help="name of the view of --input (default: export)")
 
     command = add_command("stream", "follow the files that land in a folder", _run_stream)
     command.add_argument("name", choices=[*FEED_STREAMS, *OTHER_STREAMS])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from beatbook.evaluation.metrics import rankable
 from beatbook.functions.confusion import CELLS, cell_share
+from beatbook.operators.columns import require
+from beatbook.operators.ranking import top_k
 
 PERCENTILES = (5, 25, 50, 75, 95)
 # The percentile sketch misses a rank by at most one part in this many.
@@ -47,6 +49,20 @@ def threshold_points(scores: DataFrame) -> DataFrame:
     )
 
 
+def best_threshold(scores: DataFrame) -> DataFrame:
+    """Each run's threshold with the highest F1 for arrests, next to the F1 at the usual 50%.
+
+    Arrests are the rarer class, so the usual threshold misses many of them. Ties go to the threshold
+    nearest to 50, then to the lower. A run without arrests gets no row.
+    """
+    pct, tp = F.col("threshold_pct"), F.col("tp")
+    points = require(threshold_points(scores), "tp_rate")
+    points = points.withColumn("arrest_f1", F.try_divide(2 * tp, 2 * tp + F.col("fp") + F.col("fn")))
+    usual_f1 = F.max(F.when(pct == 50, F.col("arrest_f1"))).over(Window.partitionBy("run_id"))
+    best = top_k(points.withColumn("usual_f1", usual_f1), [F.desc("arrest_f1"), F.abs(pct - 50), pct], 1, ["run_id"])
+    return best.select("run_id", pct, "tp_rate", "flagged_precision", "arrest_f1", "usual_f1")
+
+
 def calibration(scores: DataFrame, n_bands: int = 10) -> DataFrame:
     """The mean score, observed rate and Brier score in equal score bands. A score of 1 is in the last."""
     score, label = F.col("score"), F.col("label")

@@ -83,3 +83,21 @@ def tradeoffs(runs: DataFrame) -> DataFrame:
         (F.first(seconds).over(_best_first("auc")) / seconds).alias("speedup"),
         (best_in_its_time & fastest_of_its_quality).alias("efficient"),
     )
+
+
+def auc_intervals(runs: DataFrame, z: float = 1.96) -> DataFrame:
+    """A confidence interval for each ROC area, and whether it overlaps that of the sweep's leader.
+
+    The standard error is Hanley and McNeil's (Radiology 143, 1982), which needs only the area and the
+    numbers of positives and negatives.
+    """
+    auc, n_positive, n_negative = F.col("auc"), F.col("n_positive"), F.col("n_negative")
+    spread = 1 + (n_positive - 1) * (1 - auc) / (2 - auc) + (n_negative - 1) * auc / (1 + auc)
+    std_error = F.sqrt(auc * (1 - auc) * spread / n_positive / n_negative)
+    bounds = {
+        "std_error": std_error,
+        "auc_low": F.greatest(auc - z * std_error, F.lit(0.0)),
+        "auc_high": F.least(auc + z * std_error, F.lit(1.0)),
+    }
+    overlaps = (F.col("auc_high") >= F.first("auc_low").over(_best_first("auc"))).alias("overlaps_leader")
+    return require(runs, "auc").withColumns(bounds).select("run_id", "sweep_id", "model_name", auc, *bounds, overlaps)

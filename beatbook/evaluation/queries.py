@@ -54,11 +54,21 @@ def quality_time_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard.tradeoffs(metrics.with_auc(*_runs_and_scores(spark, data_dir)))
 
 
+def auc_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval for every run's ROC area, to see whether the champion's lead is more than noise."""
+    return leaderboard.auc_intervals(metrics.with_auc(*_runs_and_scores(spark, data_dir)))
+
+
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's ROC and precision-recall points at each whole percentage, for choosing a threshold."""
     return curves.threshold_points(read_table(spark, data_dir, "model_scores"))
 
 
+def best_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold at which every run finds arrests best, and what that gains over the usual 50%."""
+    return curves.best_threshold(read_table(spark, data_dir, "model_scores"))
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a run's scores can be read as chances: predicted against observed, in ten bands."""
     return curves.calibration(read_table(spark, data_dir, "model_scores"))

@@ -94,6 +94,20 @@ SELECT run_id, sweep_id, model_name, auc, train_seconds, auc / nullif(first_valu
 FROM timed run WINDOW best_first AS (PARTITION BY sweep_id ORDER BY auc DESC, train_order, run_id)
 """
 
+AUC_CONFIDENCE_INTERVALS = f"""
+WITH {_AREAS},
+intervals AS (
+    SELECT *, auc / (2 - auc) AS q1, 2 * auc * auc / (1 + auc) AS q2,
+           sqrt((auc * (1 - auc) + (n_positive - 1) * (q1 - auc * auc) + (n_negative - 1) * (q2 - auc * auc))
+                / (n_positive * n_negative)) AS std_error,
+           greatest(auc - 1.96 * std_error, 0) AS auc_low, least(auc + 1.96 * std_error, 1) AS auc_high
+    FROM model_runs JOIN areas USING (run_id) WHERE auc IS NOT NULL
+)
+SELECT run_id, sweep_id, model_name, auc, std_error, auc_low, auc_high,
+       auc_high >= first_value(auc_low) OVER best_first AS overlaps_leader
+FROM intervals WINDOW best_first AS (PARTITION BY sweep_id ORDER BY auc DESC, train_order, run_id)
+"""
+
 THRESHOLD_CURVE = f"""
 WITH {_RANKABLE},
 thresholds AS (SELECT run_id, label, score, unnest(range(101))::INT AS threshold_pct FROM rankable),
@@ -103,6 +117,13 @@ SELECT run_id, threshold_pct, {CONFUSION_COUNTS}, tp / nullif(tp + fn, 0) AS tp_
 FROM flagged GROUP BY run_id, threshold_pct
 """
 
+BEST_DECISION_THRESHOLD = f"""
+SELECT run_id, threshold_pct, tp_rate, flagged_precision, 2 * tp / (2 * tp + fp + fn) AS arrest_f1,
+       max(arrest_f1) FILTER (threshold_pct = 50) OVER (PARTITION BY run_id) AS usual_f1
+FROM ({THRESHOLD_CURVE}) WHERE tp + fn > 0
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY arrest_f1 DESC, abs(threshold_pct - 50), threshold_pct) = 1
+"""
+
 SCORE_CALIBRATION = f"""
 WITH {_RANKABLE}
 SELECT run_id, list_max([k FOR k IN range(10) IF score >= k / 10])::INT AS band, count(*) AS n_rows,

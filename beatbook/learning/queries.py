@@ -84,6 +84,11 @@ def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_validate_depth(read_table(spark, data_dir, "incidents"))
 
 
+def sample_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What training on a sample costs: the forest's test metrics with 1%, 5%, 25% and all training rows."""
+    return validation.learning_curve(read_table(spark, data_dir, "incidents"))
+
+
 def latest_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well classifiers trained on earlier years predict the latest year."""
     return validation.backtest_latest_year(read_table(spark, data_dir, "incidents"))

@@ -1,12 +1,12 @@
-"""Whether a model holds up on other incidents: across folds, and across time."""
+"""Whether a model holds up on other incidents: across folds, across sample sizes and across time."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.evaluation.metrics import with_auc
+from beatbook.evaluation.metrics import with_all_metrics, with_auc
 from beatbook.functions.draws import SEED
 from beatbook.functions.rates import total
 from beatbook.learning.model import ArrestModel
@@ -14,11 +14,12 @@ from beatbook.learning.prepare import complete_rows, feature_cells, in_split, pa
 from beatbook.learning.sweep import run_sweep, score_cells
 from beatbook.learning.training import TrainingSet
 from beatbook.operators.columns import require
-from beatbook.operators.sampling import random_split
+from beatbook.operators.sampling import TRAIN_TEST, random_split
 from beatbook.session import in_parallel, small_frame
 from beatbook.workspace import checkpointed
 
 DEPTHS = (3, 5, 8)
+SAMPLE_PERCENTAGES = (1, 5, 25, 100)
 
 
 def cross_validate_depth(
@@ -55,6 +56,27 @@ def cross_validate_depth(
     )
 
 
+def learning_curve(incidents: DataFrame, percentages: Sequence[int] = SAMPLE_PERCENTAGES, seed: int = SEED) -> DataFrame:
+    """Forests trained on growing shares of one training split, and all tested on the same held-out rows.
+
+    Each sample contains the smaller ones, so one scan serves them all: a training row's part is named
+    after the smallest percentage that includes it, and the test rows are part 0.
+    """
+    spark, steps = incidents.sparkSession, sorted({*percentages, 100})
+    growth = {pct: TRAIN_TEST["train"] * (pct - smaller) / 100 for smaller, pct in pairwise([0, *steps])}
+    dealt = random_split(complete_rows(incidents), {**growth, 0: TRAIN_TEST["test"]}, seed)
+    cells = checkpointed(feature_cells(dealt, "split_name"))
+    samples = in_parallel(spark, lambda pct: TrainingSet(part(cells, F.col("split_name").between(1, pct))), steps)
+    forests = in_parallel(spark, lambda sample: sample.fit("forest"), samples)
+
+    scores = score_cells({pct: (forest, cells.where(in_split(0))) for pct, forest in zip(steps, forests, strict=True)})
+    sizes = [(pct, sample.n_rows) for pct, sample in zip(steps, samples, strict=True)]
+    runs = with_all_metrics(small_frame(spark, sizes, "run_id int, n_train bigint"), scores, "weight")
+    return runs.withColumnsRenamed({"run_id": "sample_pct", "n_rows": "n_test"}).select(
+        "sample_pct", "n_train", "n_test", "n_skipped", "auc", "accuracy"
+    )
+
+
 def backtest_latest_year(incidents: DataFrame) -> DataFrame:
     """The three classifiers, trained on all earlier years and tested on the latest. Null years are unused."""
     cells = checkpointed(feature_cells(complete_rows(require(incidents, "incident_year")), "incident_year"))

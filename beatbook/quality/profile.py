@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.dates import is_date_text, time_of
+from beatbook.functions.dates import day_of, is_date_text, time_of
 from beatbook.functions.rates import count_where, share_true
+from beatbook.operators.columns import with_required
 from beatbook.session import small_frame
 
+MIN_GAP_DAYS = 7
+
 _WHOLE_NUMBER_TYPES = ("boolean", "tinyint", "smallint", "int", "bigint")
 
 
@@ -78,3 +81,15 @@ def year_agreement(incidents: DataFrame) -> DataFrame:
             F.max("occurred_at").alias("last_at"),
         )
     )
+
+
+def silent_periods(incidents: DataFrame, min_days: int = MIN_GAP_DAYS) -> DataFrame:
+    """The runs of ``min_days`` or more calendar days between two reports on which nothing is dated.
+
+    In a whole city these are gaps in the data, which a trend would show as a fall in incidents.
+    """
+    days = with_required(incidents, "day", day_of(F.col("date_text"))).select("day").distinct()
+    # The window sees one row per calendar day.
+    first_day = F.date_add(F.lag("day").over(Window.orderBy("day")), 1).alias("first_day")
+    periods = days.select(first_day, F.date_sub("day", 1).alias("last_day"))
+    return periods.withColumn("n_days", F.datediff("last_day", "first_day") + 1).where(F.col("n_days") >= min_days)

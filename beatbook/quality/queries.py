@@ -21,6 +21,16 @@ def year_date_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.year_agreement(read_table(spark, data_dir, "incidents"))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of a week or more without a single report, which distort the yearly trend."""
+    return profile.silent_periods(read_table(spark, data_dir, "incidents"))
+
+
+def repeated_row_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated rows and outdated versions inflate the counts of the basic analyses."""
+    return reconcile.surplus_from_repeats(read_table(spark, data_dir, "incidents"))
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each export column's cells suggest, with the evidence."""
     return csv_audit.infer_column_types(read_table(spark, data_dir, "incident_csv"))

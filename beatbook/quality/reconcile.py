@@ -1,4 +1,4 @@
-"""Comparing the incident table with an earlier system's copy.
+"""Comparing the incident table with an earlier system's copy, and with itself without repeats.
 
 The two tables are stacked and aggregated instead of joined, so null matches null and repeated rows
 multiply nothing.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.margins import margins
+from beatbook.upkeep.versions import current_versions
 
 # What is compared, and the column that holds it.
 COMPARED = {"type": "primary_type", "location": "location_description", "arrest": "arrest", "year": "incident_year"}
@@ -38,6 +39,17 @@ def compare_counts(legacy: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def surplus_from_repeats(incidents: DataFrame) -> DataFrame:
+    """For the same items, the rows against the incidents, each of which counts once in its current version."""
+    return compare_counts(current_versions(incidents, *COMPARED.values()), incidents).select(
+        "analysis",
+        "item",
+        F.col("current_count").alias("n_rows"),
+        F.col("legacy_count").alias("n_incidents"),
+        (F.col("difference") / F.col("current_count")).alias("surplus_share"),
+    )
+
+
 def compare_records(legacy: DataFrame, current: DataFrame) -> DataFrame:
     """The incidents that one system lacks, holds more often, or gives a different set of values.
 

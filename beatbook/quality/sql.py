@@ -1,6 +1,6 @@
 """What the data checks return, stated in DuckDB's SQL."""
 
-from beatbook.functions.sql import DATED, RECORD_LINES, flag, whole_number
+from beatbook.functions.sql import DATED, LAST_VERSIONS, RECORD_LINES, flag, whole_number
 from beatbook.sources.schemas import EXPORT_HEADER, INCIDENT_TYPES
 
 COLUMN_PROFILE = "UNION ALL".join(
@@ -30,6 +30,25 @@ SELECT incident_year, count(*) AS n_rows, count(*) - count(occurred_at) AS n_und
 FROM dated GROUP BY incident_year
 """
 
+REPORTING_GAPS = f"""
+WITH {DATED},
+days AS (SELECT DISTINCT occurred_at::DATE AS day FROM dated WHERE occurred_at IS NOT NULL)
+SELECT this.day + 1 AS first_day, next.day - 1 AS last_day, (next.day - this.day - 1)::INT AS n_days
+FROM days this ASOF JOIN days next ON this.day < next.day WHERE n_days >= 7
+"""
+
+REPEATED_ROW_SURPLUS = f"""
+WITH {LAST_VERSIONS},
+items AS (
+    SELECT is_current, unnest(['type', 'location', 'year', 'arrest']) AS analysis,
+           unnest([primary_type, location_description, incident_year::VARCHAR, arrest::VARCHAR]) AS item
+    FROM (SELECT *, false AS is_current FROM incidents UNION ALL SELECT *, true FROM last_versions)
+)
+SELECT analysis, item, count(*) FILTER (NOT is_current) AS n_rows, count(*) FILTER (is_current) AS n_incidents,
+       1 - n_incidents / n_rows AS surplus_share
+FROM items WHERE analysis <> 'location' OR item IS NOT NULL GROUP BY analysis, item
+"""
+
 INFER_CSV_SCHEMA = rf"""
 WITH {RECORD_LINES},
 header AS (SELECT unnest(range(1, 15))::INT AS column_no, unnest({list(EXPORT_HEADER)}) AS column_name),

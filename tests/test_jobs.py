@@ -145,6 +145,13 @@ def test_command_line_runs_queries_and_sql(spark, small_dir, tmp_path):
     assert as_tuples(_command(spark, "sql", "SELECT count(*) FROM model_runs", "--data", small_dir)) == [(30,)]
 
 
+def test_command_line_runs_sql_on_an_export_with_its_own_names(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text('Ward No.,Location Description,Arrest\n007,"A, B",true\n8,"A, B",true\n9,C,false\n')
+    text = "SELECT `Location Description`, max(`Ward No.`) FROM reports WHERE Arrest GROUP BY 1"
+    assert as_tuples(_command(spark, "sql", text, "--input", export, "--view", "reports")) == [("A, B", 8)]
+
+
 def test_command_line_lists_queries_and_checks_options(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -214,6 +214,17 @@ def test_cross_validation_uses_each_row_once_and_chooses_the_best_mean(spark, me
     assert means.max() >= type_rate_auc(rows, rows) - 0.03
 
 
+def test_the_learning_curve_grows_nested_samples_against_one_test_set(spark, medium_dir):
+    curve, rows = QUERIES["sample_size_curve"](spark, medium_dir).toPandas(), _complete(medium_dir)
+    curve = curve.set_index("sample_pct").sort_index()
+    assert curve.index.tolist() == [1, 5, 25, 100]
+    assert set(curve["n_test"]) == {len(rows) - curve.loc[100, "n_train"]}
+    expected_sizes = 0.008 * curve.index.to_numpy() * len(rows)
+    assert (abs(curve["n_train"] - expected_sizes) <= 5 * np.sqrt(expected_sizes)).all()
+    assert curve["n_skipped"].is_monotonic_decreasing and curve.loc[1, "n_skipped"] > 0
+    assert curve.loc[100, "auc"] >= max(curve.loc[1, "auc"], type_rate_auc(rows, rows) - 0.03)
+
+
 def test_the_backtest_learns_from_earlier_years_only(spark, medium_dir):
     rows = _complete(medium_dir)
     latest_year = rows["incident_year"].max()
