@@ -1,6 +1,6 @@
 """What the exact descriptive queries return, stated in DuckDB's SQL."""
 
-from beatbook.functions.sql import DATED, LAST_VERSIONS, wall_clock
+from beatbook.sql_fragments import DATED, LAST_VERSIONS, wall_clock
 
 TYPE_FREQUENCY = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, primary_type NULLS FIRST)::INT AS rank_no,
@@ -87,7 +87,9 @@ best AS (
     SELECT cut FROM (FROM sides WHERE NOT is_high) low JOIN (FROM sides WHERE is_high) high USING (cut)
     ORDER BY (high.rate - low.rate) ** 2 * low.n * high.n DESC, cut DESC LIMIT 1
 ),
-regimes AS (SELECT *, CASE arrest_rate > (FROM best) WHEN true THEN 'high' WHEN false THEN 'low' END AS regime FROM types)
+regimes AS (
+    SELECT *, CASE arrest_rate > (FROM best) WHEN true THEN 'high' WHEN false THEN 'low' END AS regime FROM types
+)
 SELECT primary_type, reports, arrest_rate, regime, sum(arrests) OVER same / sum(outcomes) OVER same AS regime_rate
 FROM regimes WINDOW same AS (PARTITION BY regime)
 """

@@ -1,6 +1,6 @@
 """What the exact evaluation queries return, stated in DuckDB's SQL."""
 
-from beatbook.functions.sql import CONFUSION_COUNTS, LAST_VERSIONS
+from beatbook.sql_fragments import CONFUSION_COUNTS, LAST_VERSIONS
 
 _RANKABLE = "rankable AS (SELECT * FROM model_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1)"
 _JUDGED = "judged AS (SELECT * FROM model_scores WHERE label IN (0, 1) AND prediction IN (0, 1))"

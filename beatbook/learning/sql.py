@@ -1,6 +1,6 @@
 """What the exact preparation and feature queries return, stated in DuckDB's SQL."""
 
-from beatbook.functions.sql import COMPLETE, DATED, NEW_REPORTS
+from beatbook.sql_fragments import COMPLETE, DATED, NEW_REPORTS
 
 DERIVE_MODEL_COLUMNS = f"""
 WITH {DATED}

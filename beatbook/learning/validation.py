@@ -56,7 +56,9 @@ def cross_validate_depth(
     )
 
 
-def learning_curve(incidents: DataFrame, percentages: Sequence[int] = SAMPLE_PERCENTAGES, seed: int = SEED) -> DataFrame:
+def learning_curve(
+    incidents: DataFrame, percentages: Sequence[int] = SAMPLE_PERCENTAGES, seed: int = SEED
+) -> DataFrame:
     """Forests trained on growing shares of one training split, and all tested on the same held-out rows.
 
     Each sample contains the smaller ones, so one scan serves them all: a training row's part is named

@@ -43,10 +43,17 @@ def _label_counts(weight: str | None) -> list[Column]:
 
 
 def _merge(ranges: DataFrame, by: Sequence[str], parent: Column, *more: Column) -> DataFrame:
-    """Merge score ranges, ordered by ``position``, into their parents and count the wins between them."""
-    siblings = Window.partitionBy(*by, "parent").orderBy("position")
-    negatives_below = F.sum("n_negative").over(siblings.rowsBetween(Window.unboundedPreceding, -1))
-    wins = F.col("doubled_wins") + _pairs(2 * F.col("n_positive"), F.coalesce(negatives_below, F.lit(0)))
+    """Merge score ranges, ordered by ``position``, into their parents and count the wins between them.
+
+    The pairs inside a range count as ties, unless it brings its own ``doubled_wins`` from an earlier merge.
+    """
+    n_positive, n_negative = F.col("n_positive"), F.col("n_negative")
+    up_to_here = Window.partitionBy(*by, "parent").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    negatives_below = F.sum(n_negative).over(up_to_here) - n_negative
+    if "doubled_wins" in ranges.columns:
+        wins = _pairs(n_positive, 2 * negatives_below) + F.col("doubled_wins")
+    else:
+        wins = _pairs(n_positive, 2 * negatives_below + n_negative)
     sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative", "doubled_wins")]
     counted = ranges.withColumn("parent", parent).withColumn("doubled_wins", wins)
     return counted.groupBy(*by, "parent").agg(*sums, *more).withColumnRenamed("parent", "position")
@@ -79,8 +86,7 @@ def exact_auc(
     are then ranked within slices of the scale, and the slices are merged in two more steps. So no window
     holds more than a few million rows, however large a group is and however tightly its scores cluster.
     """
-    ties = scores.groupBy(*by, F.col("score").alias("position")).agg(*_label_counts(weight))
-    ranges = ties.withColumn("doubled_wins", _own_pairs())
+    ranges = scores.groupBy(*by, F.col("score").alias("position")).agg(*_label_counts(weight))
     own_slice = _slice_start(F.col("position"), _slice_width(scores, by, scores_per_slice))
     for parent in (own_slice, F.shiftright("position", _TICK_BITS), F.lit(0)):
         ranges = _merge(ranges, by, parent)
@@ -95,7 +101,7 @@ def binned_auc(scores: DataFrame, by: Sequence[str], tolerance: float, n_bins: i
     """
     is_mixed = (F.min("score") < F.max("score")).alias("is_mixed")
     bins = scores.groupBy(*by, F.floor(F.col("score") * n_bins).alias("position"))
-    bins = bins.agg(*_label_counts(None), is_mixed).withColumn("doubled_wins", _own_pairs())
+    bins = bins.agg(*_label_counts(None), is_mixed)
     merged = _merge(bins, by, F.lit(0), F.sum(F.when(F.col("is_mixed"), _own_pairs())).alias("unordered"))
     is_rough = F.coalesce(_share_of_pairs("unordered") > tolerance, F.lit(False))
     auc = _share_of_pairs("doubled_wins").alias("auc")

@@ -1,14 +1,18 @@
 """Looking back and ahead along the events of a key.
 
 A window over a whole key would send a busy key to one task, and a range join would pair all its events.
-Here, events at one instant are first counted together, windows only span one slice of time, and a
-summary with one row per slice carries what is needed from slice to slice.
+Here, a busy key's events at one instant are first counted together, windows only span one slice of time,
+and a summary with one row per slice carries what is needed from slice to slice.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import clock_seconds
+from beatbook.workspace import as_lookup, staged
+
+# A key with more events than this is too busy for one window.
+MAX_WINDOW_EVENTS = 200_000
 
 _SPANS_PER_SLICE = 4
 _LOOK_AHEAD_SLICE_SECONDS = 3600
@@ -25,38 +29,54 @@ def _events_within(span_seconds: int, *partition: str) -> Column:
     return more_than_ago(0) - more_than_ago(span_seconds)
 
 
-def look_back(events: DataFrame, key: str, time: str, kind: str, span_seconds: int) -> DataFrame:
-    """Describe the strictly earlier events of each event's key. Keys and times aren't null.
+def _history(span_seconds: int, *partition: str) -> dict[str, Column]:
+    """What precedes a row in its partition, where each row stands for ``_events`` events of one ``_kind``."""
+    earlier = Window.partitionBy(*partition).orderBy("_second").rangeBetween(Window.unboundedPreceding, -1)
+    same_kind = _events_within(span_seconds, *partition, "_kind")
+    return {
+        "n_prior": _events_within(span_seconds, *partition),
+        "n_prior_same_kind": F.when(F.col("_kind.value").isNotNull(), same_kind).otherwise(0),
+        "_previous": F.max("_second").over(earlier),
+    }
 
-    Adds ``n_prior``, those at most ``span_seconds`` earlier; ``n_prior_same_kind``, those among them with
-    the same non-null ``kind``; and ``seconds_since`` the latest one, however long ago. Times count in
-    whole seconds.
-    """
+
+def _with_history_by_slices(events: DataFrame, key: str, span_seconds: int) -> DataFrame:
+    """Add the :func:`_history` of each event's key without ever holding that key in one task."""
     slice_seconds = _SPANS_PER_SLICE * span_seconds
-    second = F.col("_second")
+    second, instant = F.col("_second"), [key, "_second", "_kind"]
     home, reached = F.floor(second / slice_seconds), F.floor((second + span_seconds) / slice_seconds)
-    events = events.withColumns({"_second": clock_seconds(F.col(time)), "_kind": F.struct(kind)})
-    instants = events.groupBy(key, "_second", "_kind").agg(F.count("*").alias("_events"))
+    instants = events.groupBy(*instant).agg(F.count("*").alias("_events"))
 
     # Each slice also gets the last span of the slice before it.
     sliced = instants.withColumn("_slice", F.explode(F.sequence(home, reached)))
-    earlier = Window.partitionBy(key, "_slice").orderBy(second).rangeBetween(Window.unboundedPreceding, -1)
-    same_kind = _events_within(span_seconds, key, "_slice", "_kind")
-    counted = sliced.withColumns(
-        {
-            "n_prior": _events_within(span_seconds, key, "_slice"),
-            "n_prior_same_kind": F.when(F.col("_kind")[kind].isNotNull(), same_kind).otherwise(0),
-            "_previous": F.max(second).over(earlier),
-        }
-    ).where(F.col("_slice") == home)
+    counted = sliced.withColumns(_history(span_seconds, key, "_slice")).where(F.col("_slice") == home)
 
     slice_ends = events.groupBy(key, home.alias("_slice")).agg(F.max(second).alias("_end"))
     carried = slice_ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(key).orderBy("_slice")))
-    seconds_since = (second - F.coalesce("_previous", "_end")).alias("seconds_since")
-    history = counted.join(carried, [key, "_slice"]).select(
-        key, "_second", "_kind", "n_prior", "n_prior_same_kind", seconds_since
-    )
-    return events.join(history, [key, "_second", "_kind"]).drop("_second", "_kind")
+    history = counted.join(carried, [key, "_slice"]).withColumn("_previous", F.coalesce("_previous", "_end"))
+    return events.join(history.drop("_events", "_slice", "_end"), instant)
+
+
+def look_back(
+    events: DataFrame, key: str, time: str, kind: str, span_seconds: int, max_window_events: int = MAX_WINDOW_EVENTS
+) -> DataFrame:
+    """Describe the strictly earlier events of each event's key. Keys and times aren't null.
+
+    Adds ``n_prior``, those at most ``span_seconds`` earlier; ``n_prior_same_kind``, those among them with
+    the same non-null ``kind``; and ``seconds_since`` the latest one, however long ago. Times count in
+    whole seconds. Keys of up to ``max_window_events`` events take one shuffle; only busier ones are sliced.
+    """
+    # Wrapped in a struct, a null kind can be joined on.
+    helpers = {"_second": clock_seconds(F.col(time)), "_kind": F.struct(F.col(kind).alias("value"))}
+    events = staged(events).withColumns(helpers)
+    busy_keys = as_lookup(events.groupBy(key).count().where(F.col("count") > max_window_events).select(key))
+
+    quiet = events.join(busy_keys, key, "left_anti").withColumn("_events", F.lit(1))
+    described = quiet.withColumns(_history(span_seconds, key)).drop("_events")
+    if not busy_keys.isEmpty():
+        busy = events.join(busy_keys, key, "left_semi")
+        described = described.unionByName(_with_history_by_slices(busy, key, span_seconds))
+    return described.withColumn("seconds_since", F.col("_second") - F.col("_previous")).drop(*helpers, "_previous")
 
 
 def look_ahead(events: DataFrame, targets: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:

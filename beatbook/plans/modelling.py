@@ -16,6 +16,8 @@ from beatbook.session import small_frame
 from beatbook.sources.output import OutputFolder
 from beatbook.upkeep.versions import new_reports
 
+_TRAINING_SCHEMA = "model_name string, n_train bigint, train_seconds double"
+
 
 def with_draw(records: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``sample_draw``, the random number that decides a record's part, unless it was stored with one."""
@@ -61,7 +63,7 @@ def train_and_score(incidents: DataFrame, model_name: str, output: OutputFolder)
     holdout = Holdout(incidents)
     model = holdout.training_set.fit(model_name)
     training = [(model_name, holdout.training_set.n_rows, model.train_seconds)]
-    output.write("training", small_frame(output.spark, training, "model_name string, n_train bigint, train_seconds double"))
+    output.write("training", small_frame(output.spark, training, _TRAINING_SCHEMA))
     features = ("primary_type", "hour", F.col("domestic_str").cast("boolean").alias("domestic"), "district")
     return holdout.scored_by(model).select("incident_id", *features, "label", "split_name", "probability", "prediction")
 

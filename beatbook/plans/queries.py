@@ -6,7 +6,8 @@ Each writes below ``output_dir``, or without one into a scratch folder that last
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.plans import ingest, modelling, report, study
-from beatbook.sources.csv_export import read_export, restore_files, unpack_lines
+from beatbook.sources.csv_export import read_export
+from beatbook.sources.line_archive import restore_files, unpack_lines
 from beatbook.sources.output import OutputFolder
 from beatbook.sources.tables import read_table
 from beatbook.upkeep.running_tally import before_and_after, type_year_summary

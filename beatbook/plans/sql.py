@@ -1,6 +1,6 @@
 """What the batch jobs with exact results return, stated in DuckDB's SQL."""
 
-from beatbook.functions.sql import LAST_VERSIONS, RECORD_LINES, RECORDS, flag, wall_clock, whole_number
+from beatbook.sql_fragments import LAST_VERSIONS, RECORD_LINES, RECORDS, flag, wall_clock, whole_number
 
 INGEST_INCIDENT_CSV = f"""
 WITH {RECORDS}

@@ -1,7 +1,7 @@
 """What the data checks return, stated in DuckDB's SQL."""
 
-from beatbook.functions.sql import DATED, LAST_VERSIONS, RECORD_LINES, flag, whole_number
 from beatbook.sources.schemas import EXPORT_HEADER, INCIDENT_TYPES
+from beatbook.sql_fragments import DATED, LAST_VERSIONS, RECORD_LINES, flag, whole_number
 
 COLUMN_PROFILE = "UNION ALL".join(
     f"""

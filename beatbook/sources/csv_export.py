@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_text import cell_as, holds_record, split_cells
-from beatbook.sources import filesystem
 from beatbook.sources.schemas import EXPORT_HEADER, INCIDENT_TYPES, ddl
-from beatbook.sources.tables import MAX_BATCH_BYTES
-from beatbook.workspace import as_lookup
-
-MAX_LINES_PER_FILE = 1_000_000
+from beatbook.sources.tables import MAX_BATCH_BYTES, landing_reader
 
 
 def parse_lines(lines: DataFrame, header: Sequence[str] = EXPORT_HEADER) -> DataFrame:
@@ -51,50 +47,9 @@ def read_export(spark: SparkSession, path: str, header: Sequence[str] = EXPORT_H
     return parse_lines(spark.read.text(path, recursiveFileLookup=True).toDF("line_text"), header)
 
 
-def stream_export(
-    spark: SparkSession, folder: str, restored: bool = False, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The records of the CSV files that land in ``folder``, each with its ``file_name``.
-
-    Set ``restored`` for the layout of :func:`restore_files`, in which a subfolder carries the name.
-    """
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    if restored:
-        reader = reader.schema("value string, file_name string")
-        file_name = F.coalesce("file_name", F.lit(""))
-    else:
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = reader.text(folder).select(file_name.alias("file_name"), F.col("value").alias("line_text"))
-    return parse_lines(lines)
-
-
-def restore_files(lines: DataFrame, work_dir: str, max_lines: int = MAX_LINES_PER_FILE) -> str:
-    """Lay archived lines out as CSV files again, once per ``work_dir``, and return their folder.
-
-    Each ``file_name`` gets a subfolder with one file in ``line_id`` order. Only a file of more than
-    ``max_lines`` lines is cut into consecutive parts, so that no task has to write it alone.
-    """
-    spark, folder = lines.sparkSession, f"{work_dir}/export_files"
-    if filesystem.is_committed(spark, folder):
-        return folder
-    oversized = lines.groupBy("file_name").count().where(F.col("count") > max_lines)
-    if oversized.isEmpty():
-        spread = lines.repartition("file_name")
-    else:
-        cut_point = F.when(F.col("count").isNotNull(), F.col("line_id"))
-        spread = lines.join(as_lookup(oversized), "file_name", "left")
-        spread = spread.repartitionByRange("file_name", cut_point)
-    ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
-    ordered.write.mode("overwrite").partitionBy("file_name").text(folder)
-    filesystem.commit(spark, folder)
-    return folder
-
-
-def unpack_lines(lines: DataFrame, work_dir: str) -> str:
-    """Write archived lines as CSV files just as they lie, without a shuffle, and return their folder.
-
-    Every line is a record of its own, so this serves all jobs that don't ask which file it came from.
-    """
-    folder = f"{work_dir}/export_lines"
-    lines.select("line_text").write.text(folder)
-    return folder
+def stream_export(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The records of the CSV files that land in ``folder``, each with its ``file_name``."""
+    lines = landing_reader(spark, max_batch_bytes).text(folder)
+    # Spark gives the name as in a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return parse_lines(lines.select(file_name, "value").toDF("file_name", "line_text"))

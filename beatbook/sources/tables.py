@@ -1,6 +1,7 @@
 """The stored tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from beatbook.sources import filesystem
 from beatbook.sources.schemas import TABLE_TYPES, ddl
@@ -13,15 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_folder(
-    spark: SparkSession, folder: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the columns of table ``name``.
+def landing_reader(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that works off a backlog in micro-batches of about ``max_batch_bytes``, and at least one file.
 
-    A backlog is worked off in micro-batches of about ``max_batch_bytes``, and at least one file, each.
+    It takes files of any age. By default Spark ignores a file that lands with a time stamp over a week old.
     """
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[name]))
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream with the columns of table ``name``."""
+    return landing_reader(spark, max_batch_bytes).schema(ddl(TABLE_TYPES[name])).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

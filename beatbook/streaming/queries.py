@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.learning.model import ArrestModel
 from beatbook.plans.modelling import train_and_save
-from beatbook.sources.csv_export import restore_files, stream_export
+from beatbook.sources.line_archive import restore_files, stream_restored
 from beatbook.sources.tables import read_table, stream_table
 from beatbook.streaming import bursts, changes, counts, ingest, retraining, scoring
 from beatbook.workspace import scratch_dir
@@ -22,7 +22,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     """Stream the archived export's files into a typed table, and sum up what each file brought."""
     folder = _folder(spark, output_dir)
     landing = restore_files(read_table(spark, data_dir, "incident_csv"), folder)
-    return ingest.load_files(stream_export(spark, landing, restored=True), folder)
+    return ingest.load_files(stream_restored(spark, landing), folder)
 
 
 def stream_arrest_rate_by_type(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

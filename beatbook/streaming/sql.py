@@ -1,6 +1,6 @@
 """What the streams with exact results arrive at, stated in DuckDB's SQL over the whole input."""
 
-from beatbook.functions.sql import CONFUSION_COUNTS, NEW_REPORTS, RECORDS
+from beatbook.sql_fragments import CONFUSION_COUNTS, NEW_REPORTS, RECORDS
 
 STREAM_CSV_INGEST = f"""
 WITH {RECORDS}

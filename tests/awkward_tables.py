@@ -28,7 +28,7 @@ BAD_DATES = [
     "03/01/202٤ 01:00:00 AM",
 ]
 RARE_DATES = ["02/29/2000 12:00:00 pm", "12/31/1969 11:59:59 Pm", "10/10/1582 12:00:00 AM", "12/01/9999 11:00:00 PM"]
-ODD_CELLS = ["TRUE", "Y", "1", " 7", "+007", "-0", "1.5", ".5e-3", "1e", "2147483648", "9223372036854775808", '""', "n/a"]
+ODD_CELLS = ["TRUE", "Y", "1", " 7", "+007", "-0", "1.5", ".5e-3", "1e", str(2**31), str(2**63), '""', "n/a"]
 JUNK_LINES = ["", "   ", "\t", ",", "ID", '"ID",x', "id,x", "IDx", "-- resumed --", "#note", '"', '1,"', '1,"a""']
 # Half past two on this day doesn't exist in the tests' session zone.
 DAYLIGHT_GAP = datetime(2024, 3, 10, 2, 30)
@@ -82,11 +82,15 @@ def _feed(rng, incidents):
     return _with_copies(rng, messages)
 
 
+def _quoted(cell):
+    return '"' + cell.replace('"', '""') + '"'
+
+
 def _csv_line(rng):
     record = _record(rng, rng.randrange(10**10))
     record["updated_at"] = rng.choice([date_text(record["updated_at"])] * 30 + BAD_DATES)
     cells = ["" if record[name] is None else str(record[name]) for name in INCIDENT_COLUMNS]
-    cells = ['"' + cell.replace('"', '""') + '"' if set(cell) & set(',"') or rng.random() < 0.1 else cell for cell in cells]
+    cells = [_quoted(cell) if set(cell) & set(',"') or rng.random() < 0.1 else cell for cell in cells]
     if rng.random() < 0.3:
         cells[rng.randrange(len(cells))] = rng.choice(ODD_CELLS)
     line = ",".join(cells)

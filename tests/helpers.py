@@ -56,7 +56,8 @@ def arrow_table(name, rows):
 
 
 def table_frame(spark, name, rows):
-    return small_frame(spark, [[row.get(column) for column in TABLE_TYPES[name]] for row in rows], ddl(TABLE_TYPES[name]))
+    types = TABLE_TYPES[name]
+    return small_frame(spark, [[row.get(column) for column in types] for row in rows], ddl(types))
 
 
 def write_tables(folder, **tables):

@@ -108,7 +108,8 @@ def test_quick_auc_is_within_its_tolerance(spark, data_dir):
 def test_score_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
     scores = duck(data_dir, RANKABLE).to_pandas().groupby(["run_id", "label"])["score"]
     rows = QUERIES["approx_score_quantiles"](spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == [(*key, pct) for key in sorted(scores.groups) for pct in (5, 25, 50, 75, 95)]
+    expected_keys = [(*key, pct) for key in sorted(scores.groups) for pct in (5, 25, 50, 75, 95)]
+    assert sorted(row[:3] for row in rows) == expected_keys
     for row in rows:
         group = scores.get_group((row.run_id, row.label)).to_numpy()
         assert row.n_rows == len(group) and row.score in group

@@ -82,7 +82,8 @@ def test_the_study_delivers_what_the_two_jobs_do(spark, large_dir, tmp_path):
         champion.auc,
         "crime_code",
     )
-    sizes = {"schema": 17, "record_preview": 3, "feature_preview": 5, "yearly_chart": records["incident_year"].nunique()}
+    n_years = records["incident_year"].nunique()
+    sizes = {"schema": 17, "record_preview": 3, "feature_preview": 5, "yearly_chart": n_years}
     sizes |= {f"{section}_report": count for section, count in report["section"].value_counts().items()}
     assert {name: written(name).count() for name in sizes} == sizes
     assert written("record_count").first().records == len(records)
@@ -103,7 +104,8 @@ def test_new_reports_are_scored_by_the_saved_forest(spark, medium_dir, tmp_path)
 
 def test_a_study_of_nothing_finds_nothing(spark, empty_dir):
     assert as_tuples(QUERIES["full_analysis_run"](spark, empty_dir)) == [(0, 0, *[None] * 8)]
-    assert {row[1:] for row in QUERIES["arrest_model_job"](spark, empty_dir).collect()} == {(*[0] * 8, *[None] * 5, False)}
+    models = QUERIES["arrest_model_job"](spark, empty_dir).collect()
+    assert {row[1:] for row in models} == {(*[0] * 8, *[None] * 5, False)}
 
 
 @pytest.mark.parametrize("name", ["ingest_incident_csv", "validate_csv_lines", "export_incident_files"])

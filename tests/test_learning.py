@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,8 @@ def _slots(rows, training_rows):
         ranked = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))
         return rows[name].map({value: code for code, (value, _) in enumerate(ranked)})
 
-    return np.column_stack([np.ones(len(rows)), codes("primary_type"), rows["hour"], codes("domestic"), rows["district"]])
+    slots = [codes("primary_type"), rows["hour"], codes("domestic"), rows["district"]]
+    return np.column_stack([np.ones(len(rows)), *slots])
 
 
 def _objective(x, y, penalties, beta):
@@ -205,7 +207,7 @@ def test_shuffling_costs_only_the_informative_feature(spark, tmp_path):
 
 def test_cross_validation_uses_each_row_once_and_chooses_the_best_mean(spark, medium_dir):
     trials, rows = QUERIES["cross_validated_forest"](spark, medium_dir).toPandas(), _complete(medium_dir)
-    assert sorted(zip(trials["max_depth"], trials["fold"])) == [(depth, fold) for depth in (3, 5, 8) for fold in (1, 2, 3)]
+    assert sorted(zip(trials["max_depth"], trials["fold"])) == list(product((3, 5, 8), (1, 2, 3)))
     assert set(trials["n_complete"]) == set(trials.groupby("max_depth")["n_test"].sum()) == {len(rows)}
     assert (abs(trials["n_test"] - len(rows) / 3) <= 5 * math.sqrt(len(rows) * 2 / 9)).all()
     means = trials.groupby("max_depth")["auc"].mean()
@@ -268,7 +270,8 @@ def test_a_saved_model_scores_like_the_original_and_accounts_for_every_row(spark
         "incomplete"
     ] * 2
 
-    model = TrainingSet.of_incidents(table_frame(spark, "incidents", _planted(domestic=False))).fit("forest", numTrees=5)
+    incidents = table_frame(spark, "incidents", _planted(domestic=False))
+    model = TrainingSet.of_incidents(incidents).fit("forest", numTrees=5)
     model.save(spark, folder)
     scored = ArrestModel.load(spark, folder).score(rows).collect()
     assert scored == model.score(rows).collect()
@@ -284,8 +287,11 @@ def test_nothing_to_learn_from_gives_nulls_not_errors(spark, empty_dir):
     assert QUERIES["logistic_category_effects"](spark, empty_dir).count() == 0
     assert QUERIES["forest_arrest_model"](spark, empty_dir).count() == 0
     assert QUERIES["score_new_incidents"](spark, empty_dir).count() == 0
-    assert {row[2:] for row in QUERIES["cross_validated_forest"](spark, empty_dir).collect()} == {(0, 0, None, None, False)}
-    assert {row[1:] for row in QUERIES["latest_year_backtest"](spark, empty_dir).collect()} == {(0, 0, 0, 0, None, None)}
+    trials = QUERIES["cross_validated_forest"](spark, empty_dir).collect()
+    assert {row[2:] for row in trials} == {(0, 0, None, None, False)}
+    backtests = QUERIES["latest_year_backtest"](spark, empty_dir).collect()
+    assert {row[1:] for row in backtests} == {(0, 0, 0, 0, None, None)}
+    assert {row[1:] for row in QUERIES["sample_size_curve"](spark, empty_dir).collect()} == {(0, 0, 0, None, None)}
     assert {row.importance for row in impurity_importances(spark, ArrestModel(None)).collect()} == {0}
     holdout = Holdout(read_table(spark, empty_dir, "incidents"))
     assert as_tuples(permutation_importances(ArrestModel(None), holdout.test_rows)) == [

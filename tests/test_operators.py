@@ -24,7 +24,8 @@ SCORES = "run int, label int, score double"
 
 
 def test_top_k_breaks_ties_at_the_cut_by_key(spark):
-    rows = small_frame(spark, [(group, key, 5) for group in (1, 2) for key in ("c", None, "a")], "g int, k string, n int")
+    tied = [(group, key, 5) for group in (1, 2) for key in ("c", None, "a")]
+    rows = small_frame(spark, tied, "g int, k string, n int")
     order = [F.desc("n"), "k"]
     assert as_tuples(top_k(rows, order, 2, by=["g"]).select("g", "rank_no", "k")) == [
         (1, 1, None),
@@ -106,7 +107,8 @@ def _events(seed, count, unit):
     ]
 
 
-def test_look_back_across_slices_gaps_and_a_hot_instant(spark):
+@pytest.mark.parametrize("max_window_events", [0, 250, 500], ids=["all keys busy", "one key busy", "no key busy"])
+def test_look_back_across_slices_gaps_and_a_hot_instant(spark, max_window_events):
     events, span = _events(1, 500, timedelta(seconds=1)), 10
     expected = []
     for number, key, time, kind in events:
@@ -115,7 +117,7 @@ def test_look_back_across_slices_gaps_and_a_hot_instant(spark):
         since = min((age for age, _ in earlier), default=None)
         expected.append((number, len(recent), recent.count(kind) if kind else 0, since))
     frame = small_frame(spark, events, "number int, key string, time timestamp_ntz, kind string")
-    history = look_back(frame, "key", "time", "kind", span)
+    history = look_back(frame, "key", "time", "kind", span, max_window_events)
     assert as_tuples(history.select("number", "n_prior", "n_prior_same_kind", "seconds_since")) == expected
 
 

@@ -14,8 +14,9 @@ from beatbook import workspace
 from beatbook.learning.prepare import complete_rows
 from beatbook.session import small_frame
 from beatbook.sources import synthetic
-from beatbook.sources.csv_export import read_export, read_header, restore_files
+from beatbook.sources.csv_export import read_export, read_header
 from beatbook.sources.keyed_table import KeyedTable
+from beatbook.sources.line_archive import restore_files
 from beatbook.sources.output import FORMATS, OutputFolder
 from beatbook.sources.schemas import INCIDENT_TYPES, TABLE_TYPES, ddl
 from tests.helpers import as_tuples, plan_of
@@ -48,7 +49,7 @@ def test_writing_again_replaces_that_table_and_nothing_else(spark, tmp_path):
 def _restored(spark, tmp_path, **options):
     lines = [(3 * number, "big.csv" if number % 5 else "small.csv", f"line {number}") for number in range(500)]
     frame = small_frame(spark, random.Random(1).sample(lines, len(lines)), ddl(TABLE_TYPES["incident_csv"]))
-    folder = Path(restore_files(frame, str(tmp_path), **options))
+    folder = Path(restore_files(frame, str(tmp_path), **options)) / "delivery=0"
     parts = {name: sorted((folder / f"file_name={name}").glob("part-*")) for name in ("big.csv", "small.csv")}
     for name, files in parts.items():
         restored = [line for file in files for line in file.read_text().splitlines()]

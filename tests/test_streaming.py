@@ -1,5 +1,6 @@
 """Streams reach the same result over many micro-batches, restarts and stops in the middle of a batch."""
 
+import os
 import threading
 import time
 from datetime import datetime, timedelta
@@ -26,6 +27,7 @@ from tests.helpers import (
     pairwise_auc,
     table_frame,
     type_rate_auc,
+    write_tables,
 )
 
 # Each job, the table at whose commit it is stopped once, and what it must arrive at.
@@ -91,6 +93,15 @@ def test_a_late_report_joins_two_bursts(spark, tmp_path):
     assert after(3) == [(start, 7)]
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_ignored(spark, tmp_path):
+    landing, output = Landing(spark, tmp_path / "feed"), str(tmp_path / "out")
+    counts.track_type_rates(landing.add(arrow_table("incident_feed", [message(1)])), output)
+    feed = landing.add(arrow_table("incident_feed", [message(2)]))
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(landing.folder / "part-1.parquet", (long_ago, long_ago))
+    assert as_tuples(counts.track_type_rates(feed, output)) == [("THEFT", 2, 0, None)]
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     landing, output = Landing(spark, tmp_path / "feed"), str(tmp_path / "out")
     job = threading.Thread(target=counts.track_type_rates, args=(landing.add(), output, "1 second"))
@@ -126,6 +137,19 @@ def test_csv_files_are_loaded_once_each(spark, tmp_path):
     assert load(**{"c.csv": 0}) == [*first, ("c.csv", 1, 0)]
 
 
+def test_a_growing_archive_is_loaded_once_even_if_restoring_it_stops_midway(
+    spark, awkward_dir, tmp_path, stop_before_commit
+):
+    lines = pq.read_table(f"{awkward_dir}/incident_csv.parquet").to_pylist()
+    early_dir = write_tables(tmp_path / "early", incident_csv=[line for line in lines if line["file_name"] < "a"])
+    load, output = QUERIES["stream_csv_ingest"], str(tmp_path / "out")
+    assert_same_rows(load(spark, early_dir, output), duck(early_dir, sql.STREAM_CSV_INGEST))
+    stop_before_commit("delivery=1")
+    with pytest.raises(InterruptedError):
+        load(spark, awkward_dir, output)
+    assert_same_rows(load(spark, awkward_dir, output), duck(awkward_dir, sql.STREAM_CSV_INGEST))
+
+
 def test_scoring_keeps_its_model_across_a_restart(spark, medium_dir, tmp_path):
     data, output = tmp_path / "data", str(tmp_path / "out")
     data.mkdir()
