@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.learning.features import encoding_status
@@ -33,7 +33,7 @@ class ArrestModel:
                 scored = indexer.transform(scored, {indexer.handleInvalid: "keep"})
             scored = classifier.transform(assembler.transform(scored))
             has_code = [F.col(indexer.getOutputCol()) < len(indexer.labels) for indexer in indexers]
-            chance = vector_to_array("probability")[1]
+            chance = _chance(classifier)
         status = encoding_status(has_code).alias("status")
         scored = scored.select(*rows.columns, status, F.when(status == "ok", chance).alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
@@ -64,6 +64,14 @@ class ArrestModel:
         return ArrestModel(PipelineModel.load(f"{version}/pipeline") if has_pipeline else None)
 
 
+def _chance(classifier: Model) -> Column:
+    """Where a fitted model puts the chance of an arrest."""
+    if classifier.hasParam("probabilityCol"):
+        return vector_to_array("probability")[1]
+    # The forest predicts a mean of labels, which rounding can push just out of range.
+    return F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+
+
 def _saved_versions(spark: SparkSession, folder: str) -> list[int]:
     names = [name for name in filesystem.child_names(spark, folder) if name.startswith("version-")]
     return [int(name.split("-")[1]) for name in names if filesystem.is_committed(spark, f"{folder}/{name}")]

@@ -6,7 +6,8 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +25,14 @@ log = logging.getLogger(__name__)
 # The standard settings of the three classifiers, in Spark ML's terms.
 SETTINGS = {
     "logistic": {"maxIter": 100, "regParam": 0.01},
-    "forest": {"numTrees": 100, "maxDepth": 5, "maxBins": 64, "seed": SEED},
+    "forest": {"numTrees": 100, "maxDepth": 5, "maxBins": 64, "featureSubsetStrategy": "sqrt", "seed": SEED},
     "boosted": {"maxIter": 50, "maxDepth": 5, "maxBins": 64, "seed": SEED},
 }
 
-_LEARNERS = {"logistic": LogisticRegression, "forest": RandomForestClassifier, "boosted": GBTClassifier}
+# The variance of a 0/1 label is half its Gini impurity, so regression trees grow a Gini forest that predicts
+# the chance of an arrest. They also find the best split of the types, by ordering them by arrest rate.
+# Spark's classification trees order them by number of arrests, which misses small types with high rates.
+_LEARNERS = {"logistic": LogisticRegression, "forest": RandomForestRegressor, "boosted": GBTClassifier}
 _CELLS_PER_TASK = 6_000
 _BOOTSTRAP_UNITS = 20_000
 
@@ -93,6 +97,4 @@ class TrainingSet:
         A small table is thereby drawn row by row, and no piece of a large one is big enough to sway a tree.
         """
         pieces = F.ceil(F.col("weight") / math.ceil(self.n_rows / _BOOTSTRAP_UNITS)).cast("int")
-        units = self.points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
-        # Told of both classes, the forest gives a chance of arrest even if it sees none.
-        return units.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+        return self.points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))

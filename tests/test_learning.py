@@ -118,6 +118,20 @@ def test_boosting_on_cells_equals_boosting_on_rows(spark, medium_dir):
     assert [row[2] for row in actual] == pytest.approx([row[2] for row in expected], abs=1e-9)
 
 
+def test_one_split_of_the_forest_separates_types_by_rate_not_by_number_of_arrests(spark):
+    sizes_and_arrests = {"A": (20, 18), "B": (300, 30), "C": (50, 45), "D": (900, 90)}
+    rows = [
+        incident(primary_type=name, arrest=number < n_arrests)
+        for name, (size, n_arrests) in sizes_and_arrests.items()
+        for number in range(size)
+    ]
+    incidents = table_frame(spark, "incidents", rows)
+    stump = {"numTrees": 1, "maxDepth": 1, "bootstrap": False, "featureSubsetStrategy": "all"}
+    scored = TrainingSet.of_incidents(incidents).fit("forest", **stump).score(incidents)
+    chances = dict(scored.select("primary_type", "probability").collect())
+    assert chances == pytest.approx({"A": 0.9, "B": 0.1, "C": 0.9, "D": 0.1})
+
+
 @pytest.mark.parametrize("name", ["logistic", "forest", "boosted"])
 def test_whole_table_models(spark, medium_dir, tmp_path, name):
     scored = QUERIES[f"{name}_arrest_model"](spark, medium_dir, str(tmp_path)).toPandas()
