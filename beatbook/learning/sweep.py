@@ -47,7 +47,8 @@ class Sweep:
 
     def comparison(self) -> DataFrame:
         """A row per metric, training time included, and a column per model."""
-        return leaderboard.comparison(self.runs, list(self.models)).drop("sweep_id")
+        usual_order = F.array_position(F.lit(list(leaderboard.COMPARED_METRICS)), F.col("metric"))
+        return leaderboard.comparison(self.runs, list(self.models)).drop("sweep_id").orderBy(usual_order)
 
     def champion(self) -> DataFrame:
         """One row with the best and second-best model by ROC area; null where there is none."""

@@ -77,12 +77,14 @@ class TrainingSet:
         settings = {**SETTINGS[name], **overrides, "weightCol": "weight"}
         if not self.n_rows:
             return ArrestModel(None)
-        started = time.perf_counter()
+        started, points = time.perf_counter(), self.points
         if name == "logistic":
             settings["regParam"] = self.penalty(settings["regParam"])
         else:
             settings["maxBins"] = max(settings["maxBins"], *[len(indexer.labels) for indexer in self._indexers])
-        classifier = _LEARNERS[name](**settings).fit(self._bootstrap_units() if name == "forest" else self.points)
+        if name == "forest":
+            points, settings["cacheNodeIds"] = self._bootstrap_units(), True
+        classifier = _LEARNERS[name](**settings).fit(points)
         seconds = time.perf_counter() - started
         log.info("Trained the %s model on %d rows in %.1f s", name, self.n_rows, seconds)
         return ArrestModel(PipelineModel([*self.encoder.stages, classifier]), seconds)

@@ -11,7 +11,7 @@ from beatbook.operators.sampling import SAMPLE_FRACTION
 from beatbook.plans.ingest import ingest
 from beatbook.plans.modelling import sample_and_split, with_draw, write_sweep
 from beatbook.plans.report import write_reports
-from beatbook.quality.profile import describe_schema
+from beatbook.quality.profile import describe_schema, preview
 from beatbook.sources.output import OutputFolder
 
 RECORD_PREVIEW_ROWS = 3
@@ -62,8 +62,8 @@ def run_study(
         {
             "schema": describe_schema(incidents).coalesce(1),
             "record_count": incidents.agg(F.count("*").alias("records")),
-            "record_preview": incidents.limit(RECORD_PREVIEW_ROWS),
-            "feature_preview": beside_raw_values(encoded).limit(FEATURE_PREVIEW_ROWS),
+            "record_preview": preview(incidents, RECORD_PREVIEW_ROWS),
+            "feature_preview": preview(beside_raw_values(encoded), FEATURE_PREVIEW_ROWS),
         }
     )
     return output.write("findings", _findings(reports, write_sweep(sweep, output)))

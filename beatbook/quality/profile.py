@@ -19,6 +19,11 @@ def describe_schema(rows: DataFrame) -> DataFrame:
     return small_frame(rows.sparkSession, columns, "column_no int, column_name string, data_type string")
 
 
+def preview(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The first few rows as a table of their own. Writing a ``limit`` would start a task for every partition."""
+    return small_frame(rows.sparkSession, rows.take(n_rows), rows.schema.toNullable().toDDL()).coalesce(1)
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """For each column of any flat table: nulls, exact distinct values, and for text empties and length.
 
