@@ -1,8 +1,8 @@
 """What the exact evaluation queries return, stated in DuckDB's SQL."""
 
-from beatbook.sql_fragments import CONFUSION_COUNTS, LAST_VERSIONS
+from beatbook.sql_fragments import CONFUSION_COUNTS, IS_CHANCE, LAST_VERSIONS
 
-_RANKABLE = "rankable AS (SELECT * FROM model_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1)"
+_RANKABLE = f"rankable AS (SELECT * FROM model_scores WHERE label IN (0, 1) AND {IS_CHANCE})"
 _JUDGED = "judged AS (SELECT * FROM model_scores WHERE label IN (0, 1) AND prediction IN (0, 1))"
 
 # The ROC area as the Mann-Whitney statistic, from the mean ranks of the positives.

@@ -45,6 +45,9 @@ NEW_REPORTS = f"""new_reports AS (
     SELECT DISTINCT *, {wall_clock()} AS occurred_at FROM incident_feed WHERE change_kind = 'new'
 )"""
 
+# Parquet statistics leave NaN out, so DuckDB may skip a range check that NaN would have failed.
+IS_CHANCE = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
+
 CONFUSION_COUNTS = """
     count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
     count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp"""

@@ -1,6 +1,6 @@
 """What the streams with exact results arrive at, stated in DuckDB's SQL over the whole input."""
 
-from beatbook.sql_fragments import CONFUSION_COUNTS, NEW_REPORTS, RECORDS
+from beatbook.sql_fragments import CONFUSION_COUNTS, IS_CHANCE, NEW_REPORTS, RECORDS
 
 STREAM_CSV_INGEST = f"""
 WITH {RECORDS}
@@ -70,6 +70,6 @@ QUALIFY row_number() OVER (PARTITION BY report.message_id ORDER BY amendment.upd
 
 STREAM_MODEL_MONITOR = f"""
 SELECT run_id, scored_at::DATE AS score_day, model_name, {CONFUSION_COUNTS}, count(*) - tn - fp - fn - tp AS n_skipped,
-       (tn + tp) / nullif(tn + fp + fn + tp, 0) AS accuracy, avg(score) FILTER (score BETWEEN 0 AND 1) AS mean_score
+       (tn + tp) / nullif(tn + fp + fn + tp, 0) AS accuracy, avg(score) FILTER ({IS_CHANCE}) AS mean_score
 FROM model_scores LEFT JOIN model_runs USING (run_id) GROUP BY 1, 2, 3
 """

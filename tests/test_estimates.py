@@ -12,9 +12,10 @@ from beatbook.analytics.estimates import heavy_blocks
 from beatbook.catalog import QUERIES
 from beatbook.session import small_frame
 from beatbook.sources.tables import read_table
+from beatbook.sql_fragments import IS_CHANCE
 from tests.helpers import duck, pairwise_auc
 
-RANKABLE = "SELECT * FROM model_scores WHERE label IN (0, 1) AND score BETWEEN 0 AND 1"
+RANKABLE = f"SELECT * FROM model_scores WHERE label IN (0, 1) AND {IS_CHANCE}"
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
