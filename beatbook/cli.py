@@ -1,18 +1,19 @@
 """The command line: run a job on CSV files, a named query, a stream or your own SQL."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.catalog import QUERIES
+from beatbook.evaluation.leaderboard import MODEL_NAMES
 from beatbook.functions.draws import SEED
 from beatbook.learning.model import ArrestModel
 from beatbook.operators.sampling import SAMPLE_FRACTION
 from beatbook.plans.ingest import ingest
-from beatbook.plans.modelling import compare_models
+from beatbook.plans.modelling import compare_models, score_records, train_and_save
 from beatbook.plans.report import write_reports
 from beatbook.plans.study import run_study
 from beatbook.session import build_session
@@ -25,12 +26,7 @@ from beatbook.streaming import bursts, changes, counts, scoring
 from beatbook.streaming.ingest import load_files
 from beatbook.streaming.retraining import Retrainer
 
-RECORD_JOBS = {
-    "ingest": (ingest, "load records into a typed table"),
-    "report": (write_reports, "write the reports on types, locations, years and arrest rates"),
-    "train": (compare_models, "train three arrest classifiers, compare them and name the champion"),
-    "study": (run_study, "do all of the above in one run and sum up the findings"),
-}
+# The streams that need nothing but the feed.
 FEED_STREAMS = {
     "type-rates": counts.track_type_rates,
     "daily-counts": counts.track_daily_counts,
@@ -40,27 +36,51 @@ FEED_STREAMS = {
     "followups": changes.track_followups,
 }
 # The other streams, and the further option that each needs.
-OTHER_STREAMS = {"csv": None, "score": "model", "monitor": "data", "retrain": "data"}
+OTHER_STREAMS = {"csv": None, "merge": "data", "score": "model", "monitor": "data", "retrain": "data"}
 
 
-def _run_record_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.input:
-        records = read_export(spark, args.input, read_header(spark, args.input) if args.own_header else EXPORT_HEADER)
-    else:
-        records = synthetic_incidents(spark, args.synthetic)
-    job, _ = RECORD_JOBS[args.command]
-    sampling = {"fraction": args.fraction, "seed": args.seed} if "fraction" in args else {}
-    return job(records, OutputFolder(spark, args.output, args.format), **sampling)
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.input is None:
+        return synthetic_incidents(spark, args.synthetic)
+    return read_export(spark, args.input, read_header(spark, args.input) if args.own_header else EXPORT_HEADER)
+
+
+def _output(spark: SparkSession, args: Namespace) -> OutputFolder:
+    return OutputFolder(spark, args.output, args.format)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    return ingest(_records(spark, args), _output(spark, args))
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    return write_reports(_records(spark, args), _output(spark, args))
+
+
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    return compare_models(_records(spark, args), _output(spark, args), args.fraction, args.seed)
+
+
+def _study(spark: SparkSession, args: Namespace) -> DataFrame:
+    return run_study(_records(spark, args), _output(spark, args), args.fraction, args.seed)
 
 
-def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
+    return train_and_save(_records(spark, args), args.model, args.kind)
+
+
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    return score_records(_records(spark, args), args.model, _output(spark, args))
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     query = QUERIES[args.name]
     writes_tables = "output_dir" in inspect.signature(query).parameters
     result = query(spark, args.data, args.output) if writes_tables else query(spark, args.data)
-    return OutputFolder(spark, args.output, args.format).write(args.name, result) if args.output else result
+    return _output(spark, args).write(args.name, result) if args.output else result
 
 
-def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.data:
         register_views(spark, args.data)
     if args.input:
@@ -68,13 +88,15 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.text)
 
 
-def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.name == "csv":
         return load_files(stream_export(spark, args.input), args.output, args.every)
     if args.name == "monitor":
         scores, runs = stream_folder(spark, args.input, "model_scores"), read_table(spark, args.data, "model_runs")
         return scoring.monitor_runs(scores, runs, args.output, args.every)
     feed = stream_folder(spark, args.input, "incident_feed")
+    if args.name == "merge":
+        return changes.merge_into_store(read_table(spark, args.data, "incidents"), feed, args.output, args.every)
     if args.name == "score":
         return scoring.score_messages(feed, ArrestModel.load(spark, args.model), args.output, args.every)
     if args.name == "retrain":
@@ -82,55 +104,86 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return FEED_STREAMS[args.name](feed, args.output, args.every)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """The parsed command line. Its ``run`` takes a session and the arguments, and returns the result."""
-    parser = argparse.ArgumentParser(prog="beatbook", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the named queries")
+def _record_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="CSV file or folder")
+    source.add_argument("--synthetic", type=int, metavar="N", help="use N made-up incidents instead")
+    command.add_argument("--own-header", action="store_true", help="find the columns by the input's header")
 
-    def add_command(name: str, summary: str, run) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-        command.add_argument("--rows", type=int, default=60, help="result rows to print (default: 60)")
-        command.set_defaults(run=run)
-        return command
-
-    for name, (job, summary) in RECORD_JOBS.items():
-        command = add_command(name, summary, _run_record_job)
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--input", help="CSV file or folder")
-        source.add_argument("--synthetic", type=int, metavar="N", help="use N made-up incidents instead")
-        command.add_argument("--own-header", action="store_true", help="find the columns by the input's header")
-        command.add_argument("--output", required=True, help="folder for the result tables")
-        command.add_argument("--format", choices=FORMATS, default="parquet")
-        if "fraction" in inspect.signature(job).parameters:
-            command.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="share of rows to model")
-            command.add_argument("--seed", type=int, default=SEED, help="seed of the sample and the split")
-
-    command = add_command("query", "run a named query over a data folder", _run_query)
+
+def _output_options(command: ArgumentParser) -> None:
+    command.add_argument("--output", required=True, help="folder for the result tables")
+    command.add_argument("--format", choices=FORMATS, default="parquet", help="their format (default: parquet)")
+
+
+def _sampling_options(command: ArgumentParser) -> None:
+    command.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="share of the rows to model")
+    command.add_argument("--seed", type=int, default=SEED, help="seed of the sample and the split")
+
+
+def _fit_options(command: ArgumentParser) -> None:
+    command.add_argument("--kind", choices=MODEL_NAMES, default="forest", help="the classifier (default: forest)")
+    command.add_argument("--model", required=True, help="folder in which to save it as the next version")
+
+
+def _score_options(command: ArgumentParser) -> None:
+    command.add_argument("--model", required=True, help="folder of a saved model")
+
+
+def _query_options(command: ArgumentParser) -> None:
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     command.add_argument("--data", required=True, help="folder with the stored tables")
     command.add_argument("--output", help="folder for the result and any tables that the query writes")
     command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the result")
 
-    command = add_command("sql", "run SQL text over stored tables or a CSV export", _run_sql)
+
+def _sql_options(command: ArgumentParser) -> None:
     command.add_argument("text")
     command.add_argument("--data", help="folder with the stored tables, which become views of the same names")
     command.add_argument("--input", help="CSV file or folder, read with its own column names and inferred types")
     command.add_argument("--view", default="export", help="name of the view of --input (default: export)")
 
-    command = add_command("stream", "follow the files that land in a folder", _run_stream)
+
+def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("name", choices=[*FEED_STREAMS, *OTHER_STREAMS])
     command.add_argument("--input", required=True, help="folder in which the files land")
     command.add_argument("--output", required=True, help="folder for results and progress; reuse it to resume")
     command.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '1 minute'")
     command.add_argument("--model", help="folder of a saved model (for score)")
-    command.add_argument("--data", help="folder with the stored tables (for monitor and retrain)")
+    command.add_argument("--data", help="folder with the stored tables (for merge, monitor and retrain)")
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
+    """The parsed command line. Its ``run`` takes a session and the arguments, and returns the result."""
+    parser = ArgumentParser(prog="beatbook", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="list the named queries")
+
+    def add(name: str, summary: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> None:
+        command = commands.add_parser(name, help=summary, description=summary)
+        for add_options in option_groups:
+            add_options(command)
+        command.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+        command.add_argument("--rows", type=int, default=60, help="result rows to print (default: 60)")
+        command.set_defaults(run=run)
+
+    job = (_record_options, _output_options)
+    add("ingest", "load records into a typed table", _ingest, *job)
+    add("report", "write the reports on types, locations, years and arrest rates", _report, *job)
+    add("train", "train three arrest classifiers, compare them and name the champion", _train, *job, _sampling_options)
+    add("study", "do all of the above in one run and sum up the findings", _study, *job, _sampling_options)
+    add("fit", "train one classifier on all complete records and save it", _fit, _record_options, _fit_options)
+    add("score", "score records with a saved classifier", _score, *job, _score_options)
+    add("query", "run a named query over a data folder", _query, _query_options)
+    add("sql", "run SQL text over stored tables or a CSV export", _sql, _sql_options)
+    add("stream", "follow the files that land in a folder", _stream, _stream_options)
 
     args = parser.parse_args(argv)
     needed = OTHER_STREAMS.get(args.name) if args.command == "stream" else None
     if needed and not getattr(args, needed):
         parser.error(f"stream {args.name} needs --{needed}")
+    if "fraction" in args and not 0 < args.fraction <= 1:
+        parser.error("--fraction must be above 0 and at most 1")
     return args
 
 

@@ -6,17 +6,21 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.draws import SEED
 from beatbook.learning.features import SLOTS, fit_indexers, index_categories
-from beatbook.learning.prepare import FEATURES
+from beatbook.learning.prepare import FEATURES, complete_rows, feature_cells, in_split
 from beatbook.learning.training import SETTINGS, TrainingSet
+from beatbook.operators.roc import exact_auc
+from beatbook.operators.sampling import random_split
 from beatbook.session import small_frame
+from beatbook.workspace import as_lookup, checkpointed
 
 _TO_CONVERGENCE = {"maxIter": 1000, "tol": 1e-10}
 
 
 def slot_coefficients(training_set: TrainingSet) -> DataFrame:
     """The intercept, and each slot's standard deviation and coefficient on its own scale."""
-    spark, schema = training_set.cells.sparkSession, "term string, std_dev double, coefficient double"
+    spark, schema = training_set.spark, "term string, std_dev double, coefficient double"
     if not training_set.has_both_labels:
         return small_frame(spark, [], schema)
     fitted = training_set.fit("logistic", **_TO_CONVERGENCE).pipeline.stages[-1]
@@ -36,7 +40,7 @@ def category_effects(training_set: TrainingSet) -> DataFrame:
     No value serves as a baseline; the penalty, which weighs an effect by its indicator's variance, makes
     the effects unique.
     """
-    spark, schema = training_set.cells.sparkSession, "feature string, category string, n_rows bigint, effect double"
+    spark, schema = training_set.spark, "feature string, category string, n_rows bigint, effect double"
     if not training_set.has_both_labels:
         return small_frame(spark, [], schema)
     texts = [F.col(column).cast("string").alias(name) for name, column in FEATURES.items()]
@@ -60,3 +64,27 @@ def category_effects(training_set: TrainingSet) -> DataFrame:
     )
     intercept = small_frame(spark, [("intercept", None, training_set.n_rows, fitted.intercept)], schema)
     return intercept.unionByName(by_category.drop("code"))
+
+
+def compare_encodings(incidents: DataFrame, seed: int = SEED) -> DataFrame:
+    """The ROC areas of the two logistic models, trained on the same 80% and tested on the same other rows.
+
+    ``codes`` reads a type's code as a quantity, although the order of the codes means nothing. The gap to
+    ``categories`` is the part of the trees' lead that comes from that alone.
+    """
+    cells = checkpointed(feature_cells(random_split(complete_rows(incidents), seed=seed), "split_name"))
+    training_set = TrainingSet(cells.where(in_split("train")))
+    effects = as_lookup(category_effects(training_set))
+
+    scored = training_set.fit("logistic").score(cells.where(in_split("test"))).where(F.col("status") == "ok")
+    scored = scored.withColumns({"codes": F.col("probability"), "categories": F.lit(0.0)})
+    for name, column in FEATURES.items():
+        own_effects = effects.where(F.col("feature") == name).select("category", "effect")
+        scored = (
+            scored.withColumn("category", F.col(column).cast("string"))
+            .join(own_effects, "category", "left")
+            .withColumn("categories", F.col("categories") + F.coalesce("effect", F.lit(0.0)))
+            .drop("effect")
+        )
+    scores = scored.unpivot(["label", "weight"], ["codes", "categories"], "encoding", "score")
+    return exact_auc(scores, ["encoding"], "weight")

@@ -102,3 +102,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic model with an effect for every type, hour, household value and district."""
     return effects.category_effects(TrainingSet.of_incidents(read_table(spark, data_dir, "incidents")))
+
+
+def logistic_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much test ROC area the logistic model loses by taking category codes for numbers."""
+    return effects.compare_encodings(read_table(spark, data_dir, "incidents"))

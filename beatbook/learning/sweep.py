@@ -1,5 +1,6 @@
 """Training several models on one split and testing them on the same held-out incidents."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +18,8 @@ from beatbook.learning.training import TrainingSet
 from beatbook.session import small_frame
 from beatbook.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 _RUN_SCHEMA = "run_id int, model_name string, train_seconds double, n_complete bigint, n_train bigint, n_test bigint"
 _METRICS = ("auc", "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
 
@@ -63,6 +66,7 @@ def run_sweep(cells: DataFrame) -> Sweep:
     cells = checkpointed(cells)
     n_complete, n_test = cells.agg(total("weight"), count_where(in_split("test"), "weight")).first()
     training_set = TrainingSet(part(cells, in_split("train")))
+    log.info("Of %d complete rows, %d are for training and %d for testing", n_complete, training_set.n_rows, n_test)
     models = training_set.fit_all()
 
     test_cells = cells.where(in_split("test"))

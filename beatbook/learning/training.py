@@ -42,6 +42,7 @@ class TrainingSet:
 
     def __init__(self, cells: DataFrame) -> None:
         weight, identity = F.col("weight"), [*FEATURE_COLUMNS, "label"]
+        self.spark = cells.sparkSession
         self.cells = checkpointed(cells.select(*identity, weight))
         n_cells, self.n_rows, self.n_arrests, self._squared_weights = self.cells.agg(
             F.count("*"), total(weight), count_where(F.col("label") == 1, "weight"), total(weight**2)
@@ -91,7 +92,7 @@ class TrainingSet:
 
     def fit_all(self, names: Sequence[str] = MODEL_NAMES) -> dict[str, ArrestModel]:
         """Train several classifiers side by side; one alone would leave most cores idle."""
-        return dict(zip(names, in_parallel(self.cells.sparkSession, self.fit, names), strict=True))
+        return dict(zip(names, in_parallel(self.spark, self.fit, names), strict=True))
 
     def _bootstrap_units(self) -> DataFrame:
         """Cut heavy cells into equal pieces, because a forest draws or omits each point as a whole.

@@ -1,5 +1,7 @@
 """The model jobs: train, compare, explain and score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from beatbook.session import small_frame
 from beatbook.sources.output import OutputFolder
 from beatbook.upkeep.versions import new_reports
 
-_TRAINING_SCHEMA = "model_name string, n_train bigint, train_seconds double"
-
 
 def with_draw(records: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``sample_draw``, the random number that decides a record's part, unless it was stored with one."""
@@ -55,6 +55,11 @@ def compare_models(
     return write_sweep(sweep, output)["model_metrics"]
 
 
+def _training_report(model_name: str, training_set: TrainingSet, model: ArrestModel) -> DataFrame:
+    row = (model_name, training_set.n_rows, model.train_seconds)
+    return small_frame(training_set.spark, [row], "model_name string, n_train bigint, train_seconds double")
+
+
 def train_and_score(incidents: DataFrame, model_name: str, output: OutputFolder) -> DataFrame:
     """Train one classifier on 80% of the complete incidents, and return all of them with their scores.
 
@@ -62,18 +67,28 @@ def train_and_score(incidents: DataFrame, model_name: str, output: OutputFolder)
     """
     holdout = Holdout(incidents)
     model = holdout.training_set.fit(model_name)
-    training = [(model_name, holdout.training_set.n_rows, model.train_seconds)]
-    output.write("training", small_frame(output.spark, training, _TRAINING_SCHEMA))
+    output.write("training", _training_report(model_name, holdout.training_set, model))
     features = ("primary_type", "hour", F.col("domestic_str").cast("boolean").alias("domestic"), "district")
     return holdout.scored_by(model).select("incident_id", *features, "label", "split_name", "probability", "prediction")
 
 
-def train_and_save(incidents: DataFrame, model_dir: str, model_name: str = "forest") -> None:
-    """Train a classifier on all complete incidents and save it with its category codes."""
-    TrainingSet.of_incidents(incidents).fit(model_name).save(incidents.sparkSession, model_dir)
+def train_and_save(incidents: DataFrame, model_dir: str, model_name: str = "forest") -> DataFrame:
+    """Train a classifier on all complete incidents, save it with its category codes, and report on that."""
+    training_set = TrainingSet.of_incidents(incidents)
+    model = training_set.fit(model_name)
+    model.save(training_set.spark, model_dir)
+    return _training_report(model_name, training_set, model)
 
 
-def score_reports(feed: DataFrame, model_dir: str, output: OutputFolder) -> DataFrame:
-    """Write the table ``scores``: every newly reported incident as the saved model sees it."""
-    scored = ArrestModel.load(output.spark, model_dir).score(new_reports(feed, "incident_id", *SOURCE_COLUMNS))
+def score_records(
+    records: DataFrame, model_dir: str, output: OutputFolder, keys: Sequence[str] = ("incident_id",)
+) -> DataFrame:
+    """Write the table ``scores``: each record's ``keys`` with the saved model's status, chance and prediction."""
+    scored = ArrestModel.load(output.spark, model_dir).score(records.select(*keys, *SOURCE_COLUMNS))
     return output.write("scores", scored.drop(*SOURCE_COLUMNS))
+
+
+def score_reports(feed: DataFrame, model_dir: str, output: OutputFolder) -> DataFrame:
+    """:func:`score_records` for the feed's newly reported incidents, each message once."""
+    reports = new_reports(feed, "incident_id", *SOURCE_COLUMNS)
+    return score_records(reports, model_dir, output, ["message_id", "incident_id"])

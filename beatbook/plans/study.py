@@ -1,5 +1,7 @@
 """The whole study in one run: load, describe, report, model, and sum up."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from beatbook.plans.ingest import ingest
 from beatbook.plans.modelling import sample_and_split, with_draw, write_sweep
 from beatbook.plans.report import write_reports
 from beatbook.quality.profile import describe_schema, preview
+from beatbook.session import in_parallel
 from beatbook.sources.output import OutputFolder
 
 RECORD_PREVIEW_ROWS = 3
@@ -50,13 +53,13 @@ def run_study(
     """Write everything that the analytics job and the model job do, plus previews; return ``findings``.
 
     The records are parsed once into a Parquet table, from which both halves read only what they need.
+    Each record's ``sample_draw`` is stored with it, so that every step sees the same sample.
     """
     stored = ingest(with_draw(records, seed), OutputFolder(output.spark, output.path))
-    incidents = stored.drop("sample_draw")
-    reports = write_reports(incidents, output)
+    incidents, split_rows = stored.drop("sample_draw"), sample_and_split(stored, fraction)
+    halves = [partial(write_reports, incidents, output), partial(run_sweep, feature_cells(split_rows, "split_name"))]
+    reports, sweep = in_parallel(output.spark, lambda half: half(), halves)
 
-    split_rows = sample_and_split(stored, fraction)
-    sweep = run_sweep(feature_cells(split_rows, "split_name"))
     encoded = sweep.training_set.encoder.transform(split_rows.where(in_split("train")))
     output.write_all(
         {

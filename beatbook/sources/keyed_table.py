@@ -61,9 +61,9 @@ class KeyedTable:
         snapshot = self._scan(live[0])
         if len(live) == 1:
             return snapshot
-        changes = self._latest_rows(live[1:])
+        changes = self._scan(*live[1:])
         same_key = reduce(operator.and_, (snapshot[key].eqNullSafe(changes[key]) for key in self.keys))
-        return snapshot.join(changes, same_key, "left_anti").unionByName(changes)
+        return snapshot.join(changes, same_key, "left_anti").unionByName(self._latest_rows(live[1:]))
 
     def written(self, version: int) -> DataFrame:
         """The rows that were given to the write numbered ``version``."""
@@ -131,8 +131,8 @@ class KeyedTable:
     def _bytes(self, write: _Write) -> int:
         return filesystem.size_in_bytes(self.spark, self._folder(write))
 
-    def _scan(self, write: _Write) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(write))
+    def _scan(self, *writes: _Write) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
 
     def _save(self, rows: DataFrame, write: _Write) -> None:
         rows.write.mode("overwrite").parquet(self._folder(write))

@@ -1,5 +1,6 @@
 """Where jobs put their results: named tables in Parquet, CSV or JSON that read back without loss."""
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from beatbook.session import in_parallel
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "csv", "json")
 
 # Spark's default for text formats stops at milliseconds.
@@ -67,6 +70,7 @@ class OutputFolder:
             partitionOverwriteMode="static",
             **_WRITE_OPTIONS[self.file_format],
         )
+        log.info("Wrote %s", self._table_path(name))
         return self.read(name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

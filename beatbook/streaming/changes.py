@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from beatbook.functions.dates import hours, seconds_between
 from beatbook.operators.timeline import look_ahead
 from beatbook.streaming.messages import each_once
-from beatbook.streaming.runner import LiveTable
+from beatbook.streaming.runner import LiveTable, run
+from beatbook.upkeep.store import IncidentStore
 from beatbook.upkeep.versions import VERSION_ORDER, is_kind
 
 FOLLOWUP_HOURS = 720
@@ -29,6 +30,19 @@ FOLLOWUPS = LiveTable(
 )
 
 
+def merge_into_store(incidents: DataFrame, feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
+    """Keep ``current_incidents``, which starts from ``incidents``, up to date and return its incidents.
+
+    The stream needs no state of its own, because the store ignores repeated and outdated messages.
+    """
+    spark = feed.sparkSession
+    store = IncidentStore(spark, f"{output_dir}/current_incidents")
+    store.initialise(incidents)
+    writer = feed.writeStream.foreachBatch(lambda batch, _: store.apply(batch))
+    run(spark, writer, f"{store.table.path}_progress", interval)
+    return store.incidents()
+
+
 def track_incident_states(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Each incident's latest message and its number of messages. Withdrawn incidents stay, flagged."""
     flagged = feed.withColumn("withdrawn", is_kind("withdraw"))

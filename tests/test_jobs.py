@@ -141,6 +141,23 @@ def test_command_line_studies_synthetic_incidents(spark, tmp_path):
     assert findings.champion in ("forest", "boosted") and findings.champion_auc > 0.8
 
 
+def test_command_line_saves_a_model_and_scores_an_export_with_it(spark, tmp_path):
+    model = ("--model", tmp_path / "model")
+    (training,) = _command(spark, "fit", "--synthetic", 3000, *model).collect()
+    assert (training.model_name, training.n_train) == ("forest", 3000)
+    export = tmp_path / "export.csv"
+    types = ("NARCOTICS", "THEFT", "NEW TYPE", "")
+    lines = [f"{number},{name},01/02/2024 03:00:00 PM,false,7" for number, name in enumerate(types)]
+    export.write_text("\n".join(["ID,Primary Type,Date,Domestic,District", *lines]))
+    scores = _command(spark, "score", "--input", export, "--own-header", "--output", tmp_path / "out", *model)
+    assert as_tuples(scores.select("incident_id", "status", "prediction")) == [
+        (0, "ok", 1),
+        (1, "ok", 0),
+        (2, "unseen", None),
+        (3, "incomplete", None),
+    ]
+
+
 def test_command_line_runs_queries_and_sql(spark, small_dir, tmp_path):
     _command(spark, "query", "type_frequency", "--data", small_dir, "--output", tmp_path)
     assert spark.read.parquet(str(tmp_path / "type_frequency")).count() == 10
@@ -160,3 +177,6 @@ def test_command_line_lists_queries_and_checks_options(capsys):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["stream", "score", "--input", "in", "--output", "out"])
     assert "needs --model" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["train", "--input", "in", "--output", "out", "--fraction", "5"])
+    assert "at most 1" in capsys.readouterr().err

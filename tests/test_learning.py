@@ -189,6 +189,18 @@ def test_category_effects_minimise_the_objective(spark, fitting_dir):
     assert _objective(x, y, variances, np.array([row.effect for row in effects])) <= best + 1e-8
 
 
+def test_effects_per_category_rank_types_that_codes_as_numbers_cannot(spark, tmp_path):
+    sizes_and_rates = {"A": (1100, 10), "B": (1000, 90), "C": (900, 10)}
+    rows = [
+        incident(primary_type=name, arrest=number % 100 < rate)
+        for name, (size, rate) in sizes_and_rates.items()
+        for number in range(size)
+    ]
+    results = QUERIES["logistic_encoding_comparison"](spark, write_tables(tmp_path, incidents=rows)).collect()
+    assert len({(row.n_positive, row.n_negative) for row in results}) == 1
+    assert {row.encoding: row.auc for row in results} == pytest.approx({"codes": 0.53, "categories": 0.88}, abs=0.06)
+
+
 def test_constant_features_count_for_nothing(spark, tmp_path):
     data_dir = write_tables(tmp_path, incidents=_planted(domestic=True, district=7))
     coefficients = {row.term: row[1:] for row in QUERIES["logistic_coefficients"](spark, data_dir).collect()}

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from beatbook.catalog import QUERIES
 from beatbook.learning import sql as learning_sql
+from beatbook.plans import sql as plans_sql
 from beatbook.sources.csv_export import stream_export
 from beatbook.sources.schemas import EXPORT_HEADER
 from beatbook.sources.tables import read_table, stream_folder
@@ -81,6 +82,16 @@ def test_monitor_counts_every_row_once_across_a_stop(spark, awkward_dir, tmp_pat
     assert_same_rows(result, duck(awkward_dir, sql.STREAM_MODEL_MONITOR))
 
 
+def test_the_store_follows_the_feed_across_a_stop(spark, awkward_dir, tmp_path, stop_before_commit):
+    landing, output = Landing(spark, tmp_path / "feed"), str(tmp_path / "out")
+    incidents, parts = read_table(spark, awkward_dir, "incidents"), _quarters(awkward_dir, "incident_feed")
+    stop_before_commit("current_incidents/changes-00000002")
+    with pytest.raises(StreamingQueryException):
+        changes.merge_into_store(incidents, landing.add(*parts[:3]), output)
+    result = changes.merge_into_store(incidents, landing.add(parts[3]), output)
+    assert_same_rows(result, duck(awkward_dir, plans_sql.MERGE_FEED_INTO_INCIDENTS))
+
+
 def test_a_late_report_joins_two_bursts(spark, tmp_path):
     landing, output, start = Landing(spark, tmp_path / "feed"), str(tmp_path / "out"), datetime(2026, 1, 1, 9)
 
