@@ -87,4 +87,4 @@ def compare_encodings(incidents: DataFrame, seed: int = SEED) -> DataFrame:
             .drop("effect")
         )
     scores = scored.unpivot(["label", "weight"], ["codes", "categories"], "encoding", "score")
-    return exact_auc(scores, ["encoding"], "weight")
+    return exact_auc(checkpointed(scores), ["encoding"], "weight")

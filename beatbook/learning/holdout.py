@@ -7,7 +7,7 @@ from beatbook.learning.model import ArrestModel
 from beatbook.learning.prepare import FEATURE_COLUMNS, complete_rows, feature_cells, in_split
 from beatbook.learning.training import TrainingSet
 from beatbook.operators.sampling import random_split
-from beatbook.workspace import as_lookup, checkpointed, staged
+from beatbook.workspace import checkpointed, staged
 
 
 class Holdout:
@@ -21,6 +21,5 @@ class Holdout:
         self.training_set = TrainingSet(self._cells.where(in_split("train")))
 
     def scored_by(self, model: ArrestModel) -> DataFrame:
-        """All rows with their scores. The model runs once per combination of features, not once per row."""
-        combinations = self._cells.select(*FEATURE_COLUMNS).distinct()
-        return self.rows.join(as_lookup(model.score(combinations)), list(FEATURE_COLUMNS))
+        """The rows of both sides with their scores."""
+        return model.score_table(self.rows, self._cells)

@@ -12,8 +12,10 @@ from beatbook.operators.ranking import top_k
 from beatbook.operators.roc import exact_auc
 from beatbook.operators.sampling import with_shuffled
 from beatbook.session import small_frame
+from beatbook.workspace import checkpointed
 
-_ROWS_PER_CIRCLE = 500_000
+# Many small circles spread evenly over the tasks.
+_ROWS_PER_CIRCLE = 1_000
 _UNSHUFFLED = "none"
 
 
@@ -43,7 +45,7 @@ def permutation_importances(model: ArrestModel, test_rows: DataFrame, seed: int
     paired = with_shuffled(usable, FEATURE_COLUMNS, test_rows.count() // _ROWS_PER_CIRCLE + 1, seed)
     variants = F.array(variant(_UNSHUFFLED), *[variant(*feature) for feature in FEATURES.items()])
     cells = feature_cells(paired.select("label", F.inline(variants)), "feature")
-    scores = model.score(cells).withColumnRenamed("probability", "score")
+    scores = checkpointed(model.score(cells).select("feature", "label", F.col("probability").alias("score"), "weight"))
     areas = dict(exact_auc(scores, ["feature"], "weight").select("feature", "auc").take(len(FEATURES) + 1))
     results = [(name, areas.get(_UNSHUFFLED), areas.get(name)) for name in FEATURES]
     features = small_frame(test_rows.sparkSession, results, "feature string, base_auc double, shuffled_auc double")

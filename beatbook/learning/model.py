@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.learning.features import encoding_status
-from beatbook.learning.prepare import with_features
+from beatbook.learning.prepare import FEATURE_COLUMNS, with_features
 from beatbook.sources import filesystem
+from beatbook.workspace import as_lookup
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,18 @@ class ArrestModel:
         scored = scored.select(*rows.columns, status, F.when(status == "ok", chance).alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
+    def score_table(self, rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+        """:meth:`score` for a large table: the model runs once per combination of features, not once per row.
+
+        The combinations are found in an extra pass over ``rows``, unless their ``cells`` are at hand.
+        """
+        featured = with_features(rows)
+        combinations = (featured if cells is None else cells).select(*FEATURE_COLUMNS).distinct()
+        scored = featured.join(as_lookup(self.score(combinations)), list(FEATURE_COLUMNS), "left")
+        # A row with a missing feature matches no combination.
+        status = F.coalesce("status", F.lit("incomplete")).alias("status")
+        return scored.select(*rows.columns, status, "probability", "prediction")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save as the next version in ``folder``. Until that is complete, readers get the one before.
 

@@ -85,6 +85,7 @@ def exact_auc(
     ``scores`` has a 0/1 ``label`` and a finite ``score``. Equal scores are counted together first. They
     are then ranked within slices of the scale, and the slices are merged in two more steps. So no window
     holds more than a few million rows, however large a group is and however tightly its scores cluster.
+    ``scores`` is read twice, so store it first if it is costly to compute.
     """
     ranges = scores.groupBy(*by, F.col("score").alias("position")).agg(*_label_counts(weight))
     own_slice = _slice_start(F.col("position"), _slice_width(scores, by, scores_per_slice))

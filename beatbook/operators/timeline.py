@@ -15,7 +15,7 @@ from beatbook.workspace import as_lookup, staged
 MAX_WINDOW_EVENTS = 200_000
 
 _SPANS_PER_SLICE = 4
-_LOOK_AHEAD_SLICE_SECONDS = 3600
+_LOOK_AHEAD_SLICE_SECONDS = 60
 
 
 def _events_within(span_seconds: int, *partition: str) -> Column:

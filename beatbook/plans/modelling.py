@@ -1,7 +1,5 @@
 """The model jobs: train, compare, explain and score."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from beatbook.operators.columns import ensure_columns
 from beatbook.operators.sampling import SAMPLE_FRACTION, TRAIN_TEST, split_by_draw
 from beatbook.session import small_frame
 from beatbook.sources.output import OutputFolder
-from beatbook.upkeep.versions import new_reports
+from beatbook.upkeep.versions import is_kind
 
 
 def with_draw(records: DataFrame, seed: int = SEED) -> DataFrame:
@@ -80,15 +78,17 @@ def train_and_save(incidents: DataFrame, model_dir: str, model_name: str = "fore
     return _training_report(model_name, training_set, model)
 
 
-def score_records(
-    records: DataFrame, model_dir: str, output: OutputFolder, keys: Sequence[str] = ("incident_id",)
-) -> DataFrame:
-    """Write the table ``scores``: each record's ``keys`` with the saved model's status, chance and prediction."""
-    scored = ArrestModel.load(output.spark, model_dir).score(records.select(*keys, *SOURCE_COLUMNS))
-    return output.write("scores", scored.drop(*SOURCE_COLUMNS))
+def _scores(rows: DataFrame, model_dir: str, *keys: str) -> DataFrame:
+    model = ArrestModel.load(rows.sparkSession, model_dir)
+    return model.score_table(rows.select(*keys, *SOURCE_COLUMNS)).drop(*SOURCE_COLUMNS)
+
+
+def score_records(records: DataFrame, model_dir: str, output: OutputFolder) -> DataFrame:
+    """Write the table ``scores``: each record's id with the saved model's status, chance and prediction."""
+    return output.write("scores", _scores(records, model_dir, "incident_id"))
 
 
 def score_reports(feed: DataFrame, model_dir: str, output: OutputFolder) -> DataFrame:
-    """:func:`score_records` for the feed's newly reported incidents, each message once."""
-    reports = new_reports(feed, "incident_id", *SOURCE_COLUMNS)
-    return score_records(reports, model_dir, output, ["message_id", "incident_id"])
+    """The same for the feed's newly reported incidents. Redeliveries are dropped once the rows are narrow."""
+    scores = _scores(feed.where(is_kind("new")), model_dir, "message_id", "incident_id")
+    return output.write("scores", scores.distinct())

@@ -300,7 +300,7 @@ def test_a_saved_model_scores_like_the_original_and_accounts_for_every_row(spark
     model = TrainingSet.of_incidents(incidents).fit("forest", numTrees=5)
     model.save(spark, folder)
     scored = ArrestModel.load(spark, folder).score(rows).collect()
-    assert scored == model.score(rows).collect()
+    assert scored == model.score(rows).collect() == model.score_table(rows).orderBy("incident_id").collect()
     assert [(row.status, row.prediction) for row in scored] == [
         *[("ok", 1)] * 2,
         *[("unseen", None)] * 2,

@@ -121,8 +121,9 @@ def test_look_back_across_slices_gaps_and_a_hot_instant(spark, max_window_events
     assert as_tuples(history.select("number", "n_prior", "n_prior_same_kind", "seconds_since")) == expected
 
 
-def test_look_ahead_across_slices_and_ties(spark):
-    unit = timedelta(seconds=61, microseconds=7)
+@pytest.mark.parametrize("seconds", [1, 61])
+def test_look_ahead_across_slices_and_ties(spark, seconds):
+    unit = timedelta(seconds=seconds, microseconds=7)
     events, targets = _events(2, 300, unit), _events(3, 60, unit)
     expected = [
         (number, min(((other[2], other[0]) for other in targets if other[1] == key and other[2] >= time), default=None))
