@@ -5,7 +5,7 @@ import math
 import time
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -75,17 +75,11 @@ class TrainingSet:
 
     def fit(self, name: str, **overrides) -> ArrestModel:
         """Train one of the classifiers in ``SETTINGS``. ``overrides`` are further Spark ML parameters."""
-        settings = {**SETTINGS[name], **overrides, "weightCol": "weight"}
         if not self.n_rows:
             return ArrestModel(None)
-        started, points = time.perf_counter(), self.points
-        if name == "logistic":
-            settings["regParam"] = self.penalty(settings["regParam"])
-        else:
-            settings["maxBins"] = max(settings["maxBins"], *[len(indexer.labels) for indexer in self._indexers])
-        if name == "forest":
-            points, settings["cacheNodeIds"] = self._bootstrap_units(), True
-        classifier = _LEARNERS[name](**settings).fit(points)
+        started = time.perf_counter()
+        learner = self._learner(name, {**SETTINGS[name], **overrides})
+        classifier = learner.fit(self._bootstrap_units() if name == "forest" else self.points)
         seconds = time.perf_counter() - started
         log.info("Trained the %s model on %d rows in %.1f s", name, self.n_rows, seconds)
         return ArrestModel(PipelineModel([*self.encoder.stages, classifier]), seconds)
@@ -94,6 +88,15 @@ class TrainingSet:
         """Train several classifiers side by side; one alone would leave most cores idle."""
         return dict(zip(names, in_parallel(self.spark, self.fit, names), strict=True))
 
+    def _learner(self, name: str, settings: dict) -> Estimator:
+        """The estimator, with its settings adapted to the weights and to the number of categories."""
+        if name == "logistic":
+            adapted = {"regParam": self.penalty(settings["regParam"])}
+        else:
+            n_categories = max(len(indexer.labels) for indexer in self._indexers)
+            adapted = {"maxBins": max(settings["maxBins"], n_categories), "cacheNodeIds": name == "forest"}
+        return _LEARNERS[name](**settings | adapted, weightCol="weight")
+
     def _bootstrap_units(self) -> DataFrame:
         """Cut heavy cells into equal pieces, because a forest draws or omits each point as a whole.
 

@@ -20,7 +20,8 @@ _TICKS_PER_LOG_UNIT = 2.0 ** (53 - _TICK_BITS)
 _LOG_FLOOR = 746
 
 # The widths, in ticks, that a slice may have, and the number of different scores that it should hold.
-_SLICE_WIDTHS = (2**7, 2**14, 2**21, 2**28)
+_WIDTH_STEP = 2**7
+_SLICE_WIDTHS = [_WIDTH_STEP**power for power in range(1, 5)]
 _SCORES_PER_SLICE = 500_000
 _PROBE_SHARE = 0.001
 
@@ -70,10 +71,10 @@ def _slice_width(scores: DataFrame, by: Sequence[str], scores_per_slice: int) ->
 
     Like the bounds of a range partitioning, it decides how the work is divided and never the result.
     """
-    probe = scores.sample(_PROBE_SHARE, SEED).select(*by, "score", F.explode(F.lit(list(_SLICE_WIDTHS))).alias("width"))
+    probe = scores.sample(_PROBE_SHARE, SEED).select(*by, "score", F.explode(F.lit(_SLICE_WIDTHS)).alias("width"))
     slices = probe.groupBy(*by, "width", _slice_start(F.col("score"), F.col("width")))
     sizes = slices.agg((F.count_distinct("score") / _PROBE_SHARE).alias("size"))
-    next_narrower = F.min(F.when(F.col("size") > scores_per_slice, F.floor(F.col("width") / _SLICE_WIDTHS[0])))
+    next_narrower = F.min(F.when(F.col("size") > scores_per_slice, F.floor(F.col("width") / _WIDTH_STEP)))
     return sizes.agg(F.coalesce(next_narrower, F.lit(_SLICE_WIDTHS[-1]))).scalar()
 
 

@@ -5,7 +5,6 @@ import random
 from itertools import product
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from beatbook.operators import sampling
+from beatbook.operators import roc, sampling
 from beatbook.operators.components import component_roots, grid_areas
 from beatbook.operators.margins import margins
 from beatbook.operators.ranking import newest, top_k
@@ -86,6 +86,14 @@ def test_exact_auc_does_not_depend_on_the_width_of_the_slices(spark, scores_per_
     assert exact_auc(scores, [], scores_per_slice=scores_per_slice).first().auc == expected
 
 
+@pytest.mark.parametrize("spread", [0.5, 1e-4, 1e-7])
+def test_slices_narrow_where_scores_cluster(spark, spread):
+    scores = spark.range(1_000_000).select((0.5 + F.rand(1) * spread).alias("score"))
+    own_slice = roc._slice_start(F.col("score"), roc._slice_width(scores, [], 50_000))
+    sizes = scores.select(own_slice.alias("slice")).groupBy("slice").count()
+    assert 50_000 / 256 < sizes.agg(F.max("count")).first()[0] < 2 * 50_000
+
+
 def test_exact_auc_agrees_with_the_unbinned_spark_evaluator(spark):
     scores = small_frame(spark, _clustered_scores(), SCORES).withColumn("score", F.bround("score", 2))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
