@@ -9,6 +9,7 @@ from beatbook.analytics.overview import tally
 from beatbook.functions.rates import total
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.upkeep.store import IncidentStore
+from beatbook.workspace import checkpointed
 
 _SUMMARY_KEYS = ("primary_type", "incident_year")
 _SUMMARY_COUNTS = ("reports", "arrests")
@@ -44,10 +45,10 @@ class RunningTally:
     def apply(self, feed: DataFrame) -> None:
         """Update the counts from change messages. Messages that were applied before change nothing."""
         self._catch_up()
-        before = self._store.incidents()
-        changed = self._store.apply(feed)
+        before = checkpointed(self._store.mentioned_in(feed))
+        changed = self._store.apply(feed, before)
         added = self._count(changed.where(~F.col("withdrawn")))
-        retired = self._count(before.join(changed, "incident_id", "left_semi"))
+        retired = self._count(before.where(~F.col("withdrawn")).join(changed, "incident_id", "left_semi"))
         retired = retired.withColumns({name: -F.col(name) for name in self._measures})
         parts = self.table.read().unionByName(added).unionByName(retired)
         counts = parts.groupBy(*self.table.keys).agg(*[F.sum(name).alias(name) for name in self._measures])

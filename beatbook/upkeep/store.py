@@ -33,18 +33,23 @@ class IncidentStore:
             origin = {"message_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
             self.table.replace(current_versions(incidents, *self._columns).withColumns(origin), 0)
 
-    def apply(self, feed: DataFrame) -> DataFrame:
+    def mentioned_in(self, feed: DataFrame) -> DataFrame:
+        """The stored rows, hidden ones included, of the incidents that ``feed`` has messages for."""
+        return self.table.read().join(feed.select("incident_id").distinct(), "incident_id", "left_semi")
+
+    def apply(self, feed: DataFrame, mentioned: DataFrame | None = None) -> DataFrame:
         """Apply change messages, all or none, and return the rows that they changed.
 
-        Only the version columns of the table are read, and only the changed rows are written.
+        Only the changed rows are written. Of the table, only the version columns are read, and nothing at
+        all if the caller already has the rows ``mentioned`` in the feed.
         """
         changes = feed.select(*self._record, "message_id", is_kind("withdraw").alias("withdrawn"))
+        stored = self.mentioned_in(feed) if mentioned is None else mentioned
         version = F.struct(*VERSION_ORDER)
-        stored = self.table.read().select("incident_id", version.alias("stored_version"))
-        candidates = newest(changes, ["incident_id"], VERSION_ORDER)
-        known = stored.join(candidates, "incident_id", "left_semi")
-        winners = candidates.join(known, "incident_id", "left").where(
-            F.col("stored_version").isNull() | (version > F.col("stored_version"))
+        winners = (
+            newest(changes, ["incident_id"], VERSION_ORDER)
+            .join(stored.select("incident_id", version.alias("stored_version")), "incident_id", "left")
+            .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
         )
         self.table.upsert(winners.drop("stored_version"), self.table.version + 1)
         return self.table.written(self.table.version)

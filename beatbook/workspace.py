@@ -35,7 +35,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate once and cut its lineage, because several steps read it."""
+    """Compute an aggregate or a small excerpt once and cut its lineage, because several steps read it."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
