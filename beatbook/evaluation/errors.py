@@ -1,6 +1,6 @@
 """Where runs go wrong, and whether they go wrong on the same incidents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.confusion import CELLS, cell_share, confusion_counts, is_judged
@@ -27,6 +27,16 @@ def by_segment(scores: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
+def _verdict(run: str, is_right: Column) -> Column:
+    return F.struct(F.col(run).alias("run_id"), is_right.alias("is_right"))
+
+
+def _is_right(run: str) -> Column:
+    """Whether all of a run's verdicts in ``pattern`` are right; null if it has none."""
+    was_wrong, was_right = (F.array_contains("pattern", _verdict(run, F.lit(right))) for right in (False, True))
+    return F.when(was_wrong | was_right, ~was_wrong)
+
+
 def pairwise_disagreement(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """McNemar's test for each two runs of a sweep, over the incidents that both judged.
 
@@ -35,14 +45,13 @@ def pairwise_disagreement(runs: DataFrame, scores: DataFrame) -> DataFrame:
     one run per kind of model, which bounds both.
     """
     sweeps = runs.select("sweep_id", "run_id")
-    is_right = F.bool_and(F.col("label") == F.col("prediction")).alias("is_right")
-    verdicts = scores.where(is_judged()).groupBy("run_id", "incident_id").agg(is_right).join(sweeps, "run_id")
-    pattern = F.sort_array(F.collect_list(F.struct("run_id", "is_right"))).alias("pattern")
+    verdicts = scores.where(is_judged()).join(sweeps, "run_id")
+    pattern = F.sort_array(F.collect_set(_verdict("run_id", F.col("label") == F.col("prediction")))).alias("pattern")
     patterns = verdicts.groupBy("sweep_id", "incident_id").agg(pattern).groupBy("sweep_id", "pattern").count()
 
     pairs = sweeps.toDF("sweep_id", "run_a").join(sweeps.toDF("sweep_id", "run_b"), "sweep_id")
     pairs = pairs.where(F.col("run_a") < F.col("run_b"))
-    a, b = (F.map_from_entries("pattern")[F.col(run)] for run in ("run_a", "run_b"))
+    a, b = _is_right("run_a"), _is_right("run_b")
     outcomes = {
         "n_shared": a.isNotNull() & b.isNotNull(),
         "both_right": a & b,
