@@ -17,7 +17,7 @@ def repeats_on_block(incidents: DataFrame) -> DataFrame:
     """For each incident in its current version, how often and how recently its block was hit before."""
     current = require(current_versions(incidents, "block", "date_text", "primary_type"), "block")
     dated = with_required(current, "occurred_at", time_of(F.col("date_text")))
-    return look_back(dated, "block", "occurred_at", "primary_type", WEEK_SECONDS).select(
+    return look_back(dated, "block", "occurred_at", "primary_type", WEEK_SECONDS, census=incidents).select(
         "incident_id",
         "block",
         "occurred_at",

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import clock_seconds
-from beatbook.workspace import as_lookup, staged
 
 # A key with more events than this is too busy for one window.
 MAX_WINDOW_EVENTS = 200_000
+# Busy keys are listed by hash bucket, which bounds the size of the list however many there are.
+_KEY_BUCKETS = 2**20
 
 _SPANS_PER_SLICE = 4
 _LOOK_AHEAD_SLICE_SECONDS = 60
@@ -51,32 +52,44 @@ def _with_history_by_slices(events: DataFrame, key: str, span_seconds: int) -> D
     sliced = instants.withColumn("_slice", F.explode(F.sequence(home, reached)))
     counted = sliced.withColumns(_history(span_seconds, key, "_slice")).where(F.col("_slice") == home)
 
-    slice_ends = events.groupBy(key, home.alias("_slice")).agg(F.max(second).alias("_end"))
+    # Taking the whole last instant keeps all columns in use, so that the shuffle of the instants is shared.
+    last_instant = F.max(F.struct(second, "_kind", "_events"))
+    slice_ends = instants.groupBy(key, home.alias("_slice")).agg(last_instant["_second"].alias("_end"))
     carried = slice_ends.withColumn("_end", F.lag("_end").over(Window.partitionBy(key).orderBy("_slice")))
     history = counted.join(carried, [key, "_slice"]).withColumn("_previous", F.coalesce("_previous", "_end"))
     return events.join(history.drop("_events", "_slice", "_end"), instant)
 
 
 def look_back(
-    events: DataFrame, key: str, time: str, kind: str, span_seconds: int, max_window_events: int = MAX_WINDOW_EVENTS
+    events: DataFrame,
+    key: str,
+    time: str,
+    kind: str,
+    span_seconds: int,
+    max_window_events: int = MAX_WINDOW_EVENTS,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Describe the strictly earlier events of each event's key. Keys and times aren't null.
 
     Adds ``n_prior``, those at most ``span_seconds`` earlier; ``n_prior_same_kind``, those among them with
     the same non-null ``kind``; and ``seconds_since`` the latest one, however long ago. Times count in
-    whole seconds. Keys of up to ``max_window_events`` events take one shuffle; only busier ones are sliced.
+    whole seconds.
+
+    Keys of up to ``max_window_events`` events take one shuffle; only busier ones are sliced. To find those,
+    the keys are counted in ``census`` if given, such as the raw table that the events come from.
     """
+    bucket = F.pmod(F.xxhash64(key), _KEY_BUCKETS).alias("_bucket")
+    sizes = (events if census is None else census).groupBy(key).count()
+    busy_buckets = F.broadcast(sizes.where(F.col("count") > max_window_events).select(bucket).distinct())
+
     # Wrapped in a struct, a null kind can be joined on.
-    helpers = {"_second": clock_seconds(F.col(time)), "_kind": F.struct(F.col(kind).alias("value"))}
-    events = staged(events).withColumns(helpers)
-    busy_keys = as_lookup(events.groupBy(key).count().where(F.col("count") > max_window_events).select(key))
-
-    quiet = events.join(busy_keys, key, "left_anti").withColumn("_events", F.lit(1))
-    described = quiet.withColumns(_history(span_seconds, key)).drop("_events")
-    if not busy_keys.isEmpty():
-        busy = events.join(busy_keys, key, "left_semi")
-        described = described.unionByName(_with_history_by_slices(busy, key, span_seconds))
-    return described.withColumn("seconds_since", F.col("_second") - F.col("_previous")).drop(*helpers, "_previous")
+    helpers = {"_bucket": bucket, "_second": clock_seconds(F.col(time)), "_kind": F.struct(F.col(kind).alias("value"))}
+    events = events.withColumns(helpers)
+    quiet = events.join(busy_buckets, "_bucket", "left_anti").withColumn("_events", F.lit(1))
+    quiet = quiet.withColumns(_history(span_seconds, key)).drop("_events")
+    busy = _with_history_by_slices(events.join(busy_buckets, "_bucket", "left_semi"), key, span_seconds)
+    seconds_since = F.col("_second") - F.col("_previous")
+    return quiet.unionByName(busy).withColumn("seconds_since", seconds_since).drop(*helpers, "_previous")
 
 
 def look_ahead(events: DataFrame, targets: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
