@@ -39,7 +39,7 @@ def merge_into_store(incidents: DataFrame, feed: DataFrame, output_dir: str, int
     store = IncidentStore(spark, f"{output_dir}/current_incidents")
     store.initialise(incidents)
     writer = feed.writeStream.foreachBatch(lambda batch, _: store.apply(batch))
-    run(spark, writer, f"{store.table.path}_progress", interval)
+    run(spark, writer, store.table.path, interval)
     return store.incidents()
 
 

@@ -72,7 +72,8 @@ class Retrainer:
                 self._cells.apply(batch)
                 self._hold_contest(batch_id + 1)
 
-        run(self._spark, feed.writeStream.foreachBatch(retrain), f"{self._contests.path}_progress", interval)
+        writer = feed.writeStream.foreachBatch(retrain)
+        run(self._spark, writer, self._contests.path, interval, must_resume=self._contests.version > 0)
         return self.history()
 
     def history(self) -> DataFrame:

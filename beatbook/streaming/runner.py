@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from beatbook.session import is_local
+from beatbook.sources import filesystem
 from beatbook.sources.keyed_table import KeyedTable
 
 _STATE_SETTINGS = {
@@ -37,8 +38,17 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run(spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interval: str | None) -> None:
-    """Run a stream until its backlog is done or, with an ``interval``, until it is stopped."""
+def run(
+    spark: SparkSession, writer: DataStreamWriter, table_path: str, interval: str | None, must_resume: bool = False
+) -> None:
+    """Run a stream until its backlog is done or, with an ``interval``, until it is stopped.
+
+    Its progress is kept beside the table that it writes. Set ``must_resume`` if that table holds numbered
+    batches: a stream that started afresh would take its own batches for repeats, and lose them.
+    """
+    progress_dir = f"{table_path}_progress"
+    if must_resume and not filesystem.child_names(spark, progress_dir):
+        raise FileNotFoundError(f"{progress_dir} is missing. Restore it, or start again in a new output folder.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _stream_defaults(spark):
         query = writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
@@ -51,7 +61,8 @@ def run(spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interv
 def append(rows: DataFrame, output_dir: str, name: str, interval: str | None = None) -> DataFrame:
     """Append a stream to the Parquet table ``name`` and return the table."""
     spark, path = rows.sparkSession, f"{output_dir}/{name}"
-    run(spark, rows.writeStream.format("parquet").option("path", path), f"{path}_progress", interval)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    run(spark, writer, path, interval, must_resume=bool(filesystem.child_names(spark, path)))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -98,5 +109,5 @@ class LiveTable:
                     follower.upsert(changed_rows(table.written(batch_id)), batch_id)
 
         writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
-        run(spark, writer, f"{table.path}_progress", interval)
+        run(spark, writer, table.path, interval, must_resume=table.version >= 0)
         return table.read()

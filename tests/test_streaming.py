@@ -1,6 +1,7 @@
 """Streams reach the same result over many micro-batches, restarts and stops in the middle of a batch."""
 
 import os
+import shutil
 import threading
 import time
 from datetime import datetime, timedelta
@@ -113,6 +114,14 @@ def test_a_file_that_lands_with_an_old_time_stamp_is_not_ignored(spark, tmp_path
     assert as_tuples(counts.track_type_rates(feed, output)) == [("THEFT", 2, 0, None)]
 
 
+def test_a_table_without_its_progress_folder_is_refused(spark, tmp_path):
+    feed = Landing(spark, tmp_path / "feed").add(arrow_table("incident_feed", [message(1)]))
+    counts.track_type_rates(feed, str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out" / "type_rates", tmp_path / "copy" / "type_rates")
+    with pytest.raises(FileNotFoundError, match="type_rates_progress is missing"):
+        counts.track_type_rates(feed, str(tmp_path / "copy"))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     landing, output = Landing(spark, tmp_path / "feed"), str(tmp_path / "out")
     job = threading.Thread(target=counts.track_type_rates, args=(landing.add(), output, "1 second"))
