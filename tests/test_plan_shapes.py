@@ -70,6 +70,13 @@ def test_the_versions_of_an_incident_are_reduced_before_the_shuffle(spark, small
     assert re.search(r"row_number\(\), 1, Partial", plan)
 
 
+def test_quiet_and_busy_blocks_share_one_scan_of_the_records(spark, small_dir, configure):
+    # Adaptive execution reuses the same shuffles, but only shows that once the query has run.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["repeat_incidents_on_block"](spark, small_dir)))
+    assert len(schemas) == 2 and "block:string" in schemas
+
+
 @pytest.mark.parametrize("name", ["ingest_incident_csv", "overall_arrest_rate", "auc_exact", "threshold_curve"])
 def test_results_do_not_depend_on_session_settings(spark, awkward_dir, configure, name):
     configure(
