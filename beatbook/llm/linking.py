@@ -35,6 +35,12 @@ class DisjointSets:
         """The rows that aren't the root of their set."""
         return np.flatnonzero(self.roots != np.arange(len(self.roots)))
 
+    def links_to_roots(self, classes: pa.Table, rows: np.ndarray) -> pa.Table:
+        """The ``key`` and ``first_id`` of some rows, and those of their roots as ``root_key`` and ``root_id``."""
+        nodes = classes.select(["key", "first_id"])
+        columns = nodes.take(rows).columns + nodes.take(self.roots[rows]).columns
+        return pa.table(columns, names=["key", "first_id", "root_key", "root_id"])
+
 
 def class_node(first_id: Column, key: Column) -> Column:
     """A class as a graph node. Nodes sort by their smallest id, and those without any come last."""

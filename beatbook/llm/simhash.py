@@ -68,9 +68,7 @@ def _link_in_buckets(
         near = places[np.bitwise_count(bits[places] ^ bits[places + lag]) <= max_distance]
         sets.unite(rows[near], rows[near + lag])
         lag += 1
-    followers, nodes = sets.followers(), entries.select(["key", "first_id"])
-    columns = nodes.take(followers).columns + nodes.take(sets.roots[followers]).columns
-    return pa.table(columns, names=["key", "first_id", "root_key", "root_id"])
+    return sets.links_to_roots(entries, sets.followers())
 
 
 def link_fingerprints(members: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
