@@ -3,11 +3,11 @@
 Large outputs, such as token ids, are reported by their counts and digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm import bpe, packing, quality, simhash
-from beatbook.llm.tables import read_corpus_table
+from beatbook.llm import bpe, embedding_dedup, extraction, language, packing, pii, quality, simhash, toxicity
+from beatbook.llm.tables import is_held_out, read_corpus_table
 from beatbook.llm.vocabulary import Vocabulary
 
 
@@ -18,6 +18,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that hasn't seen the held-out documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.train(documents.where(~is_held_out()), read_corpus_table(spark, data_dir, "labels"))
+    scored = toxicity.with_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies with the same label, and the smallest id that links lead to."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, by a model that is trained on the starter pages."""
+    model = extraction.train(extraction.starter_pages(spark))
+    extracted = extraction.with_main_text(read_corpus_table(spark, data_dir, "pages"), model)
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of the text that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_path)
@@ -36,3 +56,30 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id among its near copies."""
     return simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+
+def _count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and as a digest, and all its spans as ``kind:start:end``."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["base"])
+    return pii.with_personal_data(documents, pii.fit(documents)).select(
+        "doc_id",
+        *[_count_of(base, kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles that are learned without the held-out documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    identified = language.with_language(documents, language.learn_profiles(documents.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
