@@ -16,9 +16,13 @@ FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
 _REACH = max(FILTER_WIDTHS)
+_INITIAL_GAIN = 3.0
+_INITIAL_NOISE = 0.02
 _WORDS_PER_BLOCK = 2**14
 _HASH_BASE = 0x9E3779B97F4A7C15
 _HASH_BASE_INVERSE = pow(_HASH_BASE, -1, 2**64)
+# A short word is its own stem. Without a salt per row, a chance collision of its bucket would count several times.
+_SALTS = np.arange(1 + len(STEM_LENGTHS), dtype=np.uint64)[:, None] << 62
 
 
 def word_buckets(text: str) -> np.ndarray:
@@ -30,17 +34,22 @@ def word_buckets(text: str) -> np.ndarray:
     # The polynomial hash of a stretch is a difference of running sums, scaled back to the start of the text.
     sums = np.cumsum(codes * np.cumprod(np.full(len(codes), _HASH_BASE, np.uint64)))
     rewind = np.cumprod(np.full(len(codes), _HASH_BASE_INVERSE, np.uint64))
-    return ((sums[lasts] - sums[before]) * rewind[before] >> (64 - BUCKET_BITS)).astype(np.int32)
+    hashes = (sums[lasts] - sums[before]) * rewind[before] + _SALTS
+    return (hashes >> (64 - BUCKET_BITS)).astype(np.int32)
 
 
-def _log_count_ratios(texts: Sequence[np.ndarray], labels: np.ndarray, prior_texts: float = 8.0) -> np.ndarray:
-    """How much likelier each bucket is in a positive text, drawn towards zero for rare buckets."""
+def _associations(texts: Sequence[np.ndarray], labels: np.ndarray, z: float = 2.0) -> np.ndarray:
+    """From 0 to 1, how far each bucket's share of positive texts surely exceeds the overall one (Wilson's bound).
+
+    A bucket that leans that way by chance gets 0. Else the maximum over a long text would always find some.
+    """
     counts = np.zeros((2, 2**BUCKET_BITS))
     for buckets, label in zip(texts, labels, strict=True):
         counts[label, buckets.ravel()] += 1
-    shares = (np.bincount(labels, minlength=2)[:, None] + 1) / (len(labels) + 2)
-    negative, positive = np.log(counts / shares + prior_texts)
-    return positive - negative
+    n_texts, overall = counts.sum(axis=0), (labels.sum() + 1) / (len(labels) + 2)
+    spread = z * np.sqrt(counts.prod(axis=0) / np.maximum(n_texts, 1) + z**2 / 4)
+    at_least = (counts[1] + z**2 / 2 - spread) / (n_texts + z**2)
+    return np.maximum(at_least - overall, 0) / (1 - overall)
 
 
 class ConvNet:
@@ -54,7 +63,7 @@ class ConvNet:
         filters = self.random.normal(0, 0.1, self.in_width.shape)
         filters[:, ::DIMENSIONS] += 1 / widths
         self.filters = (filters * self.in_width).astype(np.float32)
-        self.biases = -self.random.random(len(widths), np.float32)
+        self.biases = np.zeros(len(widths), np.float32)
         self.weights = np.full(len(widths), 1 / len(widths), np.float32)
         self.intercept = -2.0
 
@@ -93,17 +102,18 @@ class ConvNet:
         self.intercept -= step
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 3, rate: float = 0.02) -> "ConvNet":
-        """Train by stochastic gradient descent, from embeddings whose first component is the log-count ratio.
+        """Train by stochastic gradient descent, from embeddings whose first component marks telling words.
 
         Max pooling passes a gradient to few words of a text, and would find the telling ones slowly from scratch.
         """
-        self.embeddings[:, 0] = _log_count_ratios(texts, labels)
+        self.embeddings = self.random.normal(0, _INITIAL_NOISE, self.embeddings.shape).astype(np.float32)
+        self.embeddings[:, 0] = _INITIAL_GAIN * _associations(texts, labels)
         for epoch in range(epochs):
             for i in self.random.permutation(len(texts)):
                 self.descend(texts[i], labels[i], rate / (1 + epoch))
         return self
 
 
-def sigmoid(logit):
+def sigmoid(logit: float) -> float:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(logit / 2)
