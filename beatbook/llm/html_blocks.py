@@ -81,16 +81,18 @@ class _BlockParser(HTMLParser):
             pass
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        given = dict(attrs)
+        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
         if tag in BLOCK_TAGS and self.stack[-1].unread == self._container().unread:
-            self._end_block_if_read()
             while tag != "br" and ((around := self._container().tag) == "p" or around in IMPLIED_ENDS.get(tag, ())):
+                self._end_block_if_read()
                 self._close(around)
+            if not hidden:
+                self._end_block_if_read()
         if tag in VOID_TAGS:
             return
         if len(self.stack) >= MAX_DEPTH:
             self._pop()
-        given = dict(attrs)
-        hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
         names = " ".join(given.get(name) or "" for name in ("id", "class", "role")) if given else ""
         unread = self.stack[-1].unread or hidden or tag in UNREAD_TAGS
         self.stack.append(Element(tag, names, self._container(), unread, len(self.blocks)))

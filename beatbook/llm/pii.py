@@ -19,7 +19,7 @@ from beatbook.llm.pii_labelers import FINDERS, Finder
 
 CONTEXT_CHARS = 40
 # What is assumed of the regex, gazetteer and context labelers before any vote is seen.
-PRIOR_RELIABILITIES = (0.97, 0.88, 0.92)
+PRIOR_RELIABILITIES = (0.97, 0.92, 0.88)
 # The classifier's features besides the votes: patterns for the span itself, and for the text before it.
 SPAN_FEATURES = (" ", r"[().-]", r"\p{L}\d|\d\p{L}", "^.{20}")
 CONTEXT_FEATURES = (r"""[:=]\s*+["']?\z""", r"(?:^|[.!?\n])\s*+\z")
