@@ -4,11 +4,13 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook.functions.dates import time_of
 
 # Possessive quantifiers keep the matcher's stack flat on cells of any length.
 WELL_QUOTED_CELL = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
+_ANY_CELL = r'(?:"(?:[^"]++|"")*+)?+[^,]*+'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -26,7 +28,9 @@ def is_well_quoted(line: Column, n_cells: int | None = None) -> Column:
 
 
 def split_cells(line: Column, schema: str) -> Column:
-    """The cells as a struct of texts. A quoted cell that is never closed ends with the line."""
+    """The first cells as a struct of texts. A quoted cell that is never closed ends with the line."""
+    # Spark's parser fails on a line with very many cells, so it never gets to see the surplus ones.
+    line = F.regexp_extract(line, rf"\A{_ANY_CELL}(?:,{_ANY_CELL}){{0,{len(StructType.fromDDL(schema)) - 1}}}", 0)
     # Left open, a quote at the very end of a line would be taken for text by Spark's parser.
     ends_open = line.endswith('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     return F.from_csv(F.when(ends_open, F.concat(line, F.lit('"'))).otherwise(line), schema, {"escape": '"'})
