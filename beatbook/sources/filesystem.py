@@ -1,7 +1,11 @@
 """The few folder operations that jobs need, on any storage that Spark can read."""
 
+import json
 import uuid
+from contextlib import closing
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -12,6 +16,31 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the scheme of its storage."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small value as a JSON file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`write_note` wrote; None if the file is missing or just being written."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return None
+    try:
+        with closing(storage.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
+    except (Py4JJavaError, ValueError):
+        return None
+
+
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder inside ``parent``. That new folder is removed when the JVM exits."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -1,18 +1,25 @@
 """Turning an archive of export lines (``line_id``, ``file_name``, ``line_text``) back into CSV files."""
 
+import re
+import shutil
+import uuid
+from collections.abc import Iterator
 from itertools import count, takewhile
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.sources import filesystem
 from beatbook.sources.csv_export import parse_lines
 from beatbook.sources.tables import landing_reader
-from beatbook.workspace import as_lookup
+from beatbook.workspace import as_lookup, scratch_dir
 
-MAX_LINES_PER_FILE = 1_000_000
+RESTORED_FILE = "lines.csv"
 
 _RESTORED_LAYOUT = "value string, delivery int, file_name string"
+_LISTING_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary, file_name string"
 
 
 def unpack_lines(lines: DataFrame, work_dir: str) -> str:
@@ -25,41 +32,70 @@ def unpack_lines(lines: DataFrame, work_dir: str) -> str:
     return folder
 
 
-def restore_files(lines: DataFrame, work_dir: str, max_lines: int = MAX_LINES_PER_FILE) -> str:
+def restore_files(lines: DataFrame, work_dir: str) -> str:
     """Restore the original files that ``work_dir`` doesn't hold yet, and return their folder.
 
-    Each call adds a subfolder ``delivery=N``. In that, each ``file_name`` gets a subfolder with one file
-    in ``line_id`` order. Only a file of more than ``max_lines`` lines is cut into consecutive parts, so
-    that no task has to write it alone.
+    Each call adds a subfolder ``delivery=N``. In that, each ``file_name`` gets a subfolder with one file in
+    ``line_id`` order, whatever its size. The lines are sorted and written in ranges by many tasks, and the
+    executors then append each name's parts to one another.
     """
     spark, folder = lines.sparkSession, f"{work_dir}/export_files"
     deliveries = (f"{folder}/delivery={number}" for number in count())
     delivered = list(takewhile(lambda delivery: filesystem.is_committed(spark, delivery), deliveries))
     if delivered:
-        restored = _named_lines(spark.read.schema(_RESTORED_LAYOUT).option("basePath", folder).text(delivered))
-        lines = lines.join(as_lookup(restored.select("file_name").distinct()), "file_name", "left_anti")
+        restored = _listing(spark, folder, delivered)
+        lines = lines.join(as_lookup(_with_plain_names(restored).select("file_name")), "file_name", "left_anti")
 
+    parts = f"{scratch_dir(spark, 'parts')}/lines"
+    lines.orderBy("file_name", "line_id").select("file_name", "line_text").write.partitionBy("file_name").text(parts)
     delivery = f"{folder}/delivery={len(delivered)}"
-    _in_file_order(lines, max_lines).write.mode("overwrite").partitionBy("file_name").text(delivery)
+    _concatenate(_listing(spark, parts, [parts]), filesystem.qualified(spark, delivery))
     filesystem.commit(spark, delivery)
     return folder
 
 
 def stream_restored(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the files that :func:`restore_files` puts in ``folder``, each with its ``file_name``."""
-    return parse_lines(_named_lines(landing_reader(spark).schema(_RESTORED_LAYOUT).text(folder)))
+    lines = _with_plain_names(landing_reader(spark).schema(_RESTORED_LAYOUT).text(folder))
+    return parse_lines(lines.select("file_name", F.col("value").alias("line_text")))
 
 
-def _named_lines(restored: DataFrame) -> DataFrame:
+def _with_plain_names(restored: DataFrame) -> DataFrame:
     # The folder of an empty name is read back as null.
-    return restored.select(F.coalesce("file_name", F.lit("")), "value").toDF("file_name", "line_text")
-
-
-def _in_file_order(lines: DataFrame, max_lines: int) -> DataFrame:
-    oversized = lines.groupBy("file_name").count().where(F.col("count") > max_lines)
-    if oversized.isEmpty():
-        spread = lines.repartition("file_name")
-    else:
-        cut_point = F.when(F.col("count").isNotNull(), F.col("line_id"))
-        spread = lines.join(as_lookup(oversized), "file_name", "left").repartitionByRange("file_name", cut_point)
-    return spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line_text")
+    return restored.fillna("", ["file_name"])
+
+
+def _listing(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """The ``path`` and ``file_name`` of the files below some folders, none of which is opened."""
+    files = spark.read.format("binaryFile").schema(_LISTING_LAYOUT).load(folders, basePath=root)
+    return files.select("path", "file_name")
+
+
+def _concatenate(parts: DataFrame, target: str) -> None:
+    """Stream the parts in each folder into one file, in the folder of the same name below ``target``."""
+
+    def locate(path: str) -> tuple[FileSystem, str]:
+        scheme, authority, location = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
+        storage, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+        return storage, root.rstrip("/") + location
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                storage, folder = locate(f"{target}/{row['folder']}")
+                storage.create_dir(folder)
+                # Readers skip a hidden name, so they see the file whole or not at all, however often a task runs.
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+                with storage.open_output_stream(draft) as whole:
+                    for source, path in map(locate, row["paths"]):
+                        with source.open_input_stream(path) as part:
+                            shutil.copyfileobj(part, whole, 2**22)
+                storage.move(draft, f"{folder}/{RESTORED_FILE}")
+            yield batch.select(["folder"])
+
+    # Parts are numbered in the order of their ranges, and a longer number is a greater one.
+    paths = F.sort_array(F.collect_list(F.struct(F.length("path"), "path")))["path"].alias("paths")
+    folders = parts.groupBy(F.element_at(F.split("path", "/"), -2).alias("folder")).agg(paths)
+    # The rows are tiny but stand for much work, so adaptive execution must not merge their partitions.
+    spread = folders.repartition(parts.sparkSession.sparkContext.defaultParallelism)
+    spread.mapInArrow(copy, "folder string").write.format("noop").mode("append").save()
