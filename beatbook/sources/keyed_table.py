@@ -5,6 +5,7 @@ rows of one upsert, and ``merged-N`` those of all upserts since the snapshot. An
 size of the change, not of the table. A folder counts once it is committed, so a write that stops midway
 is invisible and can be repeated. A table has one writer at a time.
 
+Before each commit, a manifest names the live folders and the new one, so nobody has to list the history.
 Nothing is ever deleted here, because a reader may still be at work on an older version.
 ``obsolete_folders`` lists what a retention job may remove.
 """
@@ -16,14 +17,15 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.ranking import newest
-from beatbook.session import small_frame
-from beatbook.sources import filesystem
+from beatbook.session import overridden, small_frame
+from beatbook.sources import bucketed, filesystem
 
 _FOLDER_NAME = re.compile(r"(changes|merged|snapshot)-(\d+)")
+_MANIFEST = "_MANIFEST"
 
 
 class _Write(NamedTuple):
@@ -35,7 +37,10 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. Null is a key value like any other.
+    """The table at ``path``. Null is a key value like any other, except in the column ``bucketed_by``.
+
+    A table that grows with the data names one of its keys there. Its snapshot is then never shuffled to be read,
+    and a :meth:`lookup` reads only part of it.
 
     Once ``compact_after`` folders of changes have piled up, they are merged into one. The snapshot itself
     is only rewritten when they have grown to ``rewrite_share`` of its size.
@@ -45,25 +50,32 @@ class KeyedTable:
     path: str
     schema: str
     keys: Sequence[str]
+    bucketed_by: str | None = None
     compact_after: int = 16
     rewrite_share: float = 0.25
 
     @property
     def version(self) -> int:
         """The number of the last committed write, -1 before the first."""
-        return next((write.version for write in self._newest_first() if self._is_committed(write)), -1)
+        return next((write.version for write in self._candidates() if self._is_committed(write)), -1)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't affect the returned DataFrame."""
-        live = self._live_writes()
-        if not live:
-            return small_frame(self.spark, [], self.schema)
-        snapshot = self._scan(live[0])
-        if len(live) == 1:
-            return snapshot
-        changes = self._scan(*live[1:])
-        same_key = reduce(operator.and_, (snapshot[key].eqNullSafe(changes[key]) for key in self.keys))
-        return snapshot.join(changes, same_key, "left_anti").unionByName(self._latest_rows(live[1:]))
+        return self._overlaid(*self.layers())
+
+    def layers(self, condition: Column | None = None) -> list[DataFrame]:
+        """The snapshot and, if there are any, the latest changes to it, both under a ``condition`` on the keys."""
+        snapshot, *changes = self._live_writes() or [None]
+        layers = [self._scan(snapshot) if snapshot else small_frame(self.spark, [], self.schema)]
+        layers += [self._latest_rows(changes)] if changes else []
+        return layers if condition is None else [layer.where(condition) for layer in layers]
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The table's rows that share their value of ``bucketed_by`` with one of ``rows``."""
+        wanted = self._aligned(rows.select(self.bucketed_by).distinct())
+        layers = self.layers(bucketed.scan_filter(rows, self.bucketed_by))
+        found = self._overlaid(*[layer.join(wanted, self.bucketed_by, "left_semi") for layer in layers])
+        return found.select(layers[0].columns)
 
     def written(self, version: int) -> DataFrame:
         """The rows that were given to the write numbered ``version``."""
@@ -95,20 +107,44 @@ class KeyedTable:
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions that a newer one has taken the place of."""
         version, live = self.version, self._live_writes()
-        return [self._folder(write) for write in self._newest_first() if write.version < version and write not in live]
+        return [self._folder(write) for write in self._history() if write.version < version and write not in live]
+
+    def _bucket_count(self) -> int | None:
+        live = self._live_writes() if self.bucketed_by else []
+        return bucketed.bucket_count(self.spark, self._folder(live[0])) if live else None
+
+    def _aligned(self, rows: DataFrame) -> DataFrame:
+        """Deal rows like the snapshot. Were they dealt more widely, a join would shuffle the snapshot to match."""
+        n_buckets = self._bucket_count()
+        return rows.repartition(n_buckets, self.bucketed_by) if n_buckets else rows
+
+    def _overlaid(self, snapshot: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        if changes is None:
+            return snapshot
+        changes = self._aligned(changes)
+        # Only plain equality lets a join use the buckets.
+        pairs = {key: (F.col(f"old.{key}"), F.col(f"new.{key}")) for key in self.keys}
+        same = [old == new if key == self.bucketed_by else old.eqNullSafe(new) for key, (old, new) in pairs.items()]
+        unchanged = snapshot.alias("old").join(changes.alias("new"), reduce(operator.and_, same), "left_anti")
+        return unchanged.unionByName(changes)
 
     def _check_is_next(self, version: int) -> None:
         if version <= self.version:
             raise ValueError(f"{self.path} is already at version {self.version}; can't write {version}.")
 
-    def _newest_first(self) -> list[_Write]:
+    def _history(self) -> list[_Write]:
         names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        return sorted((_Write(int(name[2]), name[1]) for name in names if name), reverse=True)
+        return [_Write(int(name[2]), name[1]) for name in names if name]
+
+    def _candidates(self) -> list[_Write]:
+        """Newest first, the writes that may be live: those of the manifest, or all if that can't be read."""
+        named = filesystem.read_note(self.spark, f"{self.path}/{_MANIFEST}") or self._history()
+        return sorted(map(_Write._make, named), reverse=True)
 
     def _live_writes(self) -> list[_Write]:
         """The newest committed snapshot, followed by the folders that hold the changes to it."""
         live: list[_Write] = []
-        for write in self._newest_first():
+        for write in self._candidates():
             is_merged_away = write.kind != "snapshot" and any(newer.kind == "merged" for newer in live)
             if not is_merged_away and self._is_committed(write):
                 live.insert(0, write)
@@ -131,9 +167,23 @@ class KeyedTable:
     def _bytes(self, write: _Write) -> int:
         return filesystem.size_in_bytes(self.spark, self._folder(write))
 
-    def _scan(self, *writes: _Write) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, writes))
+    def _is_bucketed(self, write: _Write) -> bool:
+        return self.bucketed_by is not None and write.kind == "snapshot"
+
+    def _scan(self, write: _Write) -> DataFrame:
+        if self._is_bucketed(write):
+            return bucketed.read(self.spark, self._folder(write), self.schema, self.bucketed_by)
+        return self.spark.read.schema(self.schema).parquet(self._folder(write))
 
     def _save(self, rows: DataFrame, write: _Write) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(write))
+        live = self._live_writes()
+        if self._is_bucketed(write):
+            bucketed.write(rows, self._folder(write), self.bucketed_by, sum(map(self._bytes, live)))
+        elif n_buckets := self._bucket_count():
+            # The rows may stem from a join with the snapshot, which stays in place if they are dealt like it.
+            with overridden(rows.sparkSession, {"spark.sql.shuffle.partitions": str(n_buckets)}):
+                rows.sortWithinPartitions(self.bucketed_by).write.mode("overwrite").parquet(self._folder(write))
+        else:
+            rows.write.mode("overwrite").parquet(self._folder(write))
+        filesystem.write_note(self.spark, f"{self.path}/{_MANIFEST}", [*live, write])
         filesystem.commit(self.spark, self._folder(write))

@@ -1,13 +1,12 @@
 """Running a stream into a table, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from beatbook.session import is_local
+from beatbook.session import is_local, overridden
 from beatbook.sources import filesystem
 from beatbook.sources.keyed_table import KeyedTable
 
@@ -21,21 +20,13 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a starting stream to copy them."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Values for the settings that the session leaves open. A starting stream copies them."""
     defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never coalesced, and each has a store of its own to open and commit.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def run(
@@ -50,7 +41,7 @@ def run(
     if must_resume and not filesystem.child_names(spark, progress_dir):
         raise FileNotFoundError(f"{progress_dir} is missing. Restore it, or start again in a new output folder.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _stream_defaults(spark):
+    with overridden(spark, _stream_defaults(spark)):
         query = writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -73,10 +64,11 @@ class LiveTable:
     name: str
     schema: str
     keys: tuple[str, ...]
+    bucketed_by: str | None = None
 
     def open(self, spark: SparkSession, output_dir: str) -> KeyedTable:
         """The table in a job's output folder."""
-        return KeyedTable(spark, f"{output_dir}/{self.name}", self.schema, self.keys)
+        return KeyedTable(spark, f"{output_dir}/{self.name}", self.schema, self.keys, self.bucketed_by)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The rows as of the last finished micro-batch."""

@@ -11,15 +11,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from beatbook import workspace
+from beatbook.catalog import QUERIES
 from beatbook.learning.prepare import complete_rows
 from beatbook.session import small_frame
-from beatbook.sources import synthetic
+from beatbook.sources import bucketed, filesystem, line_archive, synthetic
 from beatbook.sources.csv_export import read_export, read_header
 from beatbook.sources.keyed_table import KeyedTable
-from beatbook.sources.line_archive import restore_files
 from beatbook.sources.output import FORMATS, OutputFolder
 from beatbook.sources.schemas import INCIDENT_TYPES, TABLE_TYPES, ddl
-from tests.helpers import as_tuples, plan_of
+from tests.helpers import as_tuples, assert_same_rows, duck, plan_of, statement_of, write_tables
 
 PAIRS = "key string, value int"
 
@@ -46,25 +46,30 @@ def test_writing_again_replaces_that_table_and_nothing_else(spark, tmp_path):
             output.write(name, spark.range(1))
 
 
-def _restored(spark, tmp_path, **options):
-    lines = [(3 * number, "big.csv" if number % 5 else "small.csv", f"line {number}") for number in range(500)]
+def test_files_are_sorted_in_parts_but_restored_whole_with_the_header_first(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"})
+    monkeypatch.setattr(line_archive, "scratch_dir", lambda *_: str(tmp_path / "parts"))
+    folders = {"big.csv": "file_name=big.csv", "a b/c%41.csv": "file_name=a b%2Fc%2541.csv"}
+    lines = [(-number, name, "ID,Case Number") for number, name in enumerate(folders, start=1)]
+    lines += [(3 * number, list(folders)[number % 5 == 0], f"line {number}") for number in range(500)]
     frame = small_frame(spark, random.Random(1).sample(lines, len(lines)), ddl(TABLE_TYPES["incident_csv"]))
-    folder = Path(restore_files(frame, str(tmp_path), **options)) / "delivery=0"
-    parts = {name: sorted((folder / f"file_name={name}").glob("part-*")) for name in ("big.csv", "small.csv")}
-    for name, files in parts.items():
-        restored = [line for file in files for line in file.read_text().splitlines()]
-        assert restored == [text for _, file_name, text in lines if file_name == name]
-    return {name: len(files) for name, files in parts.items()}
+    delivery = Path(line_archive.restore_files(frame, str(tmp_path))) / "delivery=0"
+    assert len(list((tmp_path / "parts" / "lines" / folders["big.csv"]).glob("part-*"))) > 5
+    for name, folder in folders.items():
+        (file,) = (delivery / folder).iterdir()
+        assert file.read_text().splitlines() == [text for _, file_name, text in lines if file_name == name]
 
 
-def test_lines_are_restored_to_one_ordered_file_per_name(spark, tmp_path):
-    assert _restored(spark, tmp_path) == {"big.csv": 1, "small.csv": 1}
+def test_a_line_of_100000_cells_gives_its_first_14_in_every_job(spark, tmp_path):
+    record = '1,C,01/02/2024 03:04:05 PM,B,THEFT,"a ""b"",' + "," * 30_000 + '","L, M",true,false,007,1,2,2024,'
+    record += "01/03/2024 01:00:00 AM"
 
+    def archive(name, line):
+        return write_tables(tmp_path / name, incident_csv=[{"line_id": 1, "file_name": "f", "line_text": line}])
 
-def test_only_an_oversized_file_is_restored_in_parts(spark, tmp_path, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    n_parts = _restored(spark, tmp_path, max_lines=200)
-    assert n_parts["small.csv"] == 1 < n_parts["big.csv"]
+    plain, wide = archive("plain", record), archive("wide", record + ',"x,y",' * 49_993)
+    for name in ("ingest_incident_csv", "incident_analytics_report", "stream_csv_ingest"):
+        assert_same_rows(QUERIES[name](spark, wide), duck(plain, statement_of(name)))
 
 
 def test_an_export_with_other_columns_is_read_by_its_header(spark, tmp_path):
@@ -109,6 +114,29 @@ def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path
     assert {Path(folder).name for folder in kept} == {"snapshot-00000000", "changes-00000004", "merged-00000004"}
 
 
+def test_the_live_version_is_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=2)
+    table.upsert(small_frame(spark, [("a", 0)], PAIRS), 0)
+    with monkeypatch.context() as patch:
+        patch.delattr(filesystem, "child_names")
+        for version in range(1, 4):
+            table.upsert(small_frame(spark, [("b", version)], PAIRS), version)
+        assert (table.version, as_tuples(table.read())) == (3, [("a", 0), ("b", 3)])
+    # Deliberately cut short, as a reader would see it in the middle of a write.
+    (tmp_path / "_MANIFEST").write_text("[[2, ")
+    assert (table.version, as_tuples(table.read())) == (3, [("a", 0), ("b", 3)])
+
+
+@pytest.mark.parametrize("max_listed", [1, 100], ids=["by range", "by list"])
+def test_a_lookup_finds_the_current_rows_of_any_text(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(bucketed, "MAX_LISTED_VALUES", max_listed)
+    table = KeyedTable(spark, str(tmp_path / "it's here"), PAIRS, ["key"], bucketed_by="key")
+    table.upsert(small_frame(spark, [(key, 0) for key in ("", "a", "b", "it's \\ ${x}", "地")], PAIRS), 0)
+    table.upsert(small_frame(spark, [("a", 1), ("b", 1), ("c", 1)], PAIRS), 1)
+    wanted = [("", 0), ("a", 1), ("c", 1), ("it's \\ ${x}", 0), ("地", 0)]
+    assert as_tuples(table.lookup(small_frame(spark, [*wanted, ("a", 2), ("d", 2), (None, 2)], PAIRS))) == wanted
+
+
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(small_frame(spark, [("a", 1)], PAIRS), 0)
