@@ -1,6 +1,6 @@
 """Comparing the runs of each sweep. The input is ``runs`` with their metrics added."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -30,17 +30,19 @@ def place_by(metric: str = "auc") -> Column:
     return F.when(F.col(metric).isNotNull(), F.row_number().over(_best_first(metric)))
 
 
-def metric_rows(runs: DataFrame) -> DataFrame:
+def metric_rows(runs: DataFrame, metrics: Mapping[str, str] = COMPARED_METRICS) -> DataFrame:
     """One row per run and figure: the compared metrics and the four confusion counts."""
-    figures = {**COMPARED_METRICS, **{cell: cell for cell in CELLS}}
+    figures = {**metrics, **{cell: cell for cell in CELLS}}
     values = [F.col(column).cast("double").alias(name) for name, column in figures.items()]
     identity = ["sweep_id", "run_id", "model_name"]
     return runs.select(*identity, *values).unpivot(identity, list(figures), "metric", "value")
 
 
-def comparison(runs: DataFrame, model_names: Sequence[str] = MODEL_NAMES) -> DataFrame:
+def comparison(
+    runs: DataFrame, model_names: Sequence[str] = MODEL_NAMES, metrics: Mapping[str, str] = COMPARED_METRICS
+) -> DataFrame:
     """For each sweep, a row per metric and a column per model."""
-    figures = metric_rows(runs).where(F.col("metric").isin(*COMPARED_METRICS))
+    figures = metric_rows(runs, metrics).where(F.col("metric").isin(*metrics))
     columns = [F.max(F.when(F.col("model_name") == name, F.col("value"))).alias(name) for name in model_names]
     return figures.groupBy("sweep_id", "metric").agg(*columns)
 

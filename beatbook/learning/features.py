@@ -25,8 +25,9 @@ from beatbook.workspace import as_lookup
 CODES = {"primary_type": "crime_code", "domestic_str": "dom_code"}
 # The order of the feature vector.
 SLOTS = ("crime_code", "hour", "dom_code", "district")
-# A model holds all its categories in memory. More than this means ids or free text, not categories.
+# A model holds all its categories in memory. More than this usually means ids or free text, not categories.
 MAX_MODEL_CATEGORIES = 100_000
+MAX_CATEGORIES_SETTING = "spark.beatbook.maxCategories"
 
 
 def index_categories(rows: DataFrame, columns: Sequence[str] = tuple(CODES), weight: str | None = None) -> DataFrame:
@@ -52,11 +53,18 @@ def with_codes(rows: DataFrame, index: DataFrame) -> DataFrame:
     return rows
 
 
-def fit_indexers(index: DataFrame, codes: Mapping[str, str] = CODES) -> list[StringIndexerModel]:
-    """``index`` as one pipeline stage per column. The stages skip rows with a value outside it."""
-    entries = index.orderBy("code").take(MAX_MODEL_CATEGORIES + 1)
-    if len(entries) > MAX_MODEL_CATEGORIES:
-        raise ValueError(f"{list(codes)} hold more than {MAX_MODEL_CATEGORIES} categories.")
+def fit_indexers(
+    index: DataFrame, codes: Mapping[str, str] = CODES, max_categories: int | None = None
+) -> list[StringIndexerModel]:
+    """``index`` as one pipeline stage per column. The stages skip rows with a value outside it.
+
+    More than ``max_categories`` raise; none is ever dropped. The default is ``MAX_MODEL_CATEGORIES``, unless the
+    session sets ``spark.beatbook.maxCategories``.
+    """
+    limit = max_categories or int(index.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(MAX_MODEL_CATEGORIES)))
+    entries = index.orderBy("code").take(limit + 1)
+    if len(entries) > limit:
+        raise ValueError(f"{list(codes)} hold more than {limit} categories. Raise {MAX_CATEGORIES_SETTING} to allow it.")
     labels = {column: [entry.category for entry in entries if entry.feature == column] for column in codes}
     return [StringIndexerModel.from_labels(labels[column], column, code, "skip") for column, code in codes.items()]
 

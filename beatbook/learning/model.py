@@ -1,24 +1,48 @@
 """A trained classifier together with its category codes."""
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.learning.features import encoding_status
+from beatbook.learning.features import CODES, encoding_status
 from beatbook.learning.prepare import FEATURE_COLUMNS, with_features
 from beatbook.sources import filesystem
 from beatbook.workspace import as_lookup
 
+# A name of its own, because the input of a saved pipeline may already have a column ``domestic_str``.
+_FLAG_TEXT = "_domestic_text"
+
+
+def utc_now() -> datetime:
+    """The time in UTC, as the logs hold it: without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+class Timing(NamedTuple):
+    """When a model's fit began and how long it and the features took; all None if it wasn't fitted in this run."""
+
+    started_at: datetime | None = None
+    feature_seconds: float | None = None
+    fit_seconds: float | None = None
+
+    @property
+    def train_seconds(self) -> float | None:
+        """Both times together. Features that several models share count in full for each."""
+        return None if self.fit_seconds is None else self.feature_seconds + self.fit_seconds
+
 
 @dataclass(frozen=True)
 class ArrestModel:
     """``pipeline`` holds indexers, assembler and classifier, or is None if there was nothing to learn from."""
 
     pipeline: PipelineModel | None
-    train_seconds: float | None = None
+    timing: Timing = Timing()
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``status``, the ``probability`` of an arrest and the 0/1 ``prediction`` to a table or stream.
@@ -54,11 +78,13 @@ class ArrestModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save as the next version in ``folder``. Until that is complete, readers get the one before.
 
-        Each version's subfolder ``pipeline`` is a plain Spark ML pipeline that any application can load.
+        Each version's subfolder ``pipeline`` is a plain Spark ML pipeline that any application can load. It takes
+        ``primary_type``, ``hour``, ``domestic`` and ``district``, adds the ``probability`` of an arrest and the 0/1
+        ``prediction``, and skips rows with a missing feature or an unseen category.
         """
         version = f"{folder}/version-{max(_saved_versions(spark, folder), default=0) + 1}"
         if self.pipeline is not None:
-            self.pipeline.write().overwrite().save(f"{version}/pipeline")
+            _portable(self.pipeline).write().overwrite().save(f"{version}/pipeline")
         filesystem.commit(spark, version)
 
     @staticmethod
@@ -67,14 +93,43 @@ class ArrestModel:
         return bool(_saved_versions(spark, folder))
 
     @staticmethod
-    def load(spark: SparkSession, folder: str) -> "ArrestModel":
-        """The model that was last saved in ``folder``."""
+    def pipeline_path(spark: SparkSession, folder: str) -> str | None:
+        """Where the pipeline lies that was last saved in ``folder``; None if that model has none."""
         saved = _saved_versions(spark, folder)
         if not saved:
             raise FileNotFoundError(f"{folder} holds no complete model.")
         version = f"{folder}/version-{max(saved)}"
-        has_pipeline = "pipeline" in filesystem.child_names(spark, version)
-        return ArrestModel(PipelineModel.load(f"{version}/pipeline") if has_pipeline else None)
+        return f"{version}/pipeline" if "pipeline" in filesystem.child_names(spark, version) else None
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> "ArrestModel":
+        """The model that was last saved in ``folder``."""
+        path = ArrestModel.pipeline_path(spark, folder)
+        if path is None:
+            return ArrestModel(None)
+        stages = [stage for stage in PipelineModel.load(path).stages if not isinstance(stage, SQLTransformer)]
+        type_indexer, flag_indexer, *rest = stages
+        return ArrestModel(PipelineModel([type_indexer, flag_indexer.setInputCol("domestic_str"), *rest]))
+
+
+def _portable(pipeline: PipelineModel) -> PipelineModel:
+    """The pipeline between two SQL stages, which give all kinds of model the same input and output."""
+    type_indexer, flag_indexer, assembler, classifier = pipeline.stages
+    working = [_FLAG_TEXT, *CODES.values(), "features", "prediction"]
+    chance = "least(greatest(prediction, 0D), 1D)"
+    if classifier.hasParam("probabilityCol"):
+        # SQL can't index a vector, but a dense one prints as a JSON array without loss.
+        chance = "from_json(CAST(probability AS STRING), 'array<double>')[1]"
+        working += ["rawPrediction", "probability"]
+    first = SQLTransformer(
+        statement=f"SELECT *, CAST(domestic AS STRING) AS {_FLAG_TEXT} FROM __THIS__ "
+        "WHERE hour IS NOT NULL AND district IS NOT NULL"
+    )
+    last = SQLTransformer(
+        statement=f"SELECT * EXCEPT ({', '.join(working)}), {chance} AS probability, "
+        f"CAST({chance} > 0.5D AS INT) AS prediction FROM __THIS__"
+    )
+    return PipelineModel([first, type_indexer, flag_indexer.copy().setInputCol(_FLAG_TEXT), assembler, classifier, last])
 
 
 def _chance(classifier: Model) -> Column:

@@ -20,7 +20,11 @@ from beatbook.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
-_RUN_SCHEMA = "run_id int, model_name string, train_seconds double, n_complete bigint, n_train bigint, n_test bigint"
+_RUN_SCHEMA = (
+    "run_id int, model_name string, started_at timestamp_ntz, feature_seconds double, fit_seconds double, "
+    "train_seconds double, n_complete bigint, n_train bigint, n_test bigint"
+)
+_COMPARED = leaderboard.COMPARED_METRICS | {name: name for name in ("feature_seconds", "fit_seconds")}
 _METRICS = ("auc", "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
 
 
@@ -49,30 +53,31 @@ class Sweep:
         return self.runs.select("model_name", *counts, *CELLS, *_METRICS, "champion")
 
     def comparison(self) -> DataFrame:
-        """A row per metric, training time included, and a column per model."""
-        usual_order = F.array_position(F.lit(list(leaderboard.COMPARED_METRICS)), F.col("metric"))
-        return leaderboard.comparison(self.runs, list(self.models)).drop("sweep_id").orderBy(usual_order)
+        """A row per metric, the training time and its two parts included, and a column per model."""
+        usual_order = F.array_position(F.lit(list(_COMPARED)), F.col("metric"))
+        return leaderboard.comparison(self.runs, list(self.models), _COMPARED).drop("sweep_id").orderBy(usual_order)
 
     def champion(self) -> DataFrame:
         """One row with the best and second-best model by ROC area; null where there is none."""
         return leaderboard.champions(self.runs).drop("sweep_id", "run_id")
 
 
-def run_sweep(cells: DataFrame) -> Sweep:
+def run_sweep(cells: DataFrame, timed: bool = True) -> Sweep:
     """Train the three classifiers on the cells with ``split_name`` 'train' and test on those with 'test'.
 
-    Cells of any other part only count towards ``n_complete``.
+    Cells of any other part only count towards ``n_complete``. A ``timed`` sweep fits the models in turn, and its
+    caller should run nothing else meanwhile. Otherwise they are fitted side by side.
     """
     cells = checkpointed(cells)
     n_complete, n_test = cells.agg(total("weight"), count_where(in_split("test"), "weight")).first()
     training_set = TrainingSet(part(cells, in_split("train")))
     log.info("Of %d complete rows, %d are for training and %d for testing", n_complete, training_set.n_rows, n_test)
-    models = training_set.fit_all()
+    models = training_set.fit_in_turn() if timed else training_set.fit_side_by_side()
 
     test_cells = cells.where(in_split("test"))
     scores = score_cells({run_id: (model, test_cells) for run_id, model in enumerate(models.values())})
     trained = [
-        (run_id, name, model.train_seconds, n_complete, training_set.n_rows, n_test)
+        (run_id, name, *model.timing, model.timing.train_seconds, n_complete, training_set.n_rows, n_test)
         for run_id, (name, model) in enumerate(models.items())
     ]
     runs = small_frame(cells.sparkSession, trained, _RUN_SCHEMA)

@@ -1,7 +1,6 @@
 """Fitting Spark ML classifiers to weighted cells so that they learn what they would from single rows."""
 
 import logging
-import math
 import time
 from collections.abc import Sequence
 
@@ -15,7 +14,7 @@ from beatbook.evaluation.leaderboard import MODEL_NAMES
 from beatbook.functions.draws import SEED
 from beatbook.functions.rates import count_where, total
 from beatbook.learning.features import SLOTS, assembler, fit_indexers, index_categories
-from beatbook.learning.model import ArrestModel
+from beatbook.learning.model import ArrestModel, Timing, utc_now
 from beatbook.learning.prepare import FEATURE_COLUMNS, complete_rows, feature_cells
 from beatbook.session import in_parallel
 from beatbook.workspace import checkpointed
@@ -28,35 +27,42 @@ SETTINGS = {
     "forest": {"numTrees": 100, "maxDepth": 5, "maxBins": 64, "featureSubsetStrategy": "sqrt", "seed": SEED},
     "boosted": {"maxIter": 50, "maxDepth": 5, "maxBins": 64, "seed": SEED},
 }
+# A forest draws or omits each point as a whole, so a cell enters it in this many equal pieces, or row by row if it
+# has fewer rows. A tree then lacks a heavy cell altogether with a chance of e^-5, which is below 1%.
+PIECES_PER_CELL = 5
 
 # The variance of a 0/1 label is half its Gini impurity, so regression trees grow a Gini forest that predicts
 # the chance of an arrest. They also find the best split of the types, by ordering them by arrest rate.
 # Spark's classification trees order them by number of arrests, which misses small types with high rates.
 _LEARNERS = {"logistic": LogisticRegression, "forest": RandomForestRegressor, "boosted": GBTClassifier}
 _CELLS_PER_TASK = 6_000
-_BOOTSTRAP_UNITS = 20_000
 
 
 class TrainingSet:
-    """Cells to learn from, the ``encoder`` that they give, and the encoded ``points``. Models can share one."""
+    """Cells to learn from, the ``encoder`` that they give, and the encoded ``points``. Models can share one.
 
-    def __init__(self, cells: DataFrame) -> None:
+    ``feature_seconds`` is the time that it took to learn the category codes and to encode the cells.
+    """
+
+    def __init__(self, cells: DataFrame, max_categories: int | None = None) -> None:
         weight, identity = F.col("weight"), [*FEATURE_COLUMNS, "label"]
         self.spark = cells.sparkSession
         self.cells = checkpointed(cells.select(*identity, weight))
         n_cells, self.n_rows, self.n_arrests, self._squared_weights = self.cells.agg(
             F.count("*"), total(weight), count_where(F.col("label") == 1, "weight"), total(weight**2)
         ).first()
-        self._indexers = fit_indexers(index_categories(self.cells, weight="weight"))
+        started = time.perf_counter()
+        self._indexers = fit_indexers(index_categories(self.cells, weight="weight"), max_categories=max_categories)
         self.encoder = PipelineModel([*self._indexers, assembler()])
         # A fixed layout makes seeded models the same on every cluster.
         spread = self.cells.repartition(n_cells // _CELLS_PER_TASK + 1, *identity).sortWithinPartitions(*identity)
         self.points = checkpointed(self.encoder.transform(spread).select(*SLOTS, "features", "label", weight))
+        self.feature_seconds = time.perf_counter() - started
 
     @classmethod
-    def of_incidents(cls, incidents: DataFrame) -> "TrainingSet":
+    def of_incidents(cls, incidents: DataFrame, max_categories: int | None = None) -> "TrainingSet":
         """All complete incidents."""
-        return cls(feature_cells(complete_rows(incidents)))
+        return cls(feature_cells(complete_rows(incidents)), max_categories)
 
     @property
     def has_both_labels(self) -> bool:
@@ -73,19 +79,26 @@ class TrainingSet:
             return strength
         return strength * max(self.n_rows - self._squared_weights / self.n_rows, 0) / (self.n_rows - ddof)
 
-    def fit(self, name: str, **overrides) -> ArrestModel:
-        """Train one of the classifiers in ``SETTINGS``. ``overrides`` are further Spark ML parameters."""
+    def fit(self, name: str, pieces_per_cell: int = PIECES_PER_CELL, **overrides) -> ArrestModel:
+        """Train one of the classifiers in ``SETTINGS``. ``overrides`` are further Spark ML parameters.
+
+        More ``pieces_per_cell`` bring the forest's bootstrap closer to one of single rows, and take longer.
+        """
         if not self.n_rows:
             return ArrestModel(None)
-        started = time.perf_counter()
+        started_at, started = utc_now(), time.perf_counter()
         learner = self._learner(name, {**SETTINGS[name], **overrides})
-        classifier = learner.fit(self._bootstrap_units() if name == "forest" else self.points)
-        seconds = time.perf_counter() - started
-        log.info("Trained the %s model on %d rows in %.1f s", name, self.n_rows, seconds)
-        return ArrestModel(PipelineModel([*self.encoder.stages, classifier]), seconds)
+        classifier = learner.fit(self._in_pieces(pieces_per_cell) if name == "forest" else self.points)
+        timing = Timing(started_at, self.feature_seconds, time.perf_counter() - started)
+        log.info("Trained the %s model on %d rows in %.1f s", name, self.n_rows, timing.train_seconds)
+        return ArrestModel(PipelineModel([*self.encoder.stages, classifier]), timing)
+
+    def fit_in_turn(self, names: Sequence[str] = MODEL_NAMES) -> dict[str, ArrestModel]:
+        """Train several classifiers one after another, so that their times can be compared."""
+        return {name: self.fit(name) for name in names}
 
-    def fit_all(self, names: Sequence[str] = MODEL_NAMES) -> dict[str, ArrestModel]:
-        """Train several classifiers side by side; one alone would leave most cores idle."""
+    def fit_side_by_side(self, names: Sequence[str] = MODEL_NAMES) -> dict[str, ArrestModel]:
+        """Train several classifiers at once. That is faster, but they compete for cores and their times mean little."""
         return dict(zip(names, in_parallel(self.spark, self.fit, names), strict=True))
 
     def _learner(self, name: str, settings: dict) -> Estimator:
@@ -97,10 +110,8 @@ class TrainingSet:
             adapted = {"maxBins": max(settings["maxBins"], n_categories), "cacheNodeIds": name == "forest"}
         return _LEARNERS[name](**settings | adapted, weightCol="weight")
 
-    def _bootstrap_units(self) -> DataFrame:
-        """Cut heavy cells into equal pieces, because a forest draws or omits each point as a whole.
-
-        A small table is thereby drawn row by row, and no piece of a large one is big enough to sway a tree.
-        """
-        pieces = F.ceil(F.col("weight") / math.ceil(self.n_rows / _BOOTSTRAP_UNITS)).cast("int")
+    def _in_pieces(self, pieces_per_cell: int) -> DataFrame:
+        if pieces_per_cell < 1:
+            raise ValueError("pieces_per_cell must be at least 1.")
+        pieces = F.least("weight", F.lit(pieces_per_cell)).cast("int")
         return self.points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))

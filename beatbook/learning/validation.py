@@ -84,6 +84,6 @@ def backtest_latest_year(incidents: DataFrame) -> DataFrame:
     cells = checkpointed(feature_cells(complete_rows(require(incidents, "incident_year")), "incident_year"))
     latest_year = cells.agg(F.max("incident_year")).first()[0]
     split_name = F.when(F.col("incident_year") == latest_year, "test").otherwise("train")
-    runs = run_sweep(cells.withColumn("split_name", split_name)).runs
+    runs = run_sweep(cells.withColumn("split_name", split_name), timed=False).runs
     n_arrests = F.col("n_positive").alias("n_arrests")
     return runs.select("model_name", "n_train", "n_test", "n_skipped", n_arrests, "auc", "accuracy")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.draws import SEED
 from beatbook.learning.holdout import Holdout
 from beatbook.learning.importance import impurity_importances
-from beatbook.learning.model import ArrestModel
+from beatbook.learning.model import ArrestModel, Timing
 from beatbook.learning.prepare import SOURCE_COLUMNS, complete_rows, feature_cells
 from beatbook.learning.sweep import Sweep, run_sweep
 from beatbook.learning.training import TrainingSet
@@ -53,9 +53,10 @@ def compare_models(
     return write_sweep(sweep, output)["model_metrics"]
 
 
-def _training_report(model_name: str, training_set: TrainingSet, model: ArrestModel) -> DataFrame:
-    row = (model_name, training_set.n_rows, model.train_seconds)
-    return small_frame(training_set.spark, [row], "model_name string, n_train bigint, train_seconds double")
+def _training_report(model_name: str, training_set: TrainingSet, timing: Timing) -> DataFrame:
+    row = (model_name, training_set.n_rows, timing.train_seconds, timing.feature_seconds, timing.fit_seconds)
+    schema = "model_name string, n_train bigint, train_seconds double, feature_seconds double, fit_seconds double"
+    return small_frame(training_set.spark, [row], schema)
 
 
 def train_and_score(incidents: DataFrame, model_name: str, output: OutputFolder) -> DataFrame:
@@ -65,7 +66,7 @@ def train_and_score(incidents: DataFrame, model_name: str, output: OutputFolder)
     """
     holdout = Holdout(incidents)
     model = holdout.training_set.fit(model_name)
-    output.write("training", _training_report(model_name, holdout.training_set, model))
+    output.write("training", _training_report(model_name, holdout.training_set, model.timing))
     features = ("primary_type", "hour", F.col("domestic_str").cast("boolean").alias("domestic"), "district")
     return holdout.scored_by(model).select("incident_id", *features, "label", "split_name", "probability", "prediction")
 
@@ -75,7 +76,7 @@ def train_and_save(incidents: DataFrame, model_dir: str, model_name: str = "fore
     training_set = TrainingSet.of_incidents(incidents)
     model = training_set.fit(model_name)
     model.save(training_set.spark, model_dir)
-    return _training_report(model_name, training_set, model)
+    return _training_report(model_name, training_set, model.timing)
 
 
 def _scores(rows: DataFrame, model_dir: str, *keys: str) -> DataFrame:

@@ -1,21 +1,19 @@
 """The whole study in one run: load, describe, report, model, and sum up."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.draws import SEED
 from beatbook.learning.features import beside_raw_values
-from beatbook.learning.prepare import feature_cells, in_split
+from beatbook.learning.prepare import feature_cells, in_split, with_model_columns
 from beatbook.learning.sweep import run_sweep
 from beatbook.operators.sampling import SAMPLE_FRACTION
 from beatbook.plans.ingest import ingest
 from beatbook.plans.modelling import sample_and_split, with_draw, write_sweep
 from beatbook.plans.report import write_reports
 from beatbook.quality.profile import describe_schema, preview
-from beatbook.session import in_parallel
 from beatbook.sources.output import OutputFolder
+from beatbook.workspace import staged
 
 RECORD_PREVIEW_ROWS = 3
 FEATURE_PREVIEW_ROWS = 5
@@ -52,13 +50,15 @@ def run_study(
 ) -> DataFrame:
     """Write everything that the analytics job and the model job do, plus previews; return ``findings``.
 
-    The records are parsed once into a Parquet table, from which both halves read only what they need.
-    Each record's ``sample_draw`` is stored with it, so that every step sees the same sample.
+    The records are parsed once into a working table, from which both halves read only what they need. Each
+    record's ``sample_draw`` is kept there, and only there, so that every step sees the same sample. The halves
+    run in turn, so that nothing competes with a timed fit.
     """
-    stored = ingest(with_draw(records, seed), OutputFolder(output.spark, output.path))
+    stored = staged(with_model_columns(with_draw(records, seed)))
     incidents, split_rows = stored.drop("sample_draw"), sample_and_split(stored, fraction)
-    halves = [partial(write_reports, incidents, output), partial(run_sweep, feature_cells(split_rows, "split_name"))]
-    reports, sweep = in_parallel(output.spark, lambda half: half(), halves)
+    ingest(incidents, output)
+    reports = write_reports(incidents, output)
+    sweep = run_sweep(feature_cells(split_rows, "split_name"))
 
     encoded = sweep.training_set.encoder.transform(split_rows.where(in_split("train")))
     output.write_all(

@@ -2,13 +2,14 @@
 
 import math
 import random
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from beatbook.catalog import QUERIES
@@ -16,8 +17,10 @@ from beatbook.learning import features, prepare, sql
 from beatbook.learning.holdout import Holdout
 from beatbook.learning.importance import impurity_importances, permutation_importances
 from beatbook.learning.model import ArrestModel
-from beatbook.learning.training import TrainingSet
+from beatbook.learning.training import SETTINGS, TrainingSet
+from beatbook.sources.synthetic import synthetic_incidents
 from beatbook.sources.tables import read_table
+from beatbook.workspace import checkpointed
 from tests.helpers import as_tuples, duck, incident, pairwise_auc, table_frame, type_rate_auc, write_tables
 
 FEATURES = ["primary_type", "hour", "domestic", "district"]
@@ -100,10 +103,24 @@ def test_joined_and_pipeline_vectors_agree_and_suit_a_classifier(spark, awkward_
     assert RandomForestClassifier(numTrees=2).fit(joined).numFeatures == 4
 
 
-def test_a_model_refuses_id_like_categories(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_MODEL_CATEGORIES", 3)
+def test_a_model_refuses_id_like_categories_unless_its_limit_is_raised(spark):
+    session = spark.newSession()
+    session.conf.set(features.MAX_CATEGORIES_SETTING, "3")
+    incidents = table_frame(session, "incidents", _planted(50))
     with pytest.raises(ValueError, match="more than 3 categories"):
-        TrainingSet.of_incidents(table_frame(spark, "incidents", _planted(50)))
+        TrainingSet.of_incidents(incidents)
+    assert TrainingSet.of_incidents(incidents, max_categories=6).n_rows == 50
+
+
+def test_a_forest_on_heavy_cells_agrees_with_one_on_rows_within_the_noise_of_seeds(spark):
+    incidents = synthetic_incidents(spark, 30_000).withColumn("district", F.col("district") % 2)
+    training_set = TrainingSet.of_incidents(incidents)
+    rows = checkpointed(training_set.encoder.transform(prepare.complete_rows(incidents)).select("features", "label"))
+    forests = [RandomForestRegressor(**SETTINGS["forest"] | {"seed": seed}).fit(rows) for seed in (1, 2, 3)]
+    forests.append(training_set.fit("forest").pipeline.stages[-1])
+    *on_rows, on_cells = (np.array(forest.transform(rows).select("prediction").toArrow()[0]) for forest in forests)
+    seed_noise = max(abs(one - other).mean() for one, other in combinations(on_rows, 2))
+    assert training_set.n_rows == 30_000 and abs(on_cells - np.mean(on_rows, axis=0)).mean() <= seed_noise
 
 
 def test_boosting_on_cells_equals_boosting_on_rows(spark, medium_dir):
