@@ -19,6 +19,15 @@ _SPANS_PER_SLICE = 4
 _LOOK_AHEAD_SLICE_SECONDS = 60
 
 
+def _bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), _KEY_BUCKETS).alias("_bucket")
+
+
+def _busy_buckets(rows: DataFrame, key: str, max_window_events: int) -> DataFrame:
+    busy_keys = rows.groupBy(key).count().where(F.col("count") > max_window_events)
+    return F.broadcast(busy_keys.select(_bucket_of(key)).distinct())
+
+
 def _events_within(span_seconds: int, *partition: str) -> Column:
     """The events in the span before a row. Two running sums take linear time; a sliding frame doesn't."""
     timeline = Window.partitionBy(*partition).orderBy("_second")
@@ -78,9 +87,8 @@ def look_back(
     Keys of up to ``max_window_events`` events take one shuffle; only busier ones are sliced. To find those,
     the keys are counted in ``census`` if given, such as the raw table that the events come from.
     """
-    bucket = F.pmod(F.xxhash64(key), _KEY_BUCKETS).alias("_bucket")
-    sizes = (events if census is None else census).groupBy(key).count()
-    busy_buckets = F.broadcast(sizes.where(F.col("count") > max_window_events).select(bucket).distinct())
+    bucket = _bucket_of(key)
+    busy_buckets = _busy_buckets(events if census is None else census, key, max_window_events)
 
     # Wrapped in a struct, a null kind can be joined on.
     helpers = {"_bucket": bucket, "_second": clock_seconds(F.col(time)), "_kind": F.struct(F.col(kind).alias("value"))}
@@ -92,19 +100,18 @@ def look_back(
     return quiet.unionByName(busy).withColumn("seconds_since", seconds_since).drop(*helpers, "_previous")
 
 
-def look_ahead(events: DataFrame, targets: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
-    """An as-of join: add the struct ``upcoming``, the key's first target at or after each event.
+def _look_ahead_by_window(events: DataFrame, targets: DataFrame, key: str, time: str) -> DataFrame:
+    soonest = F.min("_target").over(Window.partitionBy(key).orderBy(F.desc(time)))
+    marks = events.unionByName(targets, allowMissingColumns=True).withColumn("upcoming", soonest)
+    return marks.where(F.col("_target").isNull()).drop("_target")
 
-    It holds the target's ``time`` and ``tie_break``, of which the smaller wins at equal times, and is null
-    where no target follows. Keys and times aren't null.
-    """
 
+def _look_ahead_by_slices(events: DataFrame, targets: DataFrame, key: str, time: str) -> DataFrame:
     def soonest(*partition: str, order: str) -> Column:
         backwards = Window.partitionBy(*partition).orderBy(F.desc(order))
         return F.min("_target").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
 
-    marks = targets.select(key, time, F.struct(time, tie_break).alias("_target"))
-    marks = marks.unionByName(events.select(key, time), allowMissingColumns=True)
+    marks = targets.unionByName(events.select(key, time), allowMissingColumns=True)
     instants = marks.groupBy(key, time).agg(F.min("_target").alias("_target"))
     instants = instants.withColumn("_slice", F.floor(clock_seconds(F.col(time)) / _LOOK_AHEAD_SLICE_SECONDS))
 
@@ -116,3 +123,29 @@ def look_ahead(events: DataFrame, targets: DataFrame, key: str, time: str, tie_b
         .select(key, time, F.coalesce("_target", "_later", "_beyond").alias("upcoming"))
     )
     return events.join(answers, [key, time])
+
+
+def look_ahead(
+    events: DataFrame,
+    targets: DataFrame,
+    key: str,
+    time: str,
+    tie_break: str,
+    max_window_events: int = MAX_WINDOW_EVENTS,
+) -> DataFrame:
+    """An as-of join: add the struct ``upcoming``, the key's first target at or after each event.
+
+    It holds the target's ``time`` and ``tie_break``, of which the smaller wins at equal times, and is null
+    where no target follows. Keys and times aren't null.
+
+    The keys are counted first. Those of up to ``max_window_events`` rows take one shuffle; only busier ones are sliced.
+    """
+    sides = events, targets.select(key, time, F.struct(time, tie_break).alias("_target"))
+    busy_buckets = _busy_buckets(events.select(key).union(targets.select(key)), key, max_window_events)
+    if busy_buckets.isEmpty():
+        return _look_ahead_by_window(*sides, key, time)
+    quiet, busy = (
+        [side.select("*", _bucket_of(key)).join(busy_buckets, "_bucket", how).drop("_bucket") for side in sides]
+        for how in ("left_anti", "left_semi")
+    )
+    return _look_ahead_by_window(*quiet, key, time).unionByName(_look_ahead_by_slices(*busy, key, time))

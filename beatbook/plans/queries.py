@@ -5,7 +5,7 @@ Each writes below ``output_dir``, or without one into a scratch folder that last
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.plans import ingest, modelling, report, study
+from beatbook.plans import ingest, modelling, publishing, report, study
 from beatbook.sources.csv_export import read_export
 from beatbook.sources.line_archive import restore_files, unpack_lines
 from beatbook.sources.output import OutputFolder
@@ -60,6 +60,17 @@ def model_sweep_all_rows(spark: SparkSession, data_dir: str, output_dir: str | N
     return modelling.compare_models(read_table(spark, data_dir, "incidents"), _output(spark, output_dir), 1.0)
 
 
+def log_training_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and time the three classifiers in turn, and add the sweep to copies of the run and score logs."""
+    tables = [read_table(spark, data_dir, name) for name in ("incidents", "model_runs", "model_scores")]
+    return publishing.log_sweep(*tables, _output(spark, output_dir))
+
+
+def publish_portable_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the three classifiers as plain Spark ML pipelines, and show that they score alike once loaded."""
+    return publishing.publish_models(read_table(spark, data_dir, "incidents"), _output(spark, output_dir).path)
+
+
 def logistic_arrest_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every complete incident's chance of an arrest according to logistic regression."""
     incidents = read_table(spark, data_dir, "incidents")
@@ -89,14 +100,15 @@ def score_new_incidents(spark: SparkSession, data_dir: str, output_dir: str | No
 def merge_feed_into_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The incident table, one row per incident, after the feed's inserts, corrections and withdrawals."""
     store = IncidentStore(spark, f"{_output(spark, output_dir).path}/current_incidents")
-    store.initialise(read_table(spark, data_dir, "incidents"))
+    store.load(read_table(spark, data_dir, "incidents"))
     store.apply(read_table(spark, data_dir, "incident_feed"))
     return store.incidents()
 
 
 def refresh_summary_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The stored counts by type and year, as first written and after updating them from the feed."""
-    summary = type_year_summary(spark, f"{_output(spark, output_dir).path}/type_year_summary")
-    summary.initialise(read_table(spark, data_dir, "incidents"))
+    """The counts by type and year of the stored incidents, and after updating them from the feed."""
+    output = _output(spark, output_dir)
+    summary = type_year_summary(spark, f"{output.path}/type_year_summary")
+    before = output.write("summary_before_feed", summary.load(read_table(spark, data_dir, "incidents")))
     summary.apply(read_table(spark, data_dir, "incident_feed"))
-    return before_and_after(summary.table.written(0), summary.table.read())
+    return before_and_after(before, summary.table.read())

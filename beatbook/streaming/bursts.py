@@ -1,11 +1,11 @@
 """Flare-ups: runs of new reports on one block, each within 24 hours of the one before.
 
 Reports of one calendar day are always that close. So the stream keeps one row per block and day, which
-spreads a busy block over many tasks, and bursts are read off those rows. A late report that bridges two
-bursts only changes its own day.
+spreads a busy block over many tasks. Each micro-batch looks up the days of the blocks that it touches and replaces
+those blocks' lists of bursts, so two bursts that a late report bridges give way to one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.dates import hours, time_of
@@ -19,6 +19,15 @@ BLOCK_DAYS = LiveTable(
     "block_days",
     "block string, event_day date, first_at timestamp_ntz, last_at timestamp_ntz, reports bigint, arrests bigint",
     ("block", "event_day"),
+    bucketed_by="block",
+)
+# A block has fewer bursts than the calendar has days.
+BLOCK_BURSTS = LiveTable(
+    "block_bursts",
+    "block string, "
+    "bursts array<struct<first_at: timestamp_ntz, last_at: timestamp_ntz, reports: bigint, arrests: bigint>>",
+    ("block",),
+    bucketed_by="block",
 )
 
 
@@ -41,8 +50,14 @@ def bursts_of(block_days: DataFrame, min_reports: int = MIN_BURST_REPORTS) -> Da
     )
 
 
+def read_bursts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per burst, as of the last finished micro-batch. The stream may be running."""
+    return BLOCK_BURSTS.read(spark, output_dir).select("block", F.inline("bursts"))
+
+
 def track_bursts(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
-    """Keep ``BLOCK_DAYS`` current and return its bursts."""
+    """Keep ``BLOCK_DAYS`` and ``BLOCK_BURSTS`` current and return the bursts."""
+    spark = feed.sparkSession
     dated = with_required(require(feed, "block"), "occurred_at", time_of(F.col("date_text")))
     reports = each_new_report(dated, "block", "occurred_at", "arrest")
     days = reports.groupBy("block", F.col("occurred_at").cast("date").alias("event_day")).agg(
@@ -51,4 +66,10 @@ def track_bursts(feed: DataFrame, output_dir: str, interval: str | None = None)
         F.count("*").alias("reports"),
         F.count_if("arrest").alias("arrests"),
     )
-    return bursts_of(BLOCK_DAYS.maintain(days, output_dir, interval))
+
+    def regroup(changed_days: DataFrame) -> DataFrame:
+        found = bursts_of(BLOCK_DAYS.open(spark, output_dir).lookup(changed_days))
+        return found.groupBy("block").agg(F.collect_list(F.struct(*found.drop("block").columns)).alias("bursts"))
+
+    BLOCK_DAYS.maintain(days, output_dir, interval, derived={BLOCK_BURSTS: regroup})
+    return read_bursts(spark, output_dir)

@@ -9,6 +9,7 @@ from beatbook.streaming.messages import each_once
 from beatbook.streaming.runner import LiveTable, run
 from beatbook.upkeep.store import IncidentStore
 from beatbook.upkeep.versions import VERSION_ORDER, is_kind
+from beatbook.workspace import checkpointed
 
 FOLLOWUP_HOURS = 720
 
@@ -17,16 +18,19 @@ INCIDENT_STATES = LiveTable(
     "incident_id bigint, message_id bigint, updated_at timestamp_ntz, withdrawn boolean, primary_type string, "
     "location_description string, district int, arrest boolean, n_messages bigint",
     ("incident_id",),
+    bucketed_by="incident_id",
 )
 ARREST_EVENTS = LiveTable(
     "arrest_events",
     "message_id bigint, incident_id bigint, primary_type string, updated_at timestamp_ntz, arrest boolean",
-    ("message_id",),
+    ("incident_id", "message_id"),
+    bucketed_by="incident_id",
 )
 FOLLOWUPS = LiveTable(
     "followups",
     "message_id bigint, incident_id bigint, primary_type string, followup_id bigint, wait_seconds bigint",
     ("message_id",),
+    bucketed_by="message_id",
 )
 
 
@@ -37,7 +41,7 @@ def merge_into_store(incidents: DataFrame, feed: DataFrame, output_dir: str, int
     """
     spark = feed.sparkSession
     store = IncidentStore(spark, f"{output_dir}/current_incidents")
-    store.initialise(incidents)
+    store.load(incidents)
     writer = feed.writeStream.foreachBatch(lambda batch, _: store.apply(batch))
     run(spark, writer, store.table.path, interval)
     return store.incidents()
@@ -75,16 +79,15 @@ def match_followups(events: DataFrame) -> DataFrame:
 def track_followups(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """New reports without an arrest, each with the first amendment that records one.
 
-    Either may arrive first, and a better match may arrive at any time. So both kinds are kept, and each
-    micro-batch matches the incidents that it mentions afresh.
+    Either may arrive first, and a better match may arrive at any time. So both kinds are kept by incident,
+    and each micro-batch looks up the incidents that it mentions and matches them afresh.
     """
     spark = feed.sparkSession
     matters = (is_kind("new") & ~F.col("arrest")) | (is_kind("amend") & F.col("arrest"))
     events = each_once(feed.where(matters), "incident_id", "primary_type", "updated_at", "arrest")
 
     def rematch(arrived: DataFrame) -> DataFrame:
-        mentioned = arrived.select("incident_id").distinct()
-        return match_followups(ARREST_EVENTS.read(spark, output_dir).join(mentioned, "incident_id", "left_semi"))
+        return match_followups(checkpointed(ARREST_EVENTS.open(spark, output_dir).lookup(arrived)))
 
     ARREST_EVENTS.maintain(events, output_dir, interval, derived={FOLLOWUPS: rematch})
     return FOLLOWUPS.read(spark, output_dir)

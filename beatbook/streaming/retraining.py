@@ -2,8 +2,8 @@
 
 The weighted cells of the current incidents are kept up to date from the changes alone, so a new
 *generation* of models never rereads the table's features. Generation 0 learns from the stored incidents,
-and each micro-batch adds one. An incident's id decides for good whether it is held out, so no model of
-any generation has seen the incidents on which challengers and champion are compared.
+and each micro-batch that changes the cells adds one. An incident's id decides for good whether it is held out,
+so no model of any generation has seen the incidents on which challengers and champion are compared.
 """
 
 from collections.abc import Sequence
@@ -26,7 +26,7 @@ from beatbook.upkeep.running_tally import RunningTally
 CONTESTS = LiveTable(
     "contests",
     "generation int, model_name string, n_train bigint, n_holdout bigint, auc double, "
-    "champion_generation int, champion_name string, champion_auc double, promoted boolean",
+    "champion_generation int, champion_name string, champion_auc double, promoted boolean, cells_digest bigint",
     ("generation", "model_name"),
 )
 
@@ -62,25 +62,22 @@ class Retrainer:
         )
 
     def follow(self, incidents: DataFrame, feed: DataFrame, interval: str | None = None) -> DataFrame:
-        """Start from ``incidents`` on the first run, then retrain per micro-batch; return :meth:`history`."""
-        self._cells.initialise(incidents)
-        if self._contests.version < 0:
-            self._hold_contest(0)
-
-        def retrain(batch: DataFrame, batch_id: int) -> None:
-            if self._contests.version <= batch_id:
-                self._cells.apply(batch)
-                self._hold_contest(batch_id + 1)
-
-        writer = feed.writeStream.foreachBatch(retrain)
-        run(self._spark, writer, self._contests.path, interval, must_resume=self._contests.version > 0)
+        """Take in ``incidents``, then retrain after each micro-batch that changes anything; return :meth:`history`."""
+        self._cells.load(incidents)
+        self._retrain_if_changed()
+
+        def take_in(batch: DataFrame, _: int) -> None:
+            self._cells.apply(batch)
+            self._retrain_if_changed()
+
+        run(self._spark, feed.writeStream.foreachBatch(take_in), self._contests.path, interval)
         return self.history()
 
     def history(self) -> DataFrame:
         """Every challenger, the champion that it met, and whether it was promoted and is still in service."""
         champion = self._champion()
         is_latest = F.col("generation") == (champion.generation if champion else -1)
-        return self._contests.read().withColumn("in_service", F.col("promoted") & is_latest)
+        return self._contests.read().drop("cells_digest").withColumn("in_service", F.col("promoted") & is_latest)
 
     def model_in_service(self) -> ArrestModel:
         """The model that was promoted last; one that scores nothing if there is none yet."""
@@ -94,11 +91,17 @@ class Retrainer:
         promoted = self._contests.read().where("promoted").select("generation", "model_name")
         return promoted.orderBy(F.desc("generation")).first()
 
-    def _hold_contest(self, generation: int) -> None:
+    def _retrain_if_changed(self) -> None:
+        """Compare with the cells of the last contest, not with those before the batch, which may be a repeat."""
+        cells, generation = self._cells.table.read(), self._contests.version
+        digest = cells.agg(F.bit_xor(F.xxhash64(*cells.columns))).first()[0] or 0
+        if generation < 0 or self._contests.written(generation).first().cells_digest != digest:
+            self._hold_contest(generation + 1, cells, digest)
+
+    def _hold_contest(self, generation: int, cells: DataFrame, digest: int) -> None:
         """Train and judge one generation. Committing its log rows is what puts a winner in service."""
-        cells = self._cells.table.read()
         training_set, holdout = TrainingSet(cells.where(in_split("train"))), cells.where(in_split("test"))
-        challengers = training_set.fit_all(self._model_names)
+        challengers = training_set.fit_side_by_side(self._model_names)
         base_rate = training_set.n_arrests / max(training_set.n_rows, 1)
         champion_auc, *areas = _holdout_areas([self.model_in_service(), *challengers.values()], holdout, base_rate)
 
@@ -111,5 +114,5 @@ class Retrainer:
 
         sizes = training_set.n_rows, holdout.agg(total("weight")).first()[0]
         champion = (*(self._champion() or (None, None)), champion_auc)
-        rows = [(generation, name, *sizes, auc, *champion, name == winner) for name, auc in auc_of.items()]
+        rows = [(generation, name, *sizes, auc, *champion, name == winner, digest) for name, auc in auc_of.items()]
         self._contests.upsert(small_frame(self._spark, rows, CONTESTS.schema).coalesce(1), generation)

@@ -9,6 +9,7 @@ from beatbook.analytics.overview import tally
 from beatbook.functions.rates import total
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.upkeep.store import IncidentStore
+from beatbook.upkeep.versions import current_versions
 from beatbook.workspace import checkpointed
 
 _SUMMARY_KEYS = ("primary_type", "incident_year")
@@ -32,20 +33,22 @@ class RunningTally:
         measures: Sequence[str],
     ) -> None:
         self._store = IncidentStore(spark, f"{path}/counted_incidents", columns)
-        self._count, self._measures = count, measures
+        self._columns, self._count, self._measures = columns, count, measures
         shape = count(self._store.incidents())
         keys = [name for name in shape.columns if name not in measures]
         self.table = KeyedTable(spark, f"{path}/counts", shape.schema.toNullable().toDDL(), keys)
 
-    def initialise(self, incidents: DataFrame) -> None:
-        """Start from the last version of each of ``incidents``. An existing tally stays as it is."""
-        self._store.initialise(incidents)
+    def load(self, incidents: DataFrame) -> DataFrame:
+        """Take in the last version of each of ``incidents`` unless a newer one is known; return their own counts."""
+        is_new = self._store.table.version < 0
+        self._store.load(incidents)
         self._catch_up()
+        return self.table.read() if is_new else self._count(current_versions(incidents, *self._columns))
 
     def apply(self, feed: DataFrame) -> None:
         """Update the counts from change messages. Messages that were applied before change nothing."""
         self._catch_up()
-        before = checkpointed(self._store.mentioned_in(feed))
+        before = checkpointed(self._store.table.lookup(feed))
         changed = self._store.apply(feed, before)
         added = self._count(changed.where(~F.col("withdrawn")))
         retired = self._count(before.where(~F.col("withdrawn")).join(changed, "incident_id", "left_semi"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.ranking import newest
+from beatbook.sources.bucketed import scan_filter
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.schemas import INCIDENT_COLUMNS, INCIDENT_TYPES, ddl
 from beatbook.upkeep.versions import VERSION_ORDER, current_versions, is_kind
@@ -25,35 +26,33 @@ class IncidentStore:
         self._record = ["incident_id", *columns, "updated_at"]
         types = {name: INCIDENT_TYPES[name] for name in self._record}
         schema = ddl({**types, "message_id": "bigint", "withdrawn": "boolean"})
-        self.table = KeyedTable(spark, path, schema, ["incident_id"])
+        self.table = KeyedTable(spark, path, schema, ["incident_id"], bucketed_by="incident_id")
 
-    def initialise(self, incidents: DataFrame) -> None:
-        """Fill a new store with the last version of each of ``incidents``. An existing store stays as it is."""
-        if self.table.version < 0:
-            origin = {"message_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
-            self.table.replace(current_versions(incidents, *self._columns).withColumns(origin), 0)
-
-    def mentioned_in(self, feed: DataFrame) -> DataFrame:
-        """The stored rows, hidden ones included, of the incidents that ``feed`` has messages for."""
-        return self.table.read().join(feed.select("incident_id").distinct(), "incident_id", "left_semi")
+    def load(self, incidents: DataFrame) -> None:
+        """Take in the last version of each of ``incidents``, unless the store holds that or a newer one."""
+        origin = {"message_id": F.lit(None).cast("bigint"), "withdrawn": F.lit(False)}
+        self._write_newer(current_versions(incidents, *self._columns).withColumns(origin), self.table.layers())
 
     def apply(self, feed: DataFrame, mentioned: DataFrame | None = None) -> DataFrame:
         """Apply change messages, all or none, and return the rows that they changed.
 
-        Only the changed rows are written. Of the table, only the version columns are read, and nothing at
-        all if the caller already has the rows ``mentioned`` in the feed.
+        Only the changed rows are written. Of the table, only the version columns near the feed's ids are read,
+        and nothing at all if the caller has already looked up the rows ``mentioned`` in the feed.
         """
         changes = feed.select(*self._record, "message_id", is_kind("withdraw").alias("withdrawn"))
-        stored = self.mentioned_in(feed) if mentioned is None else mentioned
-        version = F.struct(*VERSION_ORDER)
-        winners = (
-            newest(changes, ["incident_id"], VERSION_ORDER)
-            .join(stored.select("incident_id", version.alias("stored_version")), "incident_id", "left")
-            .where(F.col("stored_version").isNull() | (version > F.col("stored_version")))
-        )
-        self.table.upsert(winners.drop("stored_version"), self.table.version + 1)
+        stored = self.table.layers(scan_filter(feed, "incident_id")) if mentioned is None else [mentioned]
+        self._write_newer(newest(changes, ["incident_id"], VERSION_ORDER), stored)
         return self.table.written(self.table.version)
 
     def incidents(self) -> DataFrame:
         """The incidents that aren't withdrawn, as of now."""
         return self.table.read().where(~F.col("withdrawn")).select(*self._record)
+
+    def _write_newer(self, offered: DataFrame, stored: Sequence[DataFrame]) -> None:
+        """Versions only ever rise, so a row wins if it beats each layer on its own, and these needn't be merged."""
+        version = F.struct(*VERSION_ORDER)
+        is_outdated = (F.col("incident_id") == F.col("stored_id")) & (version <= F.col("stored_version"))
+        for layer in stored:
+            versions = layer.select("incident_id", version).toDF("stored_id", "stored_version")
+            offered = offered.join(versions, is_outdated, "left_anti")
+        self.table.upsert(offered, self.table.version + 1)

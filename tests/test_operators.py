@@ -130,7 +130,8 @@ def test_look_back_across_slices_gaps_and_a_hot_instant(spark, max_window_events
 
 
 @pytest.mark.parametrize("seconds", [1, 61])
-def test_look_ahead_across_slices_and_ties(spark, seconds):
+@pytest.mark.parametrize("max_window_events", [0, 100, 10_000])
+def test_look_ahead_across_slices_and_ties(spark, seconds, max_window_events):
     unit = timedelta(seconds=seconds, microseconds=7)
     events, targets = _events(2, 300, unit), _events(3, 60, unit)
     expected = [
@@ -138,7 +139,8 @@ def test_look_ahead_across_slices_and_ties(spark, seconds):
         for number, key, time, _ in events
     ]
     schema = "number int, key string, time timestamp_ntz, kind string"
-    found = look_ahead(small_frame(spark, events, schema), small_frame(spark, targets, schema), "key", "time", "number")
+    sides = small_frame(spark, events, schema), small_frame(spark, targets, schema)
+    found = look_ahead(*sides, "key", "time", "number", max_window_events)
     assert as_tuples(found.select("number", "upcoming")) == expected
 
 

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from beatbook.catalog import QUERIES
 from beatbook.learning import sql as learning_sql
+from beatbook.learning.training import TrainingSet
 from beatbook.plans import sql as plans_sql
 from beatbook.sources.csv_export import stream_export
 from beatbook.sources.schemas import EXPORT_HEADER
@@ -37,7 +38,7 @@ FEED_JOBS = [
     (counts.track_type_rates, "type_rates", sql.STREAM_ARREST_RATE_BY_TYPE),
     (counts.track_daily_counts, "daily_counts", sql.STREAM_DAILY_DISTRICT_COUNTS),
     (counts.track_weekly_hotspots, "weekly_hotspots", sql.STREAM_LOCATION_HOTSPOTS),
-    (bursts.track_bursts, "block_days", sql.STREAM_BLOCK_BURSTS),
+    (bursts.track_bursts, "block_bursts", sql.STREAM_BLOCK_BURSTS),
     (changes.track_incident_states, "incident_states", sql.STREAM_CURRENT_INCIDENTS),
     (changes.track_followups, "followups", sql.STREAM_ARREST_FOLLOWUPS),
 ]
@@ -93,16 +94,48 @@ def test_the_store_follows_the_feed_across_a_stop(spark, awkward_dir, tmp_path,
     assert_same_rows(result, duck(awkward_dir, plans_sql.MERGE_FEED_INTO_INCIDENTS))
 
 
-def test_a_late_report_joins_two_bursts(spark, tmp_path):
-    landing, output, start = Landing(spark, tmp_path / "feed"), str(tmp_path / "out"), datetime(2026, 1, 1, 9)
+def _assert_states_while_running(spark, tmp_path, track, read, steps):
+    """Land each step's messages while the stream runs, and wait until ``read`` gives that step's rows."""
+    landing, output = Landing(spark, tmp_path / "feed"), str(tmp_path / "out")
+    job = threading.Thread(target=track, args=(landing.add(), output, "1 second"))
+    job.start()
+    try:
+        for number, (messages, expected) in enumerate(steps):
+            pq.write_table(arrow_table("incident_feed", messages), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(landing.folder / f"{number}.parquet")
+            deadline = time.monotonic() + 90
+            while as_tuples(read(spark, output)) != expected:
+                assert time.monotonic() < deadline
+                time.sleep(0.2)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join()
+
 
-    def after(*days):
-        reports = [message(day + 1, date_text=date_text(start + timedelta(days=day))) for day in days]
-        found = bursts.track_bursts(landing.add(arrow_table("incident_feed", reports)), output)
-        return as_tuples(found.select("first_at", "reports"))
+def test_a_late_report_joins_two_bursts_while_the_stream_runs(spark, tmp_path):
+    days = [datetime(2026, 1, 1, 9) + timedelta(days=day) for day in range(7)]
+    reports = [message(number, date_text=date_text(day)) for number, day in enumerate(days, start=1)]
+    elsewhere = [message(number, block="2 SIDE", date_text=date_text(days[0])) for number in (11, 12, 13)]
+    untouched = ("2 SIDE", days[0], days[0], 3, 0)
+    apart = [("1 MAIN", days[0], days[2], 3, 0), ("1 MAIN", days[4], days[6], 3, 0), untouched]
+    joined = [("1 MAIN", days[0], days[6], 7, 0), untouched]
+    steps = [(reports[:3] + reports[4:] + elsewhere, apart), ([reports[3]], joined)]
+    _assert_states_while_running(spark, tmp_path, bursts.track_bursts, bursts.read_bursts, steps)
 
-    assert after(0, 1, 2, 4, 5, 6) == [(start, 3), (start + timedelta(days=4), 3)]
-    assert after(3) == [(start, 7)]
+
+def test_follow_ups_open_only_the_stored_events_near_a_batch(spark, tmp_path):
+    landing, output = Landing(spark, tmp_path / "feed"), tmp_path / "out"
+    reports = arrow_table("incident_feed", [message(number) for number in range(1, 41)])
+    changes.track_followups(landing.add(reports), str(output))
+    files = list((output / "arrest_events" / "snapshot-00000000").glob("*.parquet"))
+    others = [file for file in files if 7 not in pq.read_table(file)["incident_id"].to_pylist()]
+    for file in others:
+        # Deliberately corrupted, so that reading it would fail.
+        file.write_bytes(b"not Parquet")
+    amendment = arrow_table("incident_feed", [message(99, "amend", 7, arrest=True)])
+    found = changes.track_followups(landing.add(amendment), str(output))
+    assert others and as_tuples(found) == [(7, 7, "THEFT", 99, 0)]
 
 
 def test_a_file_that_lands_with_an_old_time_stamp_is_not_ignored(spark, tmp_path):
@@ -123,21 +156,8 @@ def test_a_table_without_its_progress_folder_is_refused(spark, tmp_path):
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
-    landing, output = Landing(spark, tmp_path / "feed"), str(tmp_path / "out")
-    job = threading.Thread(target=counts.track_type_rates, args=(landing.add(), output, "1 second"))
-    job.start()
-    try:
-        for number in (1, 2):
-            pq.write_table(arrow_table("incident_feed", [message(number)]), tmp_path / "next.parquet")
-            (tmp_path / "next.parquet").rename(landing.folder / f"{number}.parquet")
-            deadline = time.monotonic() + 90
-            while as_tuples(counts.TYPE_RATES.read(spark, output)) != [("THEFT", number, 0, None)]:
-                assert time.monotonic() < deadline
-                time.sleep(0.2)
-    finally:
-        for query in spark.streams.active:
-            query.stop()
-        job.join()
+    steps = [([message(number)], [("THEFT", number, 0, None)]) for number in (1, 2)]
+    _assert_states_while_running(spark, tmp_path, counts.track_type_rates, counts.TYPE_RATES.read, steps)
 
 
 def test_csv_files_are_loaded_once_each(spark, tmp_path):
@@ -212,7 +232,7 @@ def test_a_challenger_is_promoted_only_when_the_feed_makes_it_better(spark, tmp_
         feed = landing.add(*[arrow_table("incident_feed", batch) for batch in batches])
         return Retrainer(spark, output, ["logistic"]).follow(table_frame(spark, "incidents", stored), feed)
 
-    follow(more_of_the_same)
+    follow(more_of_the_same, more_of_the_same[:10])
     stop_before_commit("contests/changes-00000002")
     with pytest.raises(StreamingQueryException):
         follow(reversal)
@@ -233,6 +253,30 @@ def test_a_challenger_is_promoted_only_when_the_feed_makes_it_better(spark, tmp_
     assert served_prediction() == 0
 
 
+def test_the_best_of_three_challengers_is_promoted_and_redeliveries_train_nothing(spark, tmp_path, monkeypatch):
+    """The logistic model can't rank the middle of three codes first, so the forest wins; a tie keeps it in service."""
+    data, output = tmp_path / "data", str(tmp_path / "out")
+    data.mkdir()
+    cases = [{"primary_type": kind, "arrest": kind == "B"} for kind in "AAAABBC" * 40]
+    stored = [incident(number, **case) for number, case in enumerate(cases)]
+    pq.write_table(arrow_table("incidents", stored), data / "incidents.parquet")
+    landing = Landing(spark, data / "incident_feed.parquet")
+    batch = arrow_table("incident_feed", [message(1000 + number, **case) for number, case in enumerate(cases[:70])])
+    landing.add(batch)
+
+    history = QUERIES["stream_retrain_and_promote"](spark, str(data), output)
+    outcomes = history.selectExpr("generation", "model_name", "auc = 1", "champion_name", "promoted", "in_service")
+    assert as_tuples(outcomes) == [
+        (0, "boosted", True, None, False, False),
+        (0, "forest", True, None, True, True),
+        (0, "logistic", False, None, False, False),
+        *[(1, name, name != "logistic", "forest", False, False) for name in ("boosted", "forest", "logistic")],
+    ]
+    landing.add(batch)
+    monkeypatch.delattr(TrainingSet, "fit")
+    assert as_tuples(QUERIES["stream_retrain_and_promote"](spark, str(data), output)) == as_tuples(history)
+
+
 def test_retraining_on_nothing_promotes_nothing(spark, empty_dir):
     history = QUERIES["stream_retrain_and_promote"](spark, empty_dir).collect()
-    assert len(history) == 6 and not any(row.promoted or row.in_service for row in history)
+    assert len(history) == 3 and not any(row.promoted or row.in_service for row in history)

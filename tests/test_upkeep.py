@@ -1,13 +1,18 @@
 """The stored table and its summary don't depend on batching, order, repeats or interruptions."""
 
+import re
+from datetime import datetime
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from beatbook.catalog import QUERIES
 from beatbook.plans import sql
 from beatbook.sources.tables import read_table
 from beatbook.upkeep.running_tally import before_and_after, type_year_summary
 from beatbook.upkeep.store import IncidentStore
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, incident, message, statement_of, table_frame, write_tables
 
 
 def _batches(spark, data_dir):
@@ -19,7 +24,7 @@ def test_store_applies_batches_in_any_order_and_twice(spark, awkward_dir, tmp_pa
     incidents = read_table(spark, awkward_dir, "incidents")
     for batch in _batches(spark, awkward_dir):
         store = IncidentStore(spark, str(tmp_path))
-        store.initialise(incidents)
+        store.load(incidents)
         store.apply(batch)
     assert store.apply(read_table(spark, awkward_dir, "incident_feed")).isEmpty()
     assert_same_rows(store.incidents(), duck(awkward_dir, sql.MERGE_FEED_INTO_INCIDENTS))
@@ -27,7 +32,7 @@ def test_store_applies_batches_in_any_order_and_twice(spark, awkward_dir, tmp_pa
 
 def test_store_is_unchanged_by_a_run_that_stops_midway(spark, awkward_dir, tmp_path, stop_before_commit):
     store, feed = IncidentStore(spark, str(tmp_path)), read_table(spark, awkward_dir, "incident_feed")
-    store.initialise(read_table(spark, awkward_dir, "incidents"))
+    store.load(read_table(spark, awkward_dir, "incidents"))
     before = store.incidents().toArrow()
     stop_before_commit("changes-00000001")
     with pytest.raises(InterruptedError):
@@ -41,7 +46,7 @@ def test_summary_follows_batches_and_recovers_from_a_stop_between_its_writes(
     spark, awkward_dir, tmp_path, stop_before_commit
 ):
     summary = type_year_summary(spark, str(tmp_path))
-    summary.initialise(read_table(spark, awkward_dir, "incidents"))
+    summary.load(read_table(spark, awkward_dir, "incidents"))
     batches = _batches(spark, awkward_dir)
     stop_before_commit("counts/snapshot-00000001")
     with pytest.raises(InterruptedError):
@@ -50,3 +55,50 @@ def test_summary_follows_batches_and_recovers_from_a_stop_between_its_writes(
         type_year_summary(spark, str(tmp_path)).apply(batch)
     result = before_and_after(summary.table.written(0), summary.table.read())
     assert_same_rows(result, duck(awkward_dir, sql.REFRESH_SUMMARY_FROM_FEED))
+
+
+@pytest.mark.parametrize("name", ["merge_feed_into_incidents", "refresh_summary_from_feed"])
+def test_a_rerun_takes_in_added_and_corrected_incidents(spark, tmp_path, name):
+    april, may = datetime(2024, 4, 1), datetime(2024, 5, 1)
+    stored = [incident(1), incident(2), incident(3)]
+    feed = [message(1, "withdraw", 2, updated_at=april), message(2, "amend", 3, primary_type="FED", updated_at=may)]
+    later = stored + [incident(4)] + [incident(number, primary_type="FIXED", updated_at=may) for number in (1, 2, 3)]
+    for label, incidents in (("first", stored), ("later", later)):
+        data_dir = write_tables(tmp_path / label, incidents=incidents, incident_feed=feed)
+        assert_same_rows(QUERIES[name](spark, data_dir, str(tmp_path / "out")), duck(data_dir, statement_of(name)))
+
+
+def _tree(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def _snapshot_scan(tree):
+    """The plan's line for the scan of the bucketed snapshot, and the lines of the operators above it."""
+    above = {}
+    for line in tree.splitlines():
+        depth = re.search(r"\w", line).start()
+        if "Bucketed: true" in line:
+            return line, "\n".join(text for level, text in above.items() if level < depth)
+        above[depth] = line
+    raise AssertionError("The snapshot isn't scanned by bucket.")
+
+
+def test_the_snapshot_is_never_shuffled_and_a_small_batch_reads_part_of_it(spark, tmp_path, configure, monkeypatch):
+    store = IncidentStore(spark, str(tmp_path))
+    store.load(table_frame(spark, "incidents", [incident(number) for number in range(100)]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "7"})
+    feed = table_frame(spark, "incident_feed", [message(1, "amend", 5)])
+    store.apply(feed)
+
+    writes, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, path):
+        writes.append(_tree(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    store.apply(feed)
+    for tree, n_buckets in ((_tree(store.incidents()), 4), (_tree(store.table.lookup(feed)), 1), (writes[0], 1)):
+        scan, above = _snapshot_scan(tree)
+        assert f"SelectedBucketsCount: {n_buckets} out of 4" in scan
+        assert "Join" in above and "Exchange" not in above
