@@ -1,13 +1,18 @@
 """The batch jobs from files to written tables, and their command line."""
 
 import math
+from datetime import timedelta
+from itertools import pairwise
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from beatbook import cli
 from beatbook.catalog import QUERIES
 from beatbook.learning import sql as learning_sql
 from beatbook.plans import sql
+from beatbook.session import small_frame
+from beatbook.sources.tables import read_table
 from tests.helpers import as_tuples, assert_same_rows, duck, pairwise_auc, type_rate_auc
 
 MODEL_COLUMNS = ["district", "primary_type", "hour", "domestic_str", "label"]
@@ -36,10 +41,12 @@ def _assert_sweep(spark, results, output, complete, fraction):
         return spark.read.parquet(str(output / name)).collect()
 
     comparison = {row.metric: row for row in written("model_comparison")}
-    assert set(comparison) == {"auc", "accuracy", "f1", "precision", "recall", "train_seconds"}
+    times = ("train_seconds", "feature_seconds", "fit_seconds")
+    assert set(comparison) == {"auc", "accuracy", "f1", "precision", "recall", *times}
     for name, row in results.items():
         assert (comparison["auc"][name], comparison["f1"][name]) == (row.auc, row.weighted_f1)
-        assert comparison["train_seconds"][name] > 0
+        whole, *parts = (comparison[time][name] for time in times)
+        assert whole == sum(parts) and min(parts) > 0
     assert [(row.model_name, row.auc) for row in written("champion")] == [(best, results[best].auc)]
     (counts,) = written("row_counts")
     assert counts.n_sample == results[best].n_train + results[best].n_test
@@ -56,6 +63,44 @@ def test_the_sweep_over_all_rows(spark, medium_dir, tmp_path):
     assert results["logistic"].auc < results["forest"].auc
 
 
+def test_a_logged_sweep_extends_both_logs_and_its_fits_do_not_overlap(spark, small_dir, tmp_path):
+    runs = QUERIES["log_training_sweep"](spark, small_dir, str(tmp_path)).orderBy("train_order").collect()
+    assert [(run.train_order, run.model_name) for run in runs] == [(1, "logistic"), (2, "forest"), (3, "boosted")]
+    for earlier, later in pairwise(runs):
+        assert later.started_at >= earlier.started_at + timedelta(seconds=earlier.fit_seconds - 0.01)
+
+    old_runs, old_scores = (read_table(spark, small_dir, name) for name in ("model_runs", "model_scores"))
+    new_runs, new_scores = (spark.read.parquet(str(tmp_path / name)) for name in ("model_runs", "model_scores"))
+    for old, new in ((old_runs, new_runs), (old_scores, new_scores)):
+        assert_same_rows(new.where(f"run_id < {runs[0].run_id}"), old.toArrow())
+    logged = new_runs.where(f"sweep_id = {runs[0].sweep_id}").select("run_id", "train_seconds")
+    assert as_tuples(logged) == [(run.run_id, run.feature_seconds + run.fit_seconds) for run in runs]
+    scores = new_scores.toPandas()
+    for run in runs:
+        own = scores[scores["run_id"] == run.run_id]
+        assert (len(own), own["score"].isna().sum()) == (run.n_complete - run.n_train, run.n_skipped)
+        assert run.auc == pytest.approx(pairwise_auc(own.dropna()["label"], own.dropna()["score"]))
+        assert (run.total_runs, run.total_scores) == (old_runs.count() + 3, old_scores.count() + 3 * run.n_test)
+
+
+def test_published_models_need_nothing_but_spark(spark, small_dir, tmp_path):
+    rows = QUERIES["publish_portable_models"](spark, small_dir, str(tmp_path)).toPandas()
+    complete = duck(small_dir, learning_sql.ASSEMBLE_FEATURES).to_pandas()
+    assert (rows["probability"] == rows["trained_probability"]).all()
+    assert (rows["prediction"] == (rows["probability"] > 0.5)).all()
+
+    features = "primary_type string, hour int, domestic boolean, district int, domestic_str string"
+    for name in ("logistic", "forest", "boosted"):
+        own = rows[rows["model_name"] == name]
+        assert (own["n_rows"].sum(), own["arrests"].sum()) == (len(complete), complete["label"].sum())
+        _, kind, hour, domestic, district, *_, chance, prediction = next(own.itertuples(index=False))
+        cases = [(kind, hour), ("NEVER SEEN", hour), (None, hour), (kind, None)]
+        probes = small_frame(spark, [(*case, domestic, district, "mine") for case in cases], features)
+        pipeline = PipelineModel.load(str(tmp_path / "models" / name / "version-1" / "pipeline"))
+        assert all(type(stage).__module__.startswith("pyspark.") for stage in pipeline.stages)
+        assert pipeline.transform(probes).collect() == [(kind, hour, domestic, district, "mine", chance, prediction)]
+
+
 def test_the_study_delivers_what_the_two_jobs_do(spark, large_dir, tmp_path):
     records = duck(large_dir, sql.INGEST_INCIDENT_CSV).to_pandas()
     complete = records.dropna(subset=MODEL_COLUMNS)
@@ -139,6 +184,20 @@ def test_command_line_studies_synthetic_incidents(spark, tmp_path):
     (findings,) = _command(spark, "study", "--synthetic", 10_000, *options).collect()
     assert (findings.records, findings.top_rate_type, findings.top_feature) == (10_000, "NARCOTICS", "crime_code")
     assert findings.champion in ("forest", "boosted") and findings.champion_auc > 0.8
+    ingested = _command(spark, "ingest", "--synthetic", 10_000, "--output", tmp_path / "plain", "--format", "json")
+    published = [sorted(spark.read.text(str(out / "incidents")).collect()) for out in (tmp_path, tmp_path / "plain")]
+    assert published[0] == published[1] and len(published[0]) == ingested.count()
+
+
+def test_the_entry_point_runs_a_job_prints_its_result_and_stops_its_session(spark, tmp_path, capsys, monkeypatch):
+    stops = []
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(spark, "stop", lambda: stops.append("stopped"))
+    export = tmp_path / "export.csv"
+    export.write_text("1,C,01/02/2024 03:04:05 PM,B,THEFT,D,STREET,true,false,007,1,2,2024,\n")
+    cli.main(["report", "--input", str(export), "--output", str(tmp_path / "out")])
+    assert "STREET" in capsys.readouterr().out and stops == ["stopped"]
+    assert as_tuples(spark.read.parquet(str(tmp_path / "out" / "yearly_chart"))) == [(2024, 1)]
 
 
 def test_command_line_saves_a_model_and_scores_an_export_with_it(spark, tmp_path):
