@@ -64,7 +64,7 @@ def fit_indexers(
     limit = max_categories or int(index.sparkSession.conf.get(MAX_CATEGORIES_SETTING, str(MAX_MODEL_CATEGORIES)))
     entries = index.orderBy("code").take(limit + 1)
     if len(entries) > limit:
-        raise ValueError(f"{list(codes)} hold more than {limit} categories. Raise {MAX_CATEGORIES_SETTING} to allow it.")
+        raise ValueError(f"{list(codes)} hold more than {limit} categories; see {MAX_CATEGORIES_SETTING}.")
     labels = {column: [entry.category for entry in entries if entry.feature == column] for column in codes}
     return [StringIndexerModel.from_labels(labels[column], column, code, "skip") for column, code in codes.items()]
 

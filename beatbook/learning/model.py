@@ -129,7 +129,8 @@ def _portable(pipeline: PipelineModel) -> PipelineModel:
         statement=f"SELECT * EXCEPT ({', '.join(working)}), {chance} AS probability, "
         f"CAST({chance} > 0.5D AS INT) AS prediction FROM __THIS__"
     )
-    return PipelineModel([first, type_indexer, flag_indexer.copy().setInputCol(_FLAG_TEXT), assembler, classifier, last])
+    flag_indexer = flag_indexer.copy().setInputCol(_FLAG_TEXT)
+    return PipelineModel([first, type_indexer, flag_indexer, assembler, classifier, last])
 
 
 def _chance(classifier: Model) -> Column:

@@ -64,6 +64,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes; None for a folder."""
+    storage, location = _locate(spark, path)
+    status = storage.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as completely written."""
     storage, marker = _locate(spark, f"{folder}/{COMMIT_MARKER}")

@@ -62,7 +62,8 @@ def test_regimes_are_cut_at_the_wide_gap_and_pool_their_rates(check):
 
 def test_a_shift_splits_into_rates_and_mix(check):
     """Type A's rate rises by 0.2 at a mean share of 0.625, while B, with the higher rate, becomes rarer."""
-    cells = {(2020, "A"): (10, 1), (2020, "B"): (10, 9), (2021, "A"): (30, 9), (2021, "B"): (10, 9), (2023, "A"): (1, 1)}
+    cells = {(2020, "A"): (10, 1), (2020, "B"): (10, 9), (2021, "A"): (30, 9), (2021, "B"): (10, 9)}
+    cells[2023, "A"] = (1, 1)
     rows = [row for (year, name), n in cells.items() for row in _incidents(*n, incident_year=year, primary_type=name)]
     unknown = (None, None, None)
     expected = [(2020, 20, 0.5, *unknown), (2021, 40, 0.45, -0.05, 0.125, -0.175), (2023, 1, 1.0, *unknown)]
