@@ -82,4 +82,5 @@ def chunks_of(text: Column) -> Column:
 def excerpt(chunks: Column, start: Column, end: Column) -> Column:
     """The code points from ``start`` up to ``end``. Unlike ``substring``, this doesn't walk the text before them."""
     first, last = (start / _CHUNK_CHARS).cast("int"), (end / _CHUNK_CHARS).cast("int")
-    return F.substr(F.concat_ws("", F.slice(chunks, first + 1, last - first + 1)), start % _CHUNK_CHARS + 1, end - start)
+    around = F.concat_ws("", F.slice(chunks, first + 1, last - first + 1))
+    return F.substr(around, start % _CHUNK_CHARS + 1, end - start)

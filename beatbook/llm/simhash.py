@@ -52,10 +52,11 @@ def covering_masks(max_distance: int) -> np.ndarray:
     return np.packbits(kept, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _link_in_buckets(
-    masks: np.ndarray, max_distance: int, entries: pa.Table, left: np.ndarray, right: np.ndarray
-) -> pa.Table:
-    """A spanning forest of the links inside buckets: once sorted, entries meet those 1, 2, ... places further on."""
+def _link_in_buckets(masks: np.ndarray, max_distance: int, entries: pa.Table, *_tiles: np.ndarray) -> pa.Table:
+    """A spanning forest of the links inside buckets: once sorted, entries meet those 1, 2, ... places further on.
+
+    A link that is found twice does no harm, so the two tiles are searched as one.
+    """
     keys, tables = entries["key"].to_numpy(), entries["table"].to_numpy()
     _, first_entry, of_entry = np.unique(keys, return_index=True, return_inverse=True)
     masked = keys & masks[tables]

@@ -6,7 +6,8 @@ WITH docs AS MATERIALIZED (
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
-    SELECT doc, place, list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+    SELECT doc, place,
+        list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
     FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
 ), repeats AS (
     SELECT doc, count(DISTINCT place + step) AS n_repeat_words

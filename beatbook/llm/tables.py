@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.sources import filesystem
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -11,10 +13,20 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+_SMALL_FILE_BYTES = 64 * 2**20
+_BYTES_PER_TASK = 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in ``SCHEMAS``.
+
+    A table that is one small file is dealt over the cores, because Spark would leave all its texts to one task.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows, size = spark.read.schema(SCHEMAS[name]).parquet(path), filesystem.file_size(spark, path)
+    if size is None or not 2 * _BYTES_PER_TASK <= size <= _SMALL_FILE_BYTES:
+        return rows
+    return rows.repartition(min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
 
 
 def is_held_out() -> Column:

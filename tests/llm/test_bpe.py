@@ -45,7 +45,7 @@ def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, vocabulary):
 
 def test_a_document_may_span_batches_but_must_arrive_in_order(monkeypatch):
     def folded(*batches):
-        made = [pa.record_batch({"head": places, "position": places, "part": list(map(str, places))}) for places in batches]
+        made = [pa.record_batch({"head": at, "position": at, "part": list(map(str, at))}) for at in batches]
         return [whole for batch in bpe._fold_runs(iter(made)) for whole in batch["whole"].to_pylist()]
 
     monkeypatch.setattr(bpe, "_ROWS_PER_FOLD", 2)
