@@ -5,6 +5,8 @@ last return the columns of ``documents``, with ``n_chars`` following the text wh
 are dropped, and an empty table gives an empty one. Texts of any length are read whole, and any column may be null.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from beatbook.llm import packing, pii, quality, simhash, toxicity
 from beatbook.llm.tables import is_held_out, read_corpus_table
 from beatbook.llm.tasks import compactly_staged
 from beatbook.llm.vocabulary import Vocabulary
+from beatbook.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = compactly_staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own and write the pieces."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the pieces")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
