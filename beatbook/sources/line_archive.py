@@ -11,6 +11,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.operators.columns import ensure_columns
+from beatbook.session import overridden
 from beatbook.sources import filesystem
 from beatbook.sources.csv_export import parse_lines
 from beatbook.sources.tables import landing_reader
@@ -19,7 +21,6 @@ from beatbook.workspace import as_lookup, scratch_dir
 RESTORED_FILE = "lines.csv"
 
 _RESTORED_LAYOUT = "value string, delivery int, file_name string"
-_LISTING_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary, file_name string"
 
 
 def unpack_lines(lines: DataFrame, work_dir: str) -> str:
@@ -67,8 +68,9 @@ def _with_plain_names(restored: DataFrame) -> DataFrame:
 
 def _listing(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     """The ``path`` and ``file_name`` of the files below some folders, none of which is opened."""
-    files = spark.read.format("binaryFile").schema(_LISTING_LAYOUT).load(folders, basePath=root)
-    return files.select("path", "file_name")
+    with overridden(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        files = spark.read.format("binaryFile").load(folders, basePath=root)
+    return ensure_columns(files, {"file_name": F.lit("")}).select("path", "file_name")
 
 
 def _concatenate(parts: DataFrame, target: str) -> None:

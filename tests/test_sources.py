@@ -93,7 +93,7 @@ def test_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_pa
         assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(expected.items(), key=repr)
     table.compact()
     assert dict(spark.read.parquet(str(tmp_path / "snapshot-00000007")).collect()) == expected
-    kept = {str(folder) for folder in tmp_path.iterdir()} - set(table.obsolete_folders())
+    kept = {str(path) for path in tmp_path.iterdir() if path.is_dir()} - set(table.obsolete_folders())
     assert {Path(folder).name for folder in kept} == {"changes-00000007", "snapshot-00000007"}
 
 
@@ -110,7 +110,7 @@ def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, tmp_path
     table.upsert(small_frame(spark, [("b", 4)], PAIRS), 4)
     assert as_tuples(table.read()) == [(None, 2), ("a", 3), ("b", 4), ("c", 0)]
     assert as_tuples(table.written(4)) == [("b", 4)]
-    kept = {str(folder) for folder in tmp_path.iterdir()} - set(table.obsolete_folders())
+    kept = {str(path) for path in tmp_path.iterdir() if path.is_dir()} - set(table.obsolete_folders())
     assert {Path(folder).name for folder in kept} == {"snapshot-00000000", "changes-00000004", "merged-00000004"}
 
 
