@@ -18,7 +18,7 @@ from beatbook.llm.tasks import per_text
 from beatbook.operators.columns import require
 from beatbook.session import small_frame
 
-STARTER_PAGES = 500
+STARTER_PAGES = 600
 MAX_TRAINING_PAGES = 1_000
 MAX_TRAINING_PAGE_CHARS = 200_000
 

@@ -46,9 +46,10 @@ class Element:
 
 @dataclass
 class Block:
-    """Trimmed text with single spaces, its nearest block-level element, and the share of it inside links."""
+    """Trimmed text with single spaces, its block-level tag, the element around it, and its share inside links."""
 
     text: str
+    tag: str
     element: Element
     link_share: float
 
@@ -59,6 +60,7 @@ class _BlockParser(HTMLParser):
         self.stack, self.open_tags = [Element("body")], Counter()
         self.blocks: list[Block] = []
         self.pending: list[str] = []
+        self.holders: set[Element] = set()
         self.link_chars = 0
 
     def _container(self) -> Element:
@@ -67,8 +69,10 @@ class _BlockParser(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.pending).split()):
-            self.blocks.append(Block(text, self._container(), min(1.0, self.link_chars / len(text))))
-        self.pending, self.link_chars = [], 0
+            container = self._container()
+            element = self.holders.pop() if len(self.holders) == 1 else container
+            self.blocks.append(Block(text, container.tag, element, min(1.0, self.link_chars / len(text))))
+        self.pending, self.holders, self.link_chars = [], set(), 0
 
     def _pop(self) -> Element:
         element = self.stack.pop()
@@ -119,8 +123,9 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].unread:
             self.pending.append(data)
-            if self.open_tags["a"]:
-                self.link_chars += len(data.strip())
+            if not data.isspace():
+                self.holders.add(self.stack[-1])
+                self.link_chars += len(data) if self.open_tags["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Take ``<![...>`` for a comment, as browsers do. The base class raises on keywords that it doesn't know."""

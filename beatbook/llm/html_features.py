@@ -3,8 +3,9 @@
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import partial
 
-from beatbook.llm.html_blocks import HEADINGS, Block, Element
+from beatbook.llm.html_blocks import BLOCK_TAGS, HEADINGS, Block, Element
 
 # Words in the ids, classes and roles of elements, by the part of a page that they usually name.
 PART_WORDS = {
@@ -20,45 +21,70 @@ PART_WORDS = {
 }
 LANDMARK_TAGS = frozenset("article aside dialog footer form header main menu nav".split())
 TEXT_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
-N_JOINTS = 4
+N_JOINTS = 5
+
+Marks = dict[Element, frozenset[str]]
 
 _PART = re.compile("|".join(f"(?P<{part}>{words})" for part, words in PART_WORDS.items()))
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NOTICE_TEXT = re.compile("©|[Cc]ookie|[Ss]ubscribe|[Aa]dvertisement|[Ss]ponsored|rights reserved")
+_HOLDER_TAGS = BLOCK_TAGS - TEXT_TAGS
 _CONTENT_MARKS = frozenset(["article", "main", ".content"])
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element is not None:
-        yield element
+        if element.names or element.tag in BLOCK_TAGS:
+            yield element
         element = element.parent
 
 
 def _marks(element: Element) -> frozenset[str]:
     """The element's tag if it is a landmark, and the parts that its names suggest, each after a dot."""
-    words = _NAME_WORD.findall(_STATE_CLASS.sub("", element.names)) if element.names else ()
+    is_named = element.names and element.tag not in ("html", "body")
+    words = _NAME_WORD.findall(_STATE_CLASS.sub("", element.names)) if is_named else ()
     parts = {f".{found.lastgroup}" for word in words if (found := _PART.fullmatch(word.lower()))}
     marks = LANDMARK_TAGS & {element.tag} | parts
     return marks - _CONTENT_MARKS or marks
 
 
-def _densest(blocks: Sequence[Block], lineages: Sequence[list[Element]], marks: dict) -> Element:
-    """The element whose own paragraphs have the most text outside links. Those of side parts count for little."""
+def _densest(blocks: Sequence[Block], lineages: Sequence[list[Element]], marks: Marks) -> Element:
+    """The element whose own paragraphs have the most text outside links. Marked content counts most."""
     mass = Counter()
     for block, lineage in zip(blocks, lineages, strict=True):
-        is_aside = any(marks[element] - _CONTENT_MARKS for element in lineage)
-        weight = len(block.text) * (1 - block.link_share) * (0.01 if is_aside else 1)
-        holders = (element for element in lineage if element.tag not in TEXT_TAGS)
+        inside = frozenset().union(*map(marks.get, lineage))
+        standing = 0.01 if inside - _CONTENT_MARKS else 20 if "article" in inside else 4 if inside else 1
+        weight = len(block.text) * (1 - block.link_share) * standing
+        holders = (element for element in lineage if element.tag in _HOLDER_TAGS)
         for share, holder in zip((1, 0.6), holders):
             mass[holder] += share * weight
     return mass.most_common(1)[0][0]
 
 
-def _joint(earlier: list[Element], later: list[Element]) -> int:
-    """How two neighbouring blocks are related: 1 as siblings, 2 through few elements, 3 through more."""
-    steps = len(set(earlier) ^ set(later))
-    return 1 if steps <= 2 else 2 if steps <= 4 else 3
+def _headline(blocks: Sequence[Block], densest: Element) -> int | None:
+    """The last first-level heading up to the end of the densest text, or else the first second-level one."""
+    tags = [block.tag for block in blocks[: densest.end_block]]
+    if "h1" in tags:
+        return len(tags) - 1 - tags[::-1].index("h1")
+    return tags.index("h2") if "h2" in tags else None
+
+
+def _joint(marks: Marks, earlier: list[Element], later: list[Element]) -> int:
+    """How neighbouring blocks are related: 1 as siblings, 2 through few elements, 3 through more, 4 by a side part."""
+    between = set(earlier) ^ set(later)
+    if any(marks[element] - _CONTENT_MARKS for element in between):
+        return 4
+    return 1 if len(between) <= 2 else 2 if len(between) <= 4 else 3
+
+
+def _place(block_number: int, scope: Element | None, n_blocks: int | None = None) -> str:
+    """Where a block lies relative to an element. Lying in one that has all ``n_blocks`` says little."""
+    if scope is None:
+        return "without"
+    if scope.end_block - scope.first_block == n_blocks:
+        return "in page-wide"
+    return "inside" if scope.holds(block_number) else "before" if block_number < scope.first_block else "after"
 
 
 def describe(blocks: Sequence[Block]) -> tuple[list[set[str]], list[int]]:
@@ -68,28 +94,36 @@ def describe(blocks: Sequence[Block]) -> tuple[list[set[str]], list[int]]:
     lineages = [list(_lineage(block.element)) for block in blocks]
     marks = {element: _marks(element) for element in set().union(*lineages)}
     densest = _densest(blocks, lineages, marks)
-    headline = next((i for i, block in enumerate(blocks) if block.element.tag == "h1"), None)
-    # A wrapper around the headline and the main text says nothing against its content, whatever it is called.
-    for element in _lineage(densest):
-        if element.end_block - element.first_block == len(blocks) or headline is not None and element.holds(headline):
-            marks[element] &= _CONTENT_MARKS
-    is_marked_up = any(found & _CONTENT_MARKS for found in marks.values())
+    headline = _headline(blocks, densest)
+    around = list(_lineage(densest))
+    with_headline = [element for element in around if headline is not None and element.holds(headline)]
+    whole_page = [element for element in around if element.end_block - element.first_block == len(blocks) > 5]
+    # A wrapper around a whole page, or its headline and main text, says nothing against them, whatever it is called.
+    for element in with_headline + whole_page:
+        marks[element] &= _CONTENT_MARKS
+    # Where the main text may end: with the nearest of its ancestors that is marked as content, or has the headline.
+    scopes = {
+        "content": next((element for element in around if marks[element] & _CONTENT_MARKS), None),
+        "headline": next(iter(with_headline), None),
+    }
 
     features = []
     for i, (block, lineage) in enumerate(zip(blocks, lineages, strict=True)):
-        marked = [marks[element] for element in lineage if marks[element]] or [{f"none, marked page {is_marked_up}"}]
-        place = "inside" if densest.holds(i) else "before" if i < densest.first_block else "after"
-        tag = "h2" if block.element.tag in HEADINGS - {"h1"} else block.element.tag
+        marked = [marks[element] for element in lineage if marks[element]] or [{"none"}]
+        place = _place(i, densest)
+        tag = "h2" if block.tag in HEADINGS - {"h1"} else block.tag
         inside = frozenset().union(*marked)
         features.append(
             {
-                "always",
+                f"paragraph of densest {densest in lineage[:2]}",
+                f"only block {len(blocks) == 1}",
                 f"tag {tag}",
                 f"{place} densest",
                 f"{place} densest, tag {tag}",
                 f"in content {bool(inside & _CONTENT_MARKS)}, tag {tag}",
                 f"only in content {inside <= _CONTENT_MARKS}",
                 f"in a side part {any(marks[element] - _CONTENT_MARKS for element in lineage)}",
+                *(f"{_place(i, scope, len(blocks))} scope of {name}" for name, scope in scopes.items()),
                 *(f"in {mark}" for mark in inside),
                 *(f"nearest {mark}" for mark in marked[0]),
                 f"length {min(max(len(block.text).bit_length(), 4), 9)}",
@@ -98,4 +132,4 @@ def describe(blocks: Sequence[Block]) -> tuple[list[set[str]], list[int]]:
                 f"notice words {len(block.text) < 300 and bool(_NOTICE_TEXT.search(block.text))}",
             }
         )
-    return features, [0, *map(_joint, lineages, lineages[1:])]
+    return features, [0, *map(partial(_joint, marks), lineages, lineages[1:])]

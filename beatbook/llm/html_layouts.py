@@ -5,6 +5,7 @@ names and the shape of the text alike. The filler has no language, and so the mo
 """
 
 import random
+from collections.abc import Callable
 
 # Each part of a page: its HTML5 tag, and names that sites give it.
 PARTS = {
@@ -25,6 +26,7 @@ PARTS = {
 }
 NOTICES = ("We use cookies.", "Subscribe today!", "Advertisement", "Sponsored", "All rights reserved.", "© 2020")
 
+_SECTIONS = ["<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>"]
 _FILLER = "a in do et non sed amet elit enim dolor ipsum lorem magna tempor aliqua veniam commodo voluptate".split()
 
 
@@ -36,10 +38,15 @@ class _Page:
         self.style = self.random.choices(["tags", "names", "mixed", "bare"], [3, 3, 3, 2])[0]
         self.main_lines: list[str] = []
 
-    def maybe(self, chance: float, *makers) -> str:
+    def in_style(self, style: str, make: Callable[[], str]) -> str:
+        usual, self.style = self.style, style
+        html, self.style = make(), usual
+        return html
+
+    def maybe(self, chance: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in makers if self.random.random() < chance)
 
-    def several(self, make, low: int, high: int) -> str:
+    def several(self, make: Callable[[], str], low: int, high: int) -> str:
         return "".join(make() for _ in range(self.random.randint(low, high)))
 
     def words(self, low: int, high: int) -> str:
@@ -61,6 +68,8 @@ class _Page:
         if by_tag and tag not in ("div", "section") and self.random.random() < 0.7:
             return f"<{tag}>{inner}</{tag}>"
         tag = tag if by_tag else "div"
+        if part == "advert" and "<" not in inner:
+            return f'<p><ins class="{self.random.choice(names.split())}">{inner}</ins></p>'
         return f'<{tag} class="{self.random.choice(names.split())}">{inner}</{tag}>'
 
     def loose(self, text: str) -> str:
@@ -105,7 +114,7 @@ class _Page:
             lambda: self.line(self.random.choice(["blockquote", "pre", "figcaption", "dd", "dt"]), self.sentence()): 2,
             lambda: f"<ul>{self.several(lambda: self.line('li', self.sentence(1, 20)), 2, 3)}</ul>": 1,
             lambda: f"<table><tr>{self.line('th', self.words(1, 3))}{self.line('td', self.words(1, 9))}</table>": 0.5,
-            lambda: self.side_part("advert", "advert", "sidebar", "form", "notice"): 2 * (self.style != "bare"),
+            lambda: self.in_style("mixed", lambda: self.side_part("advert", "advert", "sidebar", "form", "notice")): 2,
         }
         return self.random.choices(list(makers), list(makers.values()))[0]()
 
@@ -114,7 +123,9 @@ class _Page:
         title = self.maybe(0.9, lambda: self.line(self.random.choice(["h1"] * 5 + ["h2"]), self.sentence(1, 14)))
         title = self.maybe(0.3, lambda: self.part("title", title)) or title
         body = self.line(tag, self.sentence(1 if self.style != "bare" else 40, 120))
-        body += self.several(lambda: self.passage(tag), 0, 9)
+        section = self.random.choice(["{}"] * 6 + _SECTIONS)
+        body = section.format(body + self.several(lambda: self.passage(tag), 0, 3))
+        body += self.several(lambda: section.format(self.several(lambda: self.passage(tag), 1, 3)), 0, 3)
         body = self.maybe(0.3, lambda: self.part("body", body)) or body
         end = self.maybe(0.4 * (self.style != "bare"), lambda: self.side_part("share", "comments", "footer", "menu"))
         return self.part("article", title + body + end)
@@ -126,7 +137,13 @@ class _Page:
         def stray() -> str:
             return self.maybe(0.25, lambda: f"<div>{self.loose(self.notice())}</div>")
 
-        middle = some(0.2, "menu", "advert") + self.article() + some(0.35, "comments", "sidebar")
+        if self.random.random() < 0.05:
+            return self.line(self.random.choice(["p", "div", "br"]), self.sentence(1, 30))
+        if self.random.random() < 0.08 and self.style != "bare":
+            return some(0.25, "menu", "notice", "advert", "form", "sidebar", "footer")
+        after_article = "comments", "sidebar"
+        middle = some(0.2, "menu", "advert") + self.article()
+        middle += self.in_style("bare", lambda: some(0.1, *after_article)) or some(0.35, *after_article)
         middle = self.maybe(0.4, lambda: self.part("main", middle)) or middle
         columns = [middle, some(0.5, "sidebar")]
         self.random.shuffle(columns)
