@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.expressions import spare_name, text_or_empty, words_of
+from beatbook.llm.expressions import indices, let, spare_name, text_or_empty, words_of
 from beatbook.llm.tasks import compactly_staged, slices_of
 from beatbook.llm.vocabulary import Vocabulary, packed_ids
 from beatbook.session import small_frame
@@ -22,7 +22,8 @@ from beatbook.workspace import MAX_BROADCAST_BYTES
 
 _LEVELS_PER_DOUBLING = 8
 _BROADCAST_ROW_BYTES = 64
-_ROWS_PER_FOLD = 2**18
+_GROUP_SIZE = 8
+_ROWS_PER_FOLD = 2**16
 
 
 def word_table(words: DataFrame, vocabulary: Vocabulary, id_type: str) -> DataFrame:
@@ -72,16 +73,29 @@ def _fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield fold(pa.Table.from_batches(held))
 
 
-def _join_by_position(rows: DataFrame, head: Column, part: Column) -> DataFrame:
-    """Undo a ``posexplode_outer``: per document, its ``head`` struct and its parts joined as ``whole``.
+def _translated(rows: DataFrame, table: DataFrame, unknown: str | bytes) -> DataFrame:
+    """Join a row's ``items`` to a broadcast ``table`` of (item, part), and its parts by position to a ``whole``.
 
-    Only broadcast joins may lie in between. They leave a document's rows together and in order, so the
-    corpus needn't be shuffled word by word.
+    Broadcast joins leave a document's items together and in order, so the corpus isn't shuffled item by item. The
+    items travel in short groups, with one join per place in a group, because folding costs far more per row than
+    joining. The struct ``head`` is carried along.
     """
+
+    def grouped(items: Column) -> Column:
+        starts = indices(F.ceil(F.size(items) / _GROUP_SIZE).cast("int"))
+        return F.transform(starts, lambda i: F.slice(items, i * _GROUP_SIZE + 1, _GROUP_SIZE))
+
+    rows = rows.select("head", let(F.col("items"), grouped).alias("groups"))
+    rows, parts = rows.select("head", F.posexplode_outer("groups").alias("position", "group")), []
+    for place in range(_GROUP_SIZE):
+        item, names = F.get("group", place), (f"item_{place}", f"part_{place}")
+        rows = rows.join(F.broadcast(table.toDF(*names)), item == F.col(names[0]), "left")
+        parts.append(F.when(item.isNull(), F.lit(unknown[:0])).otherwise(F.coalesce(names[1], F.lit(unknown))))
+
     position = F.coalesce("position", F.lit(0))
-    rows = rows.select(F.when(position == 0, head).alias("head"), position.alias("position"), part.alias("part"))
-    schema = rows.select("head", F.col("part").alias("whole")).schema.toNullable()
-    return rows.mapInArrow(_fold_runs, schema)
+    head_once = F.when(position == 0, F.col("head"))
+    rows = rows.select(head_once, position, F.concat(*parts)).toDF("head", "position", "part")
+    return rows.mapInArrow(_fold_runs, rows.select("head", F.col("part").alias("whole")).schema.toNullable())
 
 
 def _fill_gaps(id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,19 +127,18 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     variant = F.lit(0) if ids_are_keys else F.xxhash64("text")
     key = F.struct("doc_id", "variant")
 
-    words = documents.select("doc_id", variant.alias("variant"), "text")
-    words = words.select("doc_id", "variant", F.posexplode_outer(words_of(text_or_empty())).alias("position", "word"))
+    split = documents.select("doc_id", variant.alias("variant"), words_of(text_or_empty()).alias("items"))
+    words = split.select("doc_id", "variant", F.posexplode_outer("items").alias("position", "word"))
     table = compactly_staged(word_table(words, vocabulary, id_type))
     is_rare = F.col("level") <= _highest_rare_level(table, max_broadcast_bytes)
-    frequent = F.broadcast(table.where(~is_rare).drop("level"))
+    frequent = table.where(~is_rare).drop("level")
 
-    rare = words.join(frequent, "word", "left_anti").join(table.where(is_rare), "word")
+    rare = words.join(F.broadcast(frequent), "word", "left_anti").join(table.where(is_rare), "word")
     fillings = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("fillings")
     rare = compactly_staged(rare.groupBy("doc_id", "variant").agg(fillings)).select(key.alias("head"), "fillings")
 
-    gap = F.lit(np.array(np.iinfo(id_type).max, id_type).tobytes())
-    part = F.when(F.col("word").isNull(), F.lit(b"")).otherwise(F.coalesce("ids", gap))
-    drafts = _join_by_position(words.join(frequent, "word", "left"), key, part)
+    gap = np.array(np.iinfo(id_type).max, id_type).tobytes()
+    drafts = _translated(split.select(key.alias("head"), "items"), frequent, gap)
     drafts = drafts.join(rare, "head", "left").select("head.doc_id", F.col("whole").alias("draft"), "fillings")
     schema = f"{drafts.select('doc_id').schema.toNullable().toDDL()}, ids array<int>, id_bytes binary"
     return drafts.mapInArrow(partial(_fill_gaps, id_type), schema)
@@ -137,12 +150,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens are kept. Null and unknown ids are skipped, and null or empty ``ids`` give empty text. Every row
     is returned once, with its other columns. The table of pieces has the vocabulary's size and is broadcast.
     """
-    vocabulary_rows = list(vocabulary.tokenizer().get_vocab().items())
-    pieces = small_frame(encoded.sparkSession, vocabulary_rows, "piece string, id int")
+    spaced_pieces = [(token_id, f" {piece}") for piece, token_id in vocabulary.tokenizer().get_vocab().items()]
+    pieces = compactly_staged(small_frame(encoded.sparkSession, spaced_pieces, "id int, piece string"))
     filler = spare_name(encoded, "filler")
     others = [F.col(f"`{name.replace('`', '``')}`") for name in encoded.drop("ids", "text").columns]
-    tokens = encoded.select(F.struct(*others or [F.lit(0).alias(filler)]).alias("others"), "ids")
-    tokens = tokens.select("others", F.posexplode_outer("ids").alias("position", "id"))
-    tokens = tokens.join(F.broadcast(pieces.withColumn("piece", F.concat(F.lit(" "), "piece"))), "id", "left")
-    texts = _join_by_position(tokens, F.col("others"), F.coalesce("piece", F.lit("")))
+    tokens = encoded.select(F.struct(*others or [F.lit(0).alias(filler)]), "ids").toDF("head", "items")
+    texts = _translated(tokens, pieces, "")
     return texts.select("head.*", F.substr("whole", F.lit(2)).alias("text")).drop(filler)
