@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.expressions import indices, let, spare_name, text_or_empty, words_of
-from beatbook.llm.tasks import compactly_staged, slices_of
+from beatbook.llm.staging import compactly_staged
+from beatbook.llm.tasks import slices_of
 from beatbook.llm.vocabulary import Vocabulary, packed_ids
 from beatbook.session import small_frame
 from beatbook.workspace import MAX_BROADCAST_BYTES

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.linking import DisjointSets, compare_in_tiles, with_components
-from beatbook.llm.tasks import compactly_staged
+from beatbook.llm.staging import compactly_staged
 
 MIN_COSINE = 0.98
 TILE_ROWS = 4_096

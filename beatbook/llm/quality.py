@@ -21,7 +21,7 @@ from beatbook.llm.expressions import (
     with_fields,
     words_of,
 )
-from beatbook.llm.tasks import compactly_staged
+from beatbook.llm.staging import compactly_staged
 from beatbook.workspace import as_lookup
 
 SYMBOL = "[#*$%&|<>]"

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.expressions import document_key, spare_name
 from beatbook.llm.linking import DisjointSets, compare_in_tiles, with_components
-from beatbook.llm.tasks import compactly_staged, per_text
+from beatbook.llm.staging import compactly_staged
+from beatbook.llm.tasks import per_text
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

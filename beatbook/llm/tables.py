@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from beatbook.sources import filesystem
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "embeddings": "vec_id bigint, embedding array<float>, label bigint",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
@@ -17,13 +18,22 @@ _SMALL_FILE_BYTES = 64 * 2**20
 _BYTES_PER_TASK = 2**20
 
 
+def _as_declared(rows: DataFrame, field: StructField) -> Column:
+    """The column in its declared type, or null if the table lacks it. Vectors keep their precision."""
+    if field.name not in rows.columns:
+        return F.lit(None).cast(field.dataType).alias(field.name)
+    column = F.col(field.name)
+    return column if isinstance(rows.schema[field.name].dataType, ArrayType) else column.cast(field.dataType)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``.
 
     A table that is one small file is dealt over the cores, because Spark would leave all its texts to one task.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows, size = spark.read.schema(SCHEMAS[name]).parquet(path), filesystem.file_size(spark, path)
+    stored, size = spark.read.parquet(path), filesystem.file_size(spark, path)
+    rows = stored.select([_as_declared(stored, field) for field in StructType.fromDDL(SCHEMAS[name])])
     if size is None or not 2 * _BYTES_PER_TASK <= size <= _SMALL_FILE_BYTES:
         return rows
     return rows.repartition(min(size // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism))

@@ -1,4 +1,4 @@
-"""Running Python on Arrow batches of texts, and keeping large intermediate results small."""
+"""Running Python on Arrow batches of texts."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -7,19 +7,11 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from beatbook.session import overridden
-from beatbook.workspace import staged
-
-_COMPACT_WRITE = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
 
 def per_text(function: Callable[[str], Any], returns: str, column: str = "text") -> Column:
     """Apply ``function`` to every text of a column, null as empty. A task decodes one text at a time."""
@@ -33,12 +25,6 @@ def per_text(function: Callable[[str], Any], returns: str, column: str = "text")
     return apply(column)
 
 
-def compactly_staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once onto shared storage, and have Spark free the shuffle files behind them right away."""
-    with overridden(rows.sparkSession, _COMPACT_WRITE):
-        return staged(rows)
-
-
 def slices_of(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds about ``max_bytes`` of a column without nulls, or one row."""
     for batch in batches:

@@ -3,7 +3,7 @@
 import numpy as np
 
 import corpus_pipeline
-from beatbook.llm.tasks import compactly_staged
+from beatbook.llm.staging import compactly_staged
 from beatbook.llm.vocabulary import Vocabulary
 from tests.llm.corpus import in_any_order, odd_documents, prose, table, with_clashes
 
