@@ -20,6 +20,7 @@ TURN_BREAK = "\n<|/|>\n"
 TRAINED_ROLE = "assistant"
 PART_TURNS = 2_048
 
+_LAST_PART = 2**63 - 1
 # Each control string's first character, and a pattern for the rest: this template's and those of related ones.
 _CONTROL_STRINGS = {"<": r"\||/?s>", "[": r"/?INST\]"}
 
@@ -79,23 +80,20 @@ def _rendered(segments: Column) -> Column:
 
 
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Cut the range of turn numbers of a long conversation into equal parts. Turns without one go into the last."""
-    number = F.col("turn").cast("double")
-    extents = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.ceil(F.count("*") / part_turns).alias("n_parts"), F.min(number).alias("low"), F.max(number).alias("high")
-    )
-    long = as_lookup(extents.where(F.col("n_parts") > 1))
-    share = (F.coalesce(number, "high") - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    part = F.coalesce(F.floor(share * F.col("n_parts")), F.lit(0)).cast("int")
-    return turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left").withColumn("part", part)
+    """Cut long conversations at every ``part_turns``-th turn number. Turns without one form the last part."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = as_lookup(sizes.where(F.col("count") > part_turns))
+    cut = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_PART))
+    joined = turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return joined.withColumn("part", F.when(F.col("count").isNull(), 0).otherwise(cut))
 
 
 def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Turn rows (``conv_id``, ``turn``, ``role``, ``text``) into ``conv_id``, ``part``, ``text`` and ``loss_spans``.
 
     The spans (``start``, ``end``; code points, end excluded) cover the assistant's texts and no marker. A conversation
-    is one row, part 0. One with more than ``part_turns`` turns comes in parts of about that many, so that no task
-    gathers it whole; their texts, joined in order, are a valid conversation with the same turns.
+    is one row, part 0. One with more than ``part_turns`` turns comes in parts that span that many turn numbers, so
+    that no task gathers it whole; their texts, joined in order, are a valid conversation with the same turns.
 
     A null role or text is empty, and texts of any length stay whole. Turns without a number come last, ties go by
     role and then text, and repeated rows are each a turn. Rows without a ``conv_id`` form one conversation. Other

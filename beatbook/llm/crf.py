@@ -54,7 +54,7 @@ def pair_marginals(scores: np.ndarray) -> np.ndarray:
     return joint / joint.sum(axis=(2, 3), keepdims=True)
 
 
-def train(chains: Sequence[Chain], n_joints: int, rounds: int = 80, penalty: float = 0.3) -> ChainModel:
+def train(chains: Sequence[Chain], n_joints: int, iterations: int = 80, penalty: float = 0.3) -> ChainModel:
     """Maximise the conditional likelihood less an L2 penalty, with a step size per weight (Rprop)."""
     if not chains:
         raise ValueError("There is nothing to train on.")
@@ -81,7 +81,7 @@ def train(chains: Sequence[Chain], n_joints: int, rounds: int = 80, penalty: flo
 
     parameters, heading = np.zeros((2, len(column_of) + 4 * n_joints))
     steps = np.full_like(parameters, 0.1)
-    for _ in range(rounds):
+    for _ in range(iterations):
         direction = np.sign(gradient(parameters))
         agreement = direction * heading
         steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1.0)

@@ -14,7 +14,7 @@ PRIOR_VOTES = 20
 UNSUPPORTED_CHANCE = 0.05
 DROPOUT_WEIGHT = 0.2
 
-_EM_ROUNDS = 100
+_EM_ITERATIONS = 100
 _NEWTON_STEPS = 30
 _RIDGE = 0.05
 _ASSUMED_ROWS = 5
@@ -33,7 +33,7 @@ def estimate_reliabilities(
     Rows that are ``is_certain`` are known to be positive. A prior counts as ``PRIOR_VOTES`` votes.
     """
     reliabilities = priors = np.array(priors)
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_ITERATIONS):
         chances = np.where(is_certain, 1.0, posteriors(votes, reliabilities))[:, None]
         right = counts @ ((votes > 0) * chances + (votes < 0) * (1 - chances))
         reliabilities = (right + PRIOR_VOTES * priors) / (counts @ (votes != 0) + PRIOR_VOTES)

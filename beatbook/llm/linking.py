@@ -48,7 +48,7 @@ def class_node(first_id: Column, key: Column) -> Column:
 
 
 def in_node_order(classes: pa.Table) -> pa.Table:
-    """Sort like :func:`class_node`, so that all tasks pick the same roots and few rounds are left to merge them."""
+    """Sort like :func:`class_node`, so that all tasks pick the same roots and few steps are left to merge them."""
     return classes.sort_by([("first_id", "ascending"), ("key", "ascending")])
 
 

@@ -22,8 +22,8 @@ GIVEN_NAMES = (
 )
 SURNAMES = (
     "Anderson Becker Bernard Davis Dubois Dupont Durand Fernández Fischer García González Johnson Jones López "
-    "Martin Martínez Meyer Miller Moreau Müller Pérez Rodríguez Sánchez Schmidt Schneider Smith Taylor Wagner Weber "
-    "Williams Wilson"
+    "Martin Martínez Meyer Miller Moreau Müller Pérez Rodríguez Sánchez Schmidt Schneider Smith Taylor "
+    "Wagner Weber Williams Wilson"
 )
 # Forms of address, words in the names of things other than people, and kinds of street.
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra"

@@ -28,7 +28,7 @@ def test_hostile_odd_and_very_long_conversations_read_back_exactly(spark):
         (rng.choice([None, *range(30)]), rng.choice([None, *range(-2, 6)]), rng.choice(roles), text)
         for text in [None, "", prose(1, 40_000)] + ["".join(rng.choices(parts, k=rng.randrange(8))) for _ in range(400)]
     ]
-    turns += turns[-20:] + [(99, 1000 * turn, rng.choice(roles), str(turn)) for turn in range(500)]
+    turns += turns[-20:] + [(99, turn, rng.choice(roles), str(turn)) for turn in [*range(-9, 500), 10**18]]
     expected = defaultdict(list)
     for conv_id, _, role, text in sorted(turns, key=lambda t: (t[1] is None, t[1] or 0, t[2] or "", t[3] or "")):
         expected[conv_id].append((role or "", text or ""))
