@@ -12,7 +12,7 @@ Nothing is ever deleted here, because a reader may still be at work on an older
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -57,7 +57,7 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last committed write, -1 before the first."""
-        return next((write.version for write in self._candidates() if self._is_committed(write)), -1)
+        return next((write.version for write in self._committed()), -1)
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes don't affect the returned DataFrame."""
@@ -136,17 +136,20 @@ class KeyedTable:
         names = map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
         return [_Write(int(name[2]), name[1]) for name in names if name]
 
-    def _candidates(self) -> list[_Write]:
-        """Newest first, the writes that may be live: those of the manifest, or all if that can't be read."""
-        named = filesystem.read_note(self.spark, f"{self.path}/{_MANIFEST}") or self._history()
-        return sorted(map(_Write._make, named), reverse=True)
+    def _committed(self) -> Iterator[_Write]:
+        """Newest first, the committed writes that the manifest names; all of them if it can't be read."""
+        manifest = filesystem.read_note(self.spark, f"{self.path}/{_MANIFEST}")
+        if manifest is None:
+            return filter(self._is_committed, sorted(self._history(), reverse=True))
+        *earlier, latest = map(_Write._make, manifest)
+        return reversed([*earlier, latest] if self._is_committed(latest) else earlier)
 
     def _live_writes(self) -> list[_Write]:
         """The newest committed snapshot, followed by the folders that hold the changes to it."""
         live: list[_Write] = []
-        for write in self._candidates():
+        for write in self._committed():
             is_merged_away = write.kind != "snapshot" and any(newer.kind == "merged" for newer in live)
-            if not is_merged_away and self._is_committed(write):
+            if not is_merged_away:
                 live.insert(0, write)
                 if write.kind == "snapshot":
                     break
