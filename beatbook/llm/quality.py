@@ -21,12 +21,15 @@ from beatbook.llm.expressions import (
     with_fields,
     words_of,
 )
-from beatbook.llm.staging import compactly_staged
+from beatbook.llm.staging import as_decisions, compactly_staged
 from beatbook.workspace import as_lookup
 
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
 
+_KEY_BYTES = 96
+_LINE_BYTES = 32
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -142,7 +145,7 @@ def apply_quality_rules(documents: DataFrame, limits: Limits = Limits(), host: s
     lines = compactly_staged(_hashed_lines(documents, key))
     frequent = lines.join(as_lookup(_frequent_lines(lines, limits)), "line_hash", "left_semi")
     removals = frequent.groupBy("key").agg(F.collect_set(F.struct("position", "n_words")))
-    removals = compactly_staged(removals.toDF(key_name, removal_name))
+    removals = as_decisions(removals.toDF(key_name, removal_name), _KEY_BYTES + _LINE_BYTES * F.size(removal_name))
 
     measured = with_fields(documents, text_measures(text_or_empty())).withColumn(key_name, key)
     removal, n_words = F.col(removal_name), F.col("n_words")

@@ -1,9 +1,10 @@
 """Intermediate results of the size of a corpus, kept as small as they can be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatbook.session import overridden
-from beatbook.workspace import staged
+from beatbook.workspace import MAX_BROADCAST_BYTES, staged
 
 _COMPACT_WRITE = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -15,3 +16,14 @@ def compactly_staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, and have Spark free the shuffle files behind them right away."""
     with overridden(rows.sparkSession, _COMPACT_WRITE):
         return staged(rows)
+
+
+def as_decisions(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Stage decisions about some documents, to be joined to all of them.
+
+    They are broadcast if their measured size allows, and the texts then stay where they are. Otherwise the join
+    shuffles the texts once, and adaptive execution splits its hot keys.
+    """
+    rows = compactly_staged(rows)
+    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if total_bytes <= MAX_BROADCAST_BYTES else rows

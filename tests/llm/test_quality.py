@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pyarrow as pa
 
-from beatbook.llm import queries, sql
+from beatbook.llm import queries, sql, staging
 from beatbook.llm.quality import Limits, apply_quality_rules
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import in_any_order, odd_documents, prose, table
@@ -42,7 +42,9 @@ def _by_brute_force(rows, limits):
         yield doc_id, len(words), len("".join(words)), n_symbols, n_dup_lines, n_repeats, failed, kept, clean
 
 
-def test_odd_and_random_documents_match_brute_force(spark):
+def test_odd_and_random_documents_match_brute_force_without_a_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 0)
     rng, limits = random.Random(1), Limits(max_line_documents=3, max_line_share=0.1)
     shared = [prose(seed, 1 + 3 * seed) for seed in range(12)] + ["Page 12  of 30", "page 07 OF 99\r", "", " ", "<#>"]
     rows = [(*row, None, None) for row in odd_documents()]
@@ -52,7 +54,7 @@ def test_odd_and_random_documents_match_brute_force(spark):
     judged = apply_quality_rules(table(spark, "documents", rows), limits)
     assert in_any_order(judged.select(COLUMNS).collect()) == in_any_order(_by_brute_force(rows, limits))
     assert tuple(judged.select("key", "Record", "removal", "`a.b`").first()) == ("mine",) * 4
-    assert not re.search("Python|Arrow|Pandas", plan_of(judged))
+    assert not re.search("Python|Arrow|Pandas|Broadcast", plan_of(judged))
 
 
 def test_a_line_goes_only_on_the_host_where_it_exceeds_the_limit_and_copies_count_once(spark):
