@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.expressions import document_key, spare_name
 from beatbook.llm.linking import DisjointSets, compare_in_tiles, with_components
-from beatbook.llm.staging import compactly_staged
+from beatbook.llm.staging import as_decisions, compactly_staged
 from beatbook.llm.tasks import per_text
 
 SHINGLE_WORDS = 4
@@ -24,6 +24,7 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 TILE_ROWS = 16_384
 
+_DECISION_BYTES = 96
 _LINKS = "key bigint, first_id bigint, root_key bigint, root_id bigint"
 
 
@@ -120,12 +121,20 @@ def drop_near_duplicates(
     It is the one with the smallest id. A tie goes to the smallest text hash, and of rows that are equal in id and
     text any one stays.
     """
-    linked = _linked_documents(documents, shingle_words, max_distance)
-    first = linked.where(F.col("is_root") & F.col("doc_id").eqNullSafe(F.col("component_id")))
     key, copy = spare_name(documents, "document"), spare_name(documents, "copy")
-    winners = first.groupBy("key").agg(F.min("document").alias(key)).select(key)
-
-    numbered = documents.withColumn(key, document_key())
-    numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
-    kept = numbered.where(F.col(copy) == 1).join(winners, key, "left_semi")
-    return kept.drop(key, copy)
+    is_first = (F.col("is_root") & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("is_first")
+    distinct = _linked_documents(documents, shingle_words, max_distance).groupBy("key", "document", is_first).count()
+    distinct = compactly_staged(distinct)
+    winners = distinct.where("is_first").groupBy("key").agg(F.min("document").alias("document"))
+    fates = distinct.join(winners.select("document", F.lit(True).alias("stays")), "document", "left")
+    # Most documents stay and occur once. Only the others need to be joined to the texts.
+    exceptions = fates.where(F.col("stays").isNull() | (F.col("count") > 1))
+    exceptions = as_decisions(exceptions.select(F.col("document").alias(key), "stays"), F.lit(_DECISION_BYTES))
+
+    keyed = documents.withColumn(key, document_key())
+    kept = keyed.join(exceptions, key, "left_anti")
+    if not distinct.where(F.col("count") > 1).isEmpty():
+        number = F.row_number().over(Window.partitionBy(key).orderBy("doc_id"))
+        copies = keyed.join(exceptions.where("stays"), key, "left_semi").withColumn(copy, number)
+        kept = kept.union(copies.where(F.col(copy) == 1).drop(copy))
+    return kept.drop(key)

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from beatbook.llm import queries, simhash
+from beatbook.llm import queries, simhash, staging
 from beatbook.session import small_frame
+from tests.helpers import plan_of
 from tests.llm.corpus import in_any_order, odd_documents, prose, smallest_reachable, stored, table
 
 
@@ -70,6 +71,15 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(stay)
 
 
+def test_texts_are_shuffled_once_if_the_decisions_are_too_many_to_broadcast(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(staging, "MAX_BROADCAST_BYTES", 0)
+    documents = staging.compactly_staged(table(spark, "documents", [(1, "a"), (2, "A"), (3, "b")]))
+    kept = simhash.drop_near_duplicates(documents)
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan_of(kept))) == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert simhash.near_duplicate_groups(table(spark, "documents", [])).collect() == []
 
