@@ -12,7 +12,7 @@ from tokenizers import AddedToken, Tokenizer
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,8 @@ class Vocabulary:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self.tokenizer()
+        # Callers pass each word once, so the model's cache of words would only cost time.
+        tokenizer.model._resize_cache(0)
         # With an id for the space, many words can be encoded in one call and told apart afterwards.
         tokenizer.add_special_tokens([AddedToken(" ", normalized=False)])
         space = tokenizer.token_to_id(" ")
