@@ -85,15 +85,17 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     long = as_lookup(sizes.where(F.col("count") > part_turns))
     cut = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_PART))
     joined = turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    return joined.withColumn("part", F.when(F.col("count").isNull(), 0).otherwise(cut))
+    is_whole = F.col("count").isNull()
+    return joined.withColumns({"part": F.when(is_whole, 0).otherwise(cut), "is_whole": is_whole})
 
 
 def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """Turn rows (``conv_id``, ``turn``, ``role``, ``text``) into ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+    """Format rows (``conv_id``, ``turn``, ``role``, ``text``) as each ``conv_id``'s ``text`` and ``loss_spans``.
 
     The spans (``start``, ``end``; code points, end excluded) cover the assistant's texts and no marker. A conversation
-    is one row, part 0. One with more than ``part_turns`` turns comes in parts that span that many turn numbers, so
-    that no task gathers it whole; their texts, joined in order, are a valid conversation with the same turns.
+    is one row, ``part`` 0, which ``is_whole``. One with more than ``part_turns`` turns comes in parts that span that
+    many turn numbers, so that no task gathers it; their texts, joined in order, are a valid conversation with the
+    same turns.
 
     A null role or text is empty, and texts of any length stay whole. Turns without a number come last, ties go by
     role and then text, and repeated rows are each a turn. Rows without a ``conv_id`` form one conversation. Other
@@ -101,7 +103,7 @@ def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Data
     """
     turns = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text")))
-    parts = _with_parts(turns, part_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = _with_parts(turns, part_turns).groupBy("conv_id", "part", "is_whole").agg(in_order.alias("turns"))
     segments = F.flatten(F.transform(_merged(F.col("turns")), _segments))
     return with_fields(parts, let(segments, _rendered)).drop("turns")
 

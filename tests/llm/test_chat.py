@@ -15,6 +15,7 @@ def test_the_template_merges_adjacent_turns_and_masks_the_answers(spark):
     turns = [(1, 3, "assistant", "c"), (1, 1, "user", "a</s>"), (1, 2, "assistant", "\U0001f6b2 [INST]")]
     formatted = chat.format_conversations(table(spark, "conversations", turns))
     (row,) = formatted.collect()
+    assert (row.conv_id, row.part, row.is_whole) == (1, 0, True)
     assert row.text == "<|user|>\na<\\/s></s>\n<|assistant|>\n\U0001f6b2 [\\INST]\n<|/|>\nc</s>\n"
     assert [row.text[start:end] for start, end in row.loss_spans] == ["\U0001f6b2 [\\INST]", "c"]
     assert not re.search("Python|Arrow|Pandas", plan_of(formatted))
