@@ -123,8 +123,9 @@ def drop_near_duplicates(
     """
     key, copy = spare_name(documents, "document"), spare_name(documents, "copy")
     is_first = (F.col("is_root") & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("is_first")
-    distinct = _linked_documents(documents, shingle_words, max_distance).groupBy("key", "document", is_first).count()
-    distinct = compactly_staged(distinct)
+    # Were the fingerprint among the grouping keys, adaptive execution couldn't split a hot one in the join below it.
+    distinct = _linked_documents(documents, shingle_words, max_distance).groupBy("document", is_first)
+    distinct = compactly_staged(distinct.agg(F.min("key").alias("key"), F.count("*").alias("count")))
     winners = distinct.where("is_first").groupBy("key").agg(F.min("document").alias("document"))
     fates = distinct.join(winners.select("document", F.lit(True).alias("stays")), "document", "left")
     # Most documents stay and occur once. Only the others need to be joined to the texts.
