@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.expressions import indices, let, spare_name, text_or_empty, words_of
+from beatbook.llm.expressions import spare_name, text_or_empty
 from beatbook.llm.staging import compactly_staged
 from beatbook.llm.tasks import slices_of
 from beatbook.llm.vocabulary import Vocabulary, packed_ids
@@ -23,10 +23,20 @@ from beatbook.workspace import MAX_BROADCAST_BYTES
 
 _LEVELS_PER_DOUBLING = 8
 _BROADCAST_ROW_BYTES = 64
-_GROUP_SIZE = 8
+# With many more joins in a row, the generated method grows too long for the JVM to compile it.
+_GROUP_SIZE = 12
+_GROUPS_PER_BLOCK = 64
 _ROWS_PER_FOLD = 2**16
 
 
+def _words(text: Column) -> Column:
+    """What lies between spaces and line feeds, which a plain split finds in a third of a pattern's time.
+
+    A word may thus be empty or hold other white space. The tokenizer drops that, so the ids are the same.
+    """
+    return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
+
+
 def word_table(words: DataFrame, vocabulary: Vocabulary, id_type: str) -> DataFrame:
     """Each distinct ``word`` with its packed ``ids``, and a ``level`` that grows with the logarithm of its count."""
 
@@ -74,26 +84,29 @@ def _fold_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield fold(pa.Table.from_batches(held))
 
 
+def _stretch_numbers(size: int) -> Column:
+    """A row for every ``size`` of the ``items``, numbered from 0, and one even if they are null or empty."""
+    return F.explode(F.sequence(F.lit(0), (F.greatest(F.size("items") - 1, F.lit(0)) / size).cast("int")))
+
+
 def _translated(rows: DataFrame, table: DataFrame, unknown: str | bytes) -> DataFrame:
     """Join a row's ``items`` to a broadcast ``table`` of (item, part), and its parts by position to a ``whole``.
 
     Broadcast joins leave a document's items together and in order, so the corpus isn't shuffled item by item. The
     items travel in short groups, with one join per place in a group, because folding costs far more per row than
-    joining. The struct ``head`` is carried along.
+    joining. A group is only a number, by which the joins read from a block of items. Generated code doesn't copy
+    that block, and its size bounds the copies where code generation is off. The struct ``head`` is carried along.
     """
-
-    def grouped(items: Column) -> Column:
-        starts = indices(F.ceil(F.size(items) / _GROUP_SIZE).cast("int"))
-        return F.transform(starts, lambda i: F.slice(items, i * _GROUP_SIZE + 1, _GROUP_SIZE))
-
-    rows = rows.select("head", let(F.col("items"), grouped).alias("groups"))
-    rows, parts = rows.select("head", F.posexplode_outer("groups").alias("position", "group")), []
+    block_size = _GROUPS_PER_BLOCK * _GROUP_SIZE
+    rows = rows.select("head", "items", _stretch_numbers(block_size).alias("block"))
+    rows = rows.withColumn("items", F.slice("items", F.col("block") * block_size + 1, block_size))
+    rows, parts = rows.withColumn("group", _stretch_numbers(_GROUP_SIZE)), []
     for place in range(_GROUP_SIZE):
-        item, names = F.get("group", place), (f"item_{place}", f"part_{place}")
+        item, names = F.get("items", F.col("group") * _GROUP_SIZE + place), (f"item_{place}", f"part_{place}")
         rows = rows.join(F.broadcast(table.toDF(*names)), item == F.col(names[0]), "left")
         parts.append(F.when(item.isNull(), F.lit(unknown[:0])).otherwise(F.coalesce(names[1], F.lit(unknown))))
 
-    position = F.coalesce("position", F.lit(0))
+    position = F.col("block") * _GROUPS_PER_BLOCK + F.col("group")
     head_once = F.when(position == 0, F.col("head"))
     rows = rows.select(head_once, position, F.concat(*parts)).toDF("head", "position", "part")
     return rows.mapInArrow(_fold_runs, rows.select("head", F.col("part").alias("whole")).schema.toNullable())
@@ -128,7 +141,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     variant = F.lit(0) if ids_are_keys else F.xxhash64("text")
     key = F.struct("doc_id", "variant")
 
-    split = documents.select("doc_id", variant.alias("variant"), words_of(text_or_empty()).alias("items"))
+    split = documents.select("doc_id", variant.alias("variant"), _words(text_or_empty()).alias("items"))
     words = split.select("doc_id", "variant", F.posexplode_outer("items").alias("position", "word"))
     table = compactly_staged(word_table(words, vocabulary, id_type))
     is_rare = F.col("level") <= _highest_rare_level(table, max_broadcast_bytes)

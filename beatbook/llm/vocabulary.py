@@ -43,7 +43,7 @@ class Vocabulary:
         return tokenizer
 
     def word_encoder(self) -> Callable[[Sequence[str]], pa.ListArray]:
-        """A function from words without ASCII white space to the ids of each. Make one per task."""
+        """A function from words without a space to the ids of each. Make one per task."""
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = self.tokenizer()

@@ -36,6 +36,17 @@ def test_odd_documents_match_the_library(spark, vocabulary, rows, max_broadcast_
     assert in_any_order(decoded.collect()) == in_any_order(_by_the_library(vocabulary, rows))
 
 
+def test_every_separator_and_every_length_around_a_group_or_block(spark, vocabulary):
+    block_size = bpe._GROUP_SIZE * bpe._GROUPS_PER_BLOCK
+    lengths = [edge + step for edge in (bpe._GROUP_SIZE, block_size, 2 * block_size) for step in (-1, 0, 1)]
+    texts = [" ".join("abcdefg"[i % 7] for i in range(length)) for length in lengths]
+    texts += [f"{gap}it's{gap}<|endoftext|>{gap}12{gap}" for gap in ("  ", "\t", "\r\n", " \n ", "\x0b", "\x0c")]
+    rows = list(enumerate(texts))
+    encoded = bpe.encode(table(spark, "documents", rows), vocabulary, max_broadcast_bytes=500)
+    decoded = bpe.decode(encoded.selectExpr("doc_id", "ids AS kept_ids", "id_bytes", "ids"), vocabulary)
+    assert in_any_order(decoded.collect()) == in_any_order(_by_the_library(vocabulary, rows))
+
+
 def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, vocabulary):
     encoded = small_frame(spark, [(None,), ([],), ([0, None, 10**6, -1, 1],)], "ids array<int>")
     assert in_any_order(bpe.decode(encoded, vocabulary).collect()) == in_any_order([("",), ("",), ('! "',)])
