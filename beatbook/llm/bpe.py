@@ -148,6 +148,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, max_broadcast_bytes: in
     frequent = table.where(~is_rare).drop("level")
 
     rare = words.join(F.broadcast(frequent), "word", "left_anti").join(table.where(is_rare), "word")
+    if ids_are_keys:
+        # The join scatters a document's words. Without repeated rows, a partial aggregate would only add bytes.
+        rare = rare.repartition("doc_id")
     fillings = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("fillings")
     rare = compactly_staged(rare.groupBy("doc_id", "variant").agg(fillings)).select(key.alias("head"), "fillings")
 
