@@ -9,10 +9,11 @@ text stays as it is.
 import operator
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.llm.expressions import chunks_of, excerpt, let, record, running, text_or_empty, with_fields
+from beatbook.llm.staging import compactly_staged
 from beatbook.workspace import as_lookup
 
 MESSAGE_END = "</s>\n"
@@ -20,7 +21,7 @@ TURN_BREAK = "\n<|/|>\n"
 TRAINED_ROLE = "assistant"
 PART_TURNS = 2_048
 
-_LAST_PART = 2**63 - 1
+_COPIES_PER_RUN = 4_096
 # Each control string's first character, and a pattern for the rest: this template's and those of related ones.
 _CONTROL_STRINGS = {"<": r"\||/?s>", "[": r"/?INST\]"}
 
@@ -79,23 +80,43 @@ def _rendered(segments: Column) -> Column:
     return let(F.transform(segments, lambda one: F.concat(one["before"], one["body"], one["after"])), join)
 
 
+def _with_ranks(turns: DataFrame) -> DataFrame:
+    """Number each conversation's turns from 0, by a sort that spreads even ties and repeated rows over tasks."""
+    count, first = F.col("count"), F.col("first_copy")
+    runs = turns.groupBy(*turns.columns).count()
+    runs = runs.withColumn("first_copy", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_RUN))))
+    rows = runs.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text", first)
+    rows = rows.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN, count) - 1)))
+    places = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("row")
+    rows = compactly_staged(rows.select(*turns.columns, *places))
+
+    stretches = rows.groupBy("conv_id", "task").agg(F.min("row").alias("first_row"), F.count("*").alias("count"))
+    shift = F.sum(count).over(Window.partitionBy("conv_id").orderBy("task")) - count - F.col("first_row")
+    shifts = as_lookup(stretches.select("conv_id", "task", shift).toDF("of_conv", "of_task", "shift"))
+    rows = rows.join(shifts, F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("task") == F.col("of_task")))
+    return rows.select(*turns.columns, (F.col("row") + F.col("shift")).alias("rank"))
+
+
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Cut long conversations at every ``part_turns``-th turn number. Turns without one form the last part."""
+    """Cut long conversations after every ``part_turns`` turns. Only their turns are sorted across tasks."""
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long = as_lookup(sizes.where(F.col("count") > part_turns))
-    cut = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_PART))
-    joined = turns.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    is_whole = F.col("count").isNull()
-    return joined.withColumns({"part": F.when(is_whole, 0).otherwise(cut), "is_whole": is_whole})
+    uncut = {"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)}
+    if long.isEmpty():
+        return turns.withColumns(uncut)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    cut = {"part": F.expr(f"rank div {part_turns}"), "is_whole": F.lit(False)}
+    in_parts = _with_ranks(turns.join(long, is_long, "left_semi")).withColumns(cut).drop("rank")
+    return turns.join(long, is_long, "left_anti").withColumns(uncut).unionByName(in_parts)
 
 
 def format_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Format rows (``conv_id``, ``turn``, ``role``, ``text``) as each ``conv_id``'s ``text`` and ``loss_spans``.
 
     The spans (``start``, ``end``; code points, end excluded) cover the assistant's texts and no marker. A conversation
-    is one row, ``part`` 0, which ``is_whole``. One with more than ``part_turns`` turns comes in parts that span that
-    many turn numbers, so that no task gathers it; their texts, joined in order, are a valid conversation with the
-    same turns.
+    is one row, ``part`` 0, which ``is_whole``. One with more than ``part_turns`` turns comes in parts of that many,
+    however they are numbered, so that no task gathers it; their texts, joined in order, are a valid conversation with
+    the same turns.
 
     A null role or text is empty, and texts of any length stay whole. Turns without a number come last, ties go by
     role and then text, and repeated rows are each a turn. Rows without a ``conv_id`` form one conversation. Other

@@ -39,12 +39,21 @@ def test_hostile_odd_and_very_long_conversations_read_back_exactly(spark):
     read_back = formatted.select("conv_id", "part", chat.parsed_turns(text), chat.masked_text(text, spans))
     found, masked = defaultdict(list), defaultdict(str)
     for conv_id, _, part_turns, part_masked in sorted(read_back.collect(), key=lambda row: row.part):
-        assert conv_id != 99 or len(part_turns) <= 12
+        assert len(part_turns) <= 12
         found[conv_id] += map(tuple, part_turns)
         masked[conv_id] += part_masked
     assert found == expected
     assert masked == {key: "".join(text for role, text in said if role == "assistant") for key, said in found.items()}
 
 
+def test_turns_that_share_a_number_are_cut_into_full_parts(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(chat, "_COPIES_PER_RUN", 7)
+    texts = [f"{i:02}" for i in range(45)] + ["same"] * 50
+    turns = table(spark, "conversations", [(None, None, "user", text) for text in texts])
+    parts = chat.format_conversations(turns, part_turns=10).select("part", chat.parsed_turns(F.col("text"))["text"])
+    assert dict(parts.collect()) == {part: texts[10 * part : 10 * part + 10] for part in range(10)}
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert chat.format_conversations(table(spark, "conversations", [])).collect() == []
