@@ -5,7 +5,7 @@ share what is learned. Filters of several widths slide over the vectors, the str
 and a linear layer weighs them. Those weights are never negative: harmless text can't dilute or excuse a passage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -14,6 +14,8 @@ STEM_LENGTHS = (4, 5)
 DIMENSIONS = 12
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+EPOCHS = 3
+RATE = 0.02
 
 _REACH = max(FILTER_WIDTHS)
 _INITIAL_GAIN = 3.0
@@ -38,15 +40,22 @@ def word_buckets(text: str) -> np.ndarray:
     return (hashes >> (64 - BUCKET_BITS)).astype(np.int32)
 
 
-def _associations(texts: Sequence[np.ndarray], labels: np.ndarray, z: float = 2.0) -> np.ndarray:
+def count_texts(examples: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
+    """One row per label: how many texts hold each bucket, and last how many there are. Counts of parts add up."""
+    counts = np.zeros((2, 2**BUCKET_BITS + 1), np.int64)
+    for buckets, label in examples:
+        counts[label, buckets.ravel()] += 1
+        counts[label, -1] += 1
+    return counts
+
+
+def _associations(counts: np.ndarray, z: float = 2.0) -> np.ndarray:
     """From 0 to 1, how far each bucket's share of positive texts surely exceeds the overall one (Wilson's bound).
 
     A bucket that leans that way by chance gets 0. Else the maximum over a long text would always find some.
     """
-    counts = np.zeros((2, 2**BUCKET_BITS))
-    for buckets, label in zip(texts, labels, strict=True):
-        counts[label, buckets.ravel()] += 1
-    n_texts, overall = counts.sum(axis=0), (labels.sum() + 1) / (len(labels) + 2)
+    counts, totals = counts[:, :-1].astype(float), counts[:, -1]
+    n_texts, overall = counts.sum(axis=0), (totals[1] + 1) / (totals.sum() + 2)
     spread = z * np.sqrt(counts.prod(axis=0) / np.maximum(n_texts, 1) + z**2 / 4)
     at_least = (counts[1] + z**2 / 2 - spread) / (n_texts + z**2)
     return np.maximum(at_least - overall, 0) / (1 - overall)
@@ -101,18 +110,46 @@ class ConvNet:
         self.weights = np.maximum(self.weights - step * pooled, 0)
         self.intercept -= step
 
-    def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = 3, rate: float = 0.02) -> "ConvNet":
-        """Train by stochastic gradient descent, from embeddings whose first component marks telling words.
+    def start(self, counts: np.ndarray) -> "ConvNet":
+        """Draw embeddings whose first component marks the words that :func:`count_texts` shows to be telling.
 
         Max pooling passes a gradient to few words of a text, and would find the telling ones slowly from scratch.
         """
         self.embeddings = self.random.normal(0, _INITIAL_NOISE, self.embeddings.shape).astype(np.float32)
-        self.embeddings[:, 0] = _INITIAL_GAIN * _associations(texts, labels)
+        self.embeddings[:, 0] = _INITIAL_GAIN * _associations(counts)
+        return self
+
+    def fit(
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, rate: float = RATE
+    ) -> "ConvNet":
+        """Train on texts in memory by stochastic gradient descent."""
+        self.start(count_texts(zip(texts, labels, strict=True)))
         for epoch in range(epochs):
             for i in self.random.permutation(len(texts)):
                 self.descend(texts[i], labels[i], rate / (1 + epoch))
         return self
 
+    def parameters(self) -> np.ndarray:
+        """All that is learned, as a new table: a row per bucket, then the other values in rows of the same length."""
+        rest = np.concatenate([self.filters.ravel(), self.biases, self.weights, [self.intercept]], dtype=np.float32)
+        return np.concatenate([self.embeddings, np.pad(rest, (0, -len(rest) % DIMENSIONS)).reshape(-1, DIMENSIONS)])
+
+    def changes_since(self, earlier: "ConvNet") -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the rows of :meth:`parameters` that differ from those of ``earlier``, and their values."""
+        parameters = self.parameters()
+        rows = np.flatnonzero((parameters != earlier.parameters()).any(axis=1))
+        return rows, parameters[rows]
+
+    def changed(self, rows: np.ndarray | slice, values: np.ndarray) -> "ConvNet":
+        """A copy that has ``values`` in these rows of :meth:`parameters`."""
+        network, parameters = ConvNet(), self.parameters()
+        parameters[rows] = values
+        network.embeddings, rest = np.split(parameters, [len(self.embeddings)])
+        ends = np.cumsum([self.filters.size, self.biases.size, self.weights.size])
+        filters, network.biases, network.weights, last = np.split(rest.ravel(), ends)
+        network.filters, network.intercept = filters.reshape(self.filters.shape), float(last[0])
+        return network
+
 
 def sigmoid(logit: float) -> float:
     """The logistic function, without overflow."""

@@ -1,10 +1,10 @@
 """Toxicity scores from a convolutional classifier, with a decision threshold for each language.
 
-The network is trained on a bounded sample of labelled documents and applied to every whole text on the executors.
+The network is trained on every labelled document and applied to every whole text, both on the executors.
 A score depends on the text alone: even the language is told from the text's function words.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.convnet import BUCKET_BITS, ConvNet, sigmoid, word_buckets
+from beatbook.llm.convnet_training import (
+    FOLDS,
+    Examples,
+    fit_folds,
+    for_tasks,
+    merged,
+    packed_buckets,
+    per_shard,
+    shard_count,
+)
 from beatbook.llm.expressions import text_or_empty
+from beatbook.llm.staging import as_decisions, compactly_staged
 from beatbook.llm.tasks import per_text
-from beatbook.session import small_frame
-
-MAX_EXAMPLES_PER_CLASS = 2_000
-MAX_EXAMPLE_CHARS = 20_000
-CALIBRATION_EVERY = 5
 
 # Very frequent words of each language that gets a threshold of its own. All other texts share one.
 FUNCTION_WORDS = {
@@ -32,6 +38,12 @@ FUNCTION_WORDS = {
 }
 
 _PRIOR_EXAMPLES = 10
+_LOGIT_DECIMALS = 3
+_MARK_BYTES = 24
+
+
+def _language_of(buckets: np.ndarray, languages: tuple[str, ...], is_function_word: np.ndarray) -> str:
+    return languages[is_function_word.take(buckets[0], axis=0).sum(axis=0).argmax()]
 
 
 @dataclass(frozen=True)
@@ -45,7 +57,7 @@ class ToxicityModel:
 
     def language_of(self, buckets: np.ndarray) -> str:
         """The language with the most function words in the text, the first on a tie, and ``und`` without any."""
-        return self.languages[self.is_function_word.take(buckets[0], axis=0).sum(axis=0).argmax()]
+        return _language_of(buckets, self.languages, self.is_function_word)
 
     def score(self, text: str) -> float:
         """From 0 to 1, shifted so that the threshold of the text's language lies at 0.5."""
@@ -66,67 +78,67 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray)
 def calibrate(
     logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, found: np.ndarray, languages: tuple[str, ...]
 ) -> dict[str, float]:
-    """A threshold per language, drawn towards the overall one while the language has few examples of a class."""
+    """A threshold per language, drawn towards the overall one while the language has few examples of a class.
+
+    ``weights`` says how many examples each entry stands for.
+    """
     overall, thresholds = best_threshold(logits, labels, weights), {}
     for language in languages:
         own = found == language
-        support = np.bincount(labels[own], minlength=2).min()
+        support = np.bincount(labels[own], weights[own], minlength=2).min()
         shift = best_threshold(logits[own], labels[own], weights[own]) - overall
         thresholds[language] = overall + shift * support / (support + _PRIOR_EXAMPLES)
     return thresholds
 
 
-def _sample(
-    documents: DataFrame, labels: DataFrame, max_per_class: int, max_chars: int
-) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Texts, their labels, and how many labelled documents each stands for. Ids are drawn first, by their hash."""
-    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    marks = marks.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    totals = dict(marks.groupBy("toxic").count().take(2))
-    in_hash_order = [marks.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in totals]
-    drawn = [row for rows in in_hash_order for row in rows.take(max_per_class)]
-    drawn = small_frame(documents.sparkSession, drawn, marks.schema.toNullable().toDDL())
-
-    texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).where(F.length("text") <= max_chars)
-    examples = texts.withColumn("draw", F.hash("doc_id")).toArrow()
-    examples = examples.sort_by([(name, "ascending") for name in ("toxic", "draw", "doc_id")])
-    classes = examples["toxic"].to_numpy().astype(int)
-    weights = np.array([totals[label] for label in classes], float) / np.bincount(classes)[classes]
-    return examples["text"].to_pylist(), classes, weights
-
-
-def train(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS,
-    max_example_chars: int = MAX_EXAMPLE_CHARS,
-    function_words: Mapping[str, str] = FUNCTION_WORDS,
-) -> ToxicityModel:
-    """Learn from the ``documents`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
-
-    The sample has at most ``max_examples_per_class`` documents of each class. Those above ``max_example_chars``
-    are left out of it, never cut. Every fifth example sets the thresholds instead of training the network.
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled document once, in shards. The hash of its id gives its shard and its place there."""
+    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    marks = as_decisions(marks.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"), F.lit(_MARK_BYTES))
+    n_shards = shard_count(marks.count())
+
+    texts = documents.select("doc_id", text_or_empty().alias("text")).join(marks, "doc_id")
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), n_shards)).repartition(n_shards, "shard")
+    texts = texts.groupBy("shard", "doc_id", "label").agg(F.min("text").alias("text"))
+    examples = texts.select("shard", "doc_id", "label", per_text(packed_buckets, "binary").alias("buckets"))
+    return compactly_staged(examples.sortWithinPartitions("shard", F.hash("doc_id"), "doc_id"))
+
+
+def _unseen_logits(
+    examples: DataFrame, networks: Sequence[ConvNet], languages: tuple[str, ...], is_function_word: np.ndarray
+) -> list[np.ndarray]:
+    """A tally of all examples, each judged by the other fold's network: logits, labels, counts and languages."""
+    network_of = for_tasks(networks)
+
+    def judge(fold: int, shard: Examples) -> list[tuple]:
+        network = network_of((fold + 1) % FOLDS)
+        rows = [(network.logit(text), label, _language_of(text, languages, is_function_word)) for text, label in shard]
+        return list(zip(*rows, strict=True))
+
+    judged = per_shard(examples, judge, "logit double, label int, language string")
+    tally = judged.groupBy(F.round("logit", _LOGIT_DECIMALS).alias("logit"), "label", "language").count().toArrow()
+    return [tally[name].to_numpy() for name in ("logit", "label", "count", "language")]
+
+
+def train(documents: DataFrame, labels: DataFrame, function_words: Mapping[str, str] = FUNCTION_WORDS) -> ToxicityModel:
+    """Learn from all ``documents`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
+
+    Each is read whole, and counts towards both the network and the thresholds. The network is the mean of two that
+    learn from half of the documents each. The thresholds come from what each of them makes of the other half.
 
     Null ids and labels are skipped, and a null text is empty. A repeated id counts once, as toxic if any of its
     labels says so. Without examples, the model finds nothing toxic.
     """
-    texts, classes, weights = _sample(documents, labels, max_examples_per_class, max_example_chars)
-    examples = [word_buckets(text) for text in texts]
-    set_aside = np.arange(1, len(examples) + 1) % CALIBRATION_EVERY == 0
-    network = ConvNet().fit([examples[i] for i in np.flatnonzero(~set_aside)], classes[~set_aside])
+    examples = _examples(documents, labels)
+    networks = fit_folds(examples)
 
     languages = ("und", *function_words)
     is_function_word = np.zeros((2**BUCKET_BITS, len(languages)), bool)
     for column, words in enumerate(function_words.values(), start=1):
         is_function_word[word_buckets(words)[0], column] = True
-    uncalibrated = ToxicityModel(network, languages, is_function_word, {})
 
-    aside = [examples[i] for i in np.flatnonzero(set_aside)]
-    logits = np.array([network.logit(buckets) for buckets in aside])
-    found = np.array([uncalibrated.language_of(buckets) for buckets in aside], str)
-    thresholds = calibrate(logits, classes[set_aside], weights[set_aside], found, languages)
-    return ToxicityModel(network, languages, is_function_word, thresholds)
+    thresholds = calibrate(*_unseen_logits(examples, networks, languages, is_function_word), languages)
+    return ToxicityModel(merged(networks), languages, is_function_word, thresholds)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,9 +1,11 @@
 """The convolutional classifier: its gradient, its calibration and its held-out accuracy. The insults are made up."""
 
 import copy
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from beatbook.llm import convnet, queries, toxicity
 from beatbook.llm.convnet import ConvNet, word_buckets
@@ -64,7 +66,7 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark):
     examples = [(100 + i, prose(i, 20) + " zorbling" * (i % 2)) for i in range(300)]
     labels = [(100 + i, None, i % 2) for i in range(300)] + [(101, 0, 0), (None, 0, 1), (0, 0, 0), (1, 0, None)]
     documents = table(spark, "documents", examples + examples[:3] + odd_documents())
-    model = toxicity.train(documents, table(spark, "labels", labels), max_examples_per_class=120)
+    model = toxicity.train(documents, table(spark, "labels", labels))
 
     probes = [*odd_documents(), (99, prose(3, 50_000) + " Zorbling!")]
     scored = toxicity.with_toxicity(table(spark, "documents", probes), model).collect()
@@ -73,6 +75,44 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark):
     assert {row.score for row in scored if not row.text} == {min(row.score for row in scored)}
 
 
+def test_every_labelled_document_counts_however_many_there_are(spark, monkeypatch):
+    ids = [row.id for row in spark.range(4_400).orderBy(F.xxhash64("id")).collect()]
+    insults = [" zorbling"] * 4_200 + [" quaxpot"] * 200
+    documents = [(doc_id, prose(i, 8) + insults[i] * (i % 2)) for i, doc_id in enumerate(ids)]
+    labels = [(doc_id, None, i % 2) for i, doc_id in enumerate(ids)]
+    calibrate = Mock(wraps=toxicity.calibrate)
+    monkeypatch.setattr(toxicity, "calibrate", calibrate)
+    model = toxicity.train(table(spark, "documents", documents + documents[:9]), table(spark, "labels", labels * 2))
+
+    assert [model.score(text) >= 0.5 for text in ("zorbling", "quaxpot", prose(-1, 8))] == [True, True, False]
+    _, classes, counts, _, _ = calibrate.call_args.args
+    assert np.bincount(classes, counts).tolist() == [2_200, 2_200]
+
+
+def test_an_insult_is_learned_from_the_ends_of_long_texts(spark):
+    documents = [(i, f"{prose('shared', 4_000)} {prose(i, 5)}" + " zorbling" * (i % 2)) for i in range(80)]
+    assert min(len(text) for _, text in documents) > 20_000
+    labels = [(i, None, i % 2) for i in range(80)]
+    model = toxicity.train(table(spark, "documents", documents), table(spark, "labels", labels))
+    assert model.score(prose(-1, 20)) < 0.5 <= model.score("you zorbling")
+
+
+def test_a_tally_gives_the_thresholds_of_the_examples_that_it_counts():
+    logits, labels, found = np.array([0.0, 2, 5, 7]), np.array([0, 1, 0, 1]), np.array(["en", "en", "de", "de"])
+    counts, languages = np.array([90, 40, 30, 20]), ("en", "de")
+    each = np.repeat(range(4), counts)
+    expected = toxicity.calibrate(logits[each], labels[each], np.ones(len(each)), found[each], languages)
+    assert toxicity.calibrate(logits, labels, counts, found, languages) == expected
+
+
+def test_the_model_is_the_same_however_the_rows_are_partitioned(spark):
+    documents = table(spark, "documents", [(i, prose(i, 20) + " zorbling" * (i % 2)) for i in range(100)])
+    labels = table(spark, "labels", [(i, None, i % 2) for i in range(100)])
+    one, other = (toxicity.train(documents.repartition(count), labels) for count in (1, 7))
+    assert one.thresholds == other.thresholds
+    assert np.array_equal(one.network.parameters(), other.network.parameters())
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = table(spark, "documents", [])
     model = toxicity.train(nothing, table(spark, "labels", []))
